@@ -1,17 +1,18 @@
 """Text expressions: the whitespace tokenizer and the term hash.
 
 ``tokenize`` is written with built-in string functions, so it runs inside
-whole-stage code generation in batch and streaming plans alike. It gives the
-same tokens as ``pyspark.ml.feature.Tokenizer``: the text is lower-cased and
-split at every single space, tab, line feed, vertical tab, form feed or
-carriage return; empty tokens between separators are kept and trailing empty
-tokens dropped. A NULL text has no tokens.
+whole-stage code generation in batch and streaming plans alike, and it can
+be a ``SQLTransformer`` stage of a saved pipeline. It gives the same tokens
+as ``pyspark.ml.feature.Tokenizer``: the text is lower-cased and split at
+every single space, tab, line feed, vertical tab, form feed or carriage
+return; empty tokens between separators are kept and trailing empty tokens
+dropped ('' gives [''], a text of separators only gives []). A NULL text has
+no tokens.
 
 ``term_bucket`` is the bucket ``pyspark.ml.feature.HashingTF`` gives a term:
 MurmurHash3 (x86, 32 bit, seed 42) of the UTF-8 bytes, taken modulo the
 width. Spark SQL's ``hash`` treats the last bytes differently, so it cannot
-be used; the pandas UDF below computes the hash for a whole Arrow batch at
-once with NumPy.
+be used; the pandas UDF below hashes a whole Arrow batch at once with NumPy.
 """
 
 from __future__ import annotations
@@ -22,21 +23,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The separators of the tokenizer: space, tab, LF, VT, FF, CR.
-SEPARATORS = "[ \\t\\n\\x0B\\f\\r]"
+# The separators as a Java regex class: space, tab, LF, VT, FF, CR. Written
+# with doubled backslashes so that the SQL text hands them to the regex.
+_SEPARATORS_SQL = "[ \\\\t\\\\n\\\\x0B\\\\f\\\\r]"
 
 
-def tokenize(text: str | Column) -> Column:
-    """Lower-case and split at each whitespace character (see module doc)."""
-    text = F.col(text) if isinstance(text, str) else text
-    lowered = F.lower(text)
-    trimmed = F.regexp_replace(lowered, SEPARATORS + "+$", "")
-    tokens = F.split(trimmed, SEPARATORS, -1)
-    # "" stays [""]; a text of separators only has no tokens at all.
-    return (F.when(text.isNull(), F.array().cast("array<string>"))
-            .when((F.length(text) > 0) & (F.length(trimmed) == 0),
-                  F.array().cast("array<string>"))
-            .otherwise(tokens))
+def tokenize_sql(text_col: str) -> str:
+    """The tokenizer as a Spark SQL expression over column ``text_col``."""
+    c = f"`{text_col}`"
+    trimmed = f"regexp_replace(lower({c}), '{_SEPARATORS_SQL}+$', '')"
+    return (f"CASE WHEN {c} IS NULL THEN CAST(array() AS array<string>) "
+            f"WHEN length({c}) > 0 AND length({trimmed}) = 0 THEN CAST(array() AS array<string>) "
+            f"ELSE split({trimmed}, '{_SEPARATORS_SQL}', -1) END")
+
+
+def tokenize(text_col: str) -> Column:
+    """Lower-case and split a text column at each whitespace character."""
+    return F.expr(tokenize_sql(text_col))
 
 
 _C1 = np.uint32(0xCC9E2D51)
@@ -76,27 +79,25 @@ def murmur3_32(terms: list[bytes], seed: int = HASH_SEED) -> np.ndarray:
         for length in np.unique(lengths):
             idx = np.nonzero(lengths == length)[0]
             n = int(length)
-            buf = np.frombuffer(b"".join(terms[i] for i in idx), dtype=np.uint8)
-            buf = buf.reshape(len(idx), n)
             h = np.full(len(idx), seed, dtype=np.uint32)
-            nblocks = n // 4
-            if nblocks:
-                blocks = np.ascontiguousarray(buf[:, : nblocks * 4]).view("<u4")
-                for b in range(nblocks):
-                    h ^= _mix_k(blocks[:, b].astype(np.uint32))
-                    h = _rotl(h, 13)
-                    h = h * np.uint32(5) + np.uint32(0xE6546B64)
-            tail = buf[:, nblocks * 4:].astype(np.uint32)
-            rem = n - nblocks * 4
-            if rem:
-                k1 = np.zeros(len(idx), dtype=np.uint32)
-                if rem >= 3:
-                    k1 ^= tail[:, 2] << np.uint32(16)
-                if rem >= 2:
-                    k1 ^= tail[:, 1] << np.uint32(8)
-                k1 ^= tail[:, 0]
-                h ^= _mix_k(k1)
-            h ^= np.uint32(n)
+            if n:
+                buf = np.frombuffer(b"".join(terms[i] for i in idx), dtype=np.uint8)
+                buf = buf.reshape(len(idx), n)
+                nblocks = n // 4
+                if nblocks:
+                    blocks = np.ascontiguousarray(buf[:, : nblocks * 4]).view("<u4")
+                    for b in range(nblocks):
+                        h ^= _mix_k(blocks[:, b].astype(np.uint32))
+                        h = _rotl(h, 13)
+                        h = h * np.uint32(5) + np.uint32(0xE6546B64)
+                rem = n - nblocks * 4
+                if rem:
+                    tail = buf[:, nblocks * 4:].astype(np.uint32)
+                    k1 = np.zeros(len(idx), dtype=np.uint32)
+                    for i in range(rem):
+                        k1 ^= tail[:, i] << np.uint32(8 * i)
+                    h ^= _mix_k(k1)
+            h ^= np.uint32(n & 0xFFFFFFFF)
             out[idx] = _fmix(h).view(np.int32)
     return out
 

@@ -1,0 +1,157 @@
+"""Linear SVM with squared hinge loss, fitted by Newton steps on Spark.
+
+Minimises ``1/2 sum max(0, 1 - y w.x)^2 + reg/2 ||w||^2`` with ``y`` in
+{-1, +1} and no intercept. The objective is strictly convex and piecewise
+quadratic, so Newton's method with a backtracking line search converges in
+a few steps (Keerthi and DeCoste, JMLR 2005). Each step makes two passes
+over the persisted training rows:
+
+1. per Arrow batch, NumPy sums the loss, the gradient ``sum_v (1 - y w.x) y x``
+   and the Hessian part ``sum_v x x^T`` over the margin violators v;
+2. per batch, the loss at ten step lengths along the Newton direction.
+
+The per-batch partial sums are added up by ``Summarizer`` on the executors,
+so only one vector of ``1 + d + d^2`` numbers reaches the driver per pass.
+The plan is the same in every step (the weights travel in the Python
+closure, not as SQL literals), so nothing is re-compiled between steps. The
+Hessian is d x d: the feature count must stay small (the click features have
+19), and text-width vectors are rejected.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_FEATURES = 200
+STEPS = np.array([0.5 ** i for i in range(10)])
+
+
+def _batch_matrix(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    y = pdf["y"].to_numpy(dtype=float)
+    x = np.stack(pdf["x"].to_numpy()).astype(float) if len(pdf) else np.zeros((0, 0))
+    return y, x
+
+
+def _sum_vector(partials: DataFrame) -> np.ndarray:
+    total = partials.select(Summarizer.sum(array_to_vector(F.col("s"))).alias("t")).first()["t"]
+    return total.toArray()
+
+
+def _newton_stats(rows: DataFrame, w: np.ndarray) -> np.ndarray:
+    d = len(w)
+
+    def stats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = np.zeros(1 + d + d * d)
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            y, x = _batch_matrix(pdf)
+            slack = 1.0 - y * (x @ w)
+            v = slack > 0
+            xv = x[v]
+            acc[0] += float(slack[v] @ slack[v])
+            acc[1:1 + d] += (slack[v] * y[v]) @ xv
+            acc[1 + d:] += (xv.T @ xv).ravel()
+        yield pd.DataFrame({"s": [acc.tolist()]})
+
+    return _sum_vector(rows.mapInPandas(stats, "s array<double>"))
+
+
+def _line_losses(rows: DataFrame, w: np.ndarray, step: np.ndarray) -> np.ndarray:
+    def losses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = np.zeros(len(STEPS))
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            y, x = _batch_matrix(pdf)
+            base, delta = y * (x @ w), y * (x @ step)
+            slack = 1.0 - (base[:, None] + delta[:, None] * STEPS[None, :])
+            acc += np.sum(np.where(slack > 0, slack * slack, 0.0), axis=0)
+        yield pd.DataFrame({"s": [acc.tolist()]})
+
+    return _sum_vector(rows.mapInPandas(losses, "s array<double>"))
+
+
+class SquaredHingeSVMModel(Model):
+    """Fitted weights; adds ``score = w.x`` and ``prediction = score > 0``."""
+
+    def __init__(self, weights: np.ndarray, features_col: str = "features",
+                 score_col: str = "score", prediction_col: str = "prediction",
+                 iterations: int = 0, objective: float = float("nan")):
+        super().__init__()
+        self.weights = np.asarray(weights, dtype=float)
+        self.features_col = features_col
+        self.score_col = score_col
+        self.prediction_col = prediction_col
+        self.iterations = iterations
+        self.objective = objective
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        arr = vector_to_array(F.col(self.features_col))
+        weights = F.array(*[F.lit(float(v)) for v in self.weights])
+        score = F.aggregate(F.zip_with(arr, weights, lambda a, b: a * b), F.lit(0.0),
+                            lambda acc, v: acc + v)
+        out = dataset.withColumn(self.score_col, score)
+        return out.withColumn(self.prediction_col, (F.col(self.score_col) > 0).cast("double"))
+
+
+class SquaredHingeSVM(Estimator):
+    """Estimator for ``SquaredHingeSVMModel`` (label 0/1, vector features)."""
+
+    def __init__(self, reg: float = 1.0, max_iter: int = 50, tol: float = 1e-9,
+                 features_col: str = "features", label_col: str = "label"):
+        super().__init__()
+        self.reg = reg
+        self.max_iter = max_iter
+        self.tol = tol
+        self.features_col = features_col
+        self.label_col = label_col
+
+    def _fit(self, dataset: DataFrame) -> SquaredHingeSVMModel:
+        rows = dataset.select(
+            (F.col(self.label_col).cast("double") * 2.0 - 1.0).alias("y"),
+            vector_to_array(F.col(self.features_col)).alias("x")).persist()
+        try:
+            first = rows.select(F.size("x").alias("d")).first()
+            d = int(first["d"]) if first else 0
+            if d > MAX_FEATURES:
+                raise ValueError(f"{d} features: the Newton solver needs a small dense feature space")
+            w, it, obj = self._newton(rows, d)
+        finally:
+            rows.unpersist()
+        return SquaredHingeSVMModel(w, self.features_col, iterations=it, objective=obj)
+
+    def _newton(self, rows: DataFrame, d: int) -> tuple[np.ndarray, int, float]:
+        reg = float(self.reg)
+        w = np.zeros(d)
+        obj = float("nan")
+        it = 0
+        for it in range(1, self.max_iter + 1):
+            s = _newton_stats(rows, w)
+            obj = 0.5 * s[0] + 0.5 * reg * float(w @ w)
+            grad = reg * w - s[1:1 + d]
+            if np.max(np.abs(grad), initial=0.0) <= self.tol * max(1.0, abs(obj)):
+                break
+            hess = reg * np.eye(d) + s[1 + d:].reshape(d, d)
+            step = -np.linalg.solve(hess, grad)
+            slope = float(grad @ step)
+            losses = _line_losses(rows, w, step)
+            chosen = STEPS[-1]
+            for t, loss in zip(STEPS, losses):
+                w_t = w + t * step
+                if 0.5 * loss + 0.5 * reg * float(w_t @ w_t) <= obj + 1e-4 * t * slope:
+                    chosen = t
+                    break
+            move = chosen * step
+            w = w + move
+            if np.max(np.abs(move)) <= self.tol * max(1.0, float(np.max(np.abs(w)))):
+                break
+        return w, it, obj
