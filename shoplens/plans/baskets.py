@@ -64,3 +64,53 @@ def category_baskets(spark: SparkSession, root: str, min_support: float = MIN_SU
 def category_association_rules(spark: SparkSession, root: str, min_support: float = MIN_SUPPORT,
                                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     return rules_of(_category_model(spark, root, min_support, min_confidence))
+
+
+# ---------------------------------------------------- reference SQL (DuckDB)
+# Frequent itemsets level by level (Apriori): a k-set is a frequent
+# (k-1)-set extended by a larger item of a basket that contains it.
+
+ITEM_BASKETS_SQL = """
+SELECT ss_transaction_id AS t, list_sort(list_distinct(list(ss_item_id))) AS items
+FROM store_sales GROUP BY ss_transaction_id
+"""
+
+CATEGORY_BASKETS_SETS_SQL = """
+SELECT s.ss_transaction_id AS t, list_sort(list_distinct(list(i.i_category_id))) AS items
+FROM store_sales s JOIN product_items i ON s.ss_item_id = i.i_item_id
+WHERE i.i_category_id IS NOT NULL GROUP BY s.ss_transaction_id
+"""
+
+TRANSACTION_BASKETS_SQL = f"SELECT t AS ss_transaction_id, items FROM ({ITEM_BASKETS_SQL}) b"
+
+
+def _itemsets_sql(baskets_sql: str, min_support: float = MIN_SUPPORT, levels: int = 12) -> str:
+    parts = [f"b AS ({baskets_sql})",
+             "bi AS (SELECT t, items, unnest(items) AS i FROM b)",
+             f"cut AS (SELECT ceil({min_support} * count(*)) AS m FROM b)",
+             "l1 AS (SELECT [i] AS s, count(*) AS f FROM bi GROUP BY i "
+             "HAVING count(*) >= (SELECT m FROM cut))"]
+    for k in range(2, levels + 1):
+        parts.append(
+            f"l{k} AS (SELECT list_append(l.s, bi.i) AS s, count(*) AS f FROM l{k - 1} l "
+            "JOIN bi ON bi.i > l.s[-1] AND list_has_all(bi.items, l.s) GROUP BY 1 "
+            "HAVING count(*) >= (SELECT m FROM cut))")
+    union = " UNION ALL ".join(f"SELECT s AS items, f AS freq FROM l{k}" for k in range(1, levels + 1))
+    return "WITH " + ",\n".join(parts) + "\n" + union
+
+
+def _rules_sql(itemsets_sql: str, min_confidence: float = MIN_CONFIDENCE) -> str:
+    return f"""
+WITH fi AS (SELECT * FROM ({itemsets_sql}) q),
+x AS (SELECT items, freq, unnest(items) AS c FROM fi WHERE len(items) >= 2)
+SELECT list_filter(x.items, lambda e: e <> x.c) AS antecedent, [x.c] AS consequent,
+       CAST(x.freq AS DOUBLE) / a.freq AS confidence
+FROM x JOIN fi a ON a.items = list_filter(x.items, lambda e: e <> x.c)
+WHERE CAST(x.freq AS DOUBLE) / a.freq >= {min_confidence}
+"""
+
+
+MARKET_BASKETS_SQL = _itemsets_sql(ITEM_BASKETS_SQL)
+CATEGORY_BASKETS_SQL = _itemsets_sql(CATEGORY_BASKETS_SETS_SQL)
+ASSOCIATION_RULES_SQL = _rules_sql(MARKET_BASKETS_SQL)
+CATEGORY_ASSOCIATION_RULES_SQL = _rules_sql(CATEGORY_BASKETS_SQL)

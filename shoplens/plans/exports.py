@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.ordering import ordered_split
-from shoplens.plans.features import (AFFINITY_FEATURES, PROFILE_FEATURES, category_affinity,
-                                     customer_class_profile, labeled_reviews)
+from shoplens.plans.features import (AFFINITY_FEATURES, CATEGORY_AFFINITY_SQL,
+                                     CUSTOMER_CLASS_PROFILE_SQL, LABELED_REVIEWS_SQL,
+                                     PROFILE_FEATURES, category_affinity, customer_class_profile,
+                                     labeled_reviews)
 from shoplens.session import work_path
 from shoplens.sources.storage import materialize
 from shoplens.sources.csv_io import (csv_export, csv_scan, matrix_export, text_csv_export,
@@ -76,3 +78,25 @@ def matrix_export_svm(spark: SparkSession, root: str, percent: int = 60) -> Data
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------- reference SQL (DuckDB)
+# What each export reads back: the exported table itself, or its shape.
+
+CLUSTER_DATA_EXPORT_SQL = CUSTOMER_CLASS_PROFILE_SQL
+FEATURE_CSV_SCAN_SQL = CUSTOMER_CLASS_PROFILE_SQL
+CLASS_DATA_EXPORT_SQL = CATEGORY_AFFINITY_SQL
+REVIEW_CSV_ROUNDTRIP_SQL = LABELED_REVIEWS_SQL
+
+MATRIX_EXPORT_KMEANS_SQL = f"""
+SELECT 'X' AS name, count(*) AS rows, 17 AS cols FROM ({CUSTOMER_CLASS_PROFILE_SQL}) p
+"""
+
+MATRIX_EXPORT_SVM_SQL = f"""
+WITH o AS (SELECT row_number() OVER (ORDER BY wl_customer_id ASC NULLS FIRST) - 1 AS idx,
+                  count(*) OVER () AS n FROM ({CATEGORY_AFFINITY_SQL}) a),
+s AS (SELECT CASE WHEN idx < floor(n * 60 / 100) THEN 'train' ELSE 'test' END AS side FROM o)
+SELECT 'X_' || side AS name, count(*) AS rows, 20 AS cols FROM s GROUP BY side
+UNION ALL
+SELECT 'Y_' || side, count(*), 2 FROM s GROUP BY side
+"""

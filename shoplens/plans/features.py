@@ -222,3 +222,105 @@ def matrix_shape(spark: SparkSession, root: str) -> DataFrame:
     return (shape_of(profile, PROFILE_TABLE)
             .unionByName(shape_of(affinity, AFFINITY_TABLE))
             .unionByName(shape_of(reviews, REVIEWS_TABLE)))
+
+
+# ---------------------------------------------------- reference SQL (DuckDB)
+# The same tables stated in plain SQL over views named like the source
+# tables; the tests compare each job with its statement.
+
+def _sql_list(values: Sequence[str]) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+SALES_ITEM_JOIN_SQL = """
+SELECT s.ss_transaction_id, s.ss_customer_id, s.ss_item_id, i.i_class_id, i.i_category_name
+FROM store_sales s JOIN product_items i ON s.ss_item_id = i.i_item_id
+"""
+
+LISTED_CATEGORY_SALES_SQL = SALES_ITEM_JOIN_SQL + f"""
+WHERE s.ss_customer_id IS NOT NULL AND i.i_category_name IN ({_sql_list(LISTED_CATEGORIES)})
+"""
+
+
+def _class_profile_sql(categories: Sequence[str]) -> str:
+    counts = ", ".join(f"count(CASE WHEN i.i_class_id = {k} THEN 1 END) AS id{k}"
+                       for k in PROFILE_CLASSES)
+    return f"""
+SELECT s.ss_customer_id AS cid, {counts}
+FROM store_sales s JOIN product_items i ON s.ss_item_id = i.i_item_id
+WHERE i.i_category_name IN ({_sql_list(categories)}) AND s.ss_customer_id IS NOT NULL
+GROUP BY s.ss_customer_id HAVING count(s.ss_item_id) > 3
+"""
+
+
+CUSTOMER_CLASS_PROFILE_SQL = _class_profile_sql(LISTED_CATEGORIES)
+CUSTOMER_CLASS_PROFILE_LITERAL_SQL = _class_profile_sql(LITERAL_CATEGORIES)
+
+CATEGORY_CLICKS_SQL = "SELECT wl_customer_id, " + ", ".join(
+    f"count(CASE WHEN i_category_id = {k} THEN 1 END) AS clicks_in_{k}" for k in CLICK_CATEGORIES
+) + " FROM web_clickstreams GROUP BY wl_customer_id"
+
+CLICK_MEAN_SQL = f"""
+SELECT count(*) AS n_customers, avg(clicks_in_0) AS mean_clicks_in_0
+FROM ({CATEGORY_CLICKS_SQL}) c
+"""
+
+_FEATURE_LIST = ", ".join(AFFINITY_FEATURES)
+
+CATEGORY_AFFINITY_SQL = f"""
+WITH c AS ({CATEGORY_CLICKS_SQL})
+SELECT wl_customer_id,
+       CAST(CASE WHEN clicks_in_0 > (SELECT avg(clicks_in_0) FROM c) THEN 1 ELSE 0 END AS INTEGER)
+         AS interest,
+       {_FEATURE_LIST}
+FROM c
+"""
+
+CATEGORY_AFFINITY_LITERAL_SQL = f"""
+WITH c AS ({CATEGORY_CLICKS_SQL})
+SELECT wl_customer_id,
+       CAST(CASE WHEN clicks_in_0 > {LITERAL_INTEREST_THRESHOLD!r} THEN 1.0 ELSE 0.0 END AS DOUBLE)
+         AS interest,
+       {_FEATURE_LIST}
+FROM c
+"""
+
+REVIEW_SAMPLE_SQL = """
+SELECT pr_review_id, pr_rating, pr_content FROM product_reviews
+WHERE ((pr_review_id % 5) + 5) % 5 IN (1, 2, 3)
+"""
+
+RATING_LABELS_SQL = """
+SELECT pr_review_id,
+       CASE WHEN pr_rating IN (1, 2, 3) THEN 0 WHEN pr_rating IN (4, 5) THEN 1 END AS label_binary,
+       CASE WHEN pr_rating IN (1, 2) THEN 0 WHEN pr_rating = 3 THEN 1
+            WHEN pr_rating IN (4, 5) THEN 2 END AS label_ternary,
+       CASE WHEN pr_rating IN (1, 2) THEN 'NEG' WHEN pr_rating = 3 THEN 'NEU'
+            WHEN pr_rating IN (4, 5) THEN 'POS' END AS label_named
+FROM product_reviews
+"""
+
+LABELED_REVIEWS_SQL = f"""
+SELECT pr_review_id,
+       CASE WHEN pr_rating IN (1, 2, 3) THEN '0' WHEN pr_rating IN (4, 5) THEN '1' END
+         AS pr_r_rating,
+       pr_content
+FROM ({REVIEW_SAMPLE_SQL}) r
+"""
+
+MATRIX_SHAPE_SQL = f"""
+SELECT 'customer_class_profile' AS table_name, count(*) AS rows, 17 AS cols
+FROM ({CUSTOMER_CLASS_PROFILE_SQL}) p
+UNION ALL
+SELECT 'category_affinity', count(*), 21 FROM ({CATEGORY_CLICKS_SQL}) c
+UNION ALL
+SELECT 'labeled_reviews', count(*), 3 FROM ({REVIEW_SAMPLE_SQL}) r
+"""
+
+BUILD_FEATURE_TABLES_SQL = f"""
+SELECT 'customer_class_profile' AS table_name, count(*) AS rows
+FROM ({CUSTOMER_CLASS_PROFILE_SQL}) p
+UNION ALL SELECT 'category_clicks', count(*) FROM ({CATEGORY_CLICKS_SQL}) c
+UNION ALL SELECT 'category_affinity', count(*) FROM ({CATEGORY_CLICKS_SQL}) c
+UNION ALL SELECT 'labeled_reviews', count(*) FROM ({REVIEW_SAMPLE_SQL}) r
+"""

@@ -27,7 +27,7 @@ from shoplens.operators.ordering import keyed_split as keyed_split_of
 from shoplens.operators.ordering import ordered_split as ordered_split_of
 from shoplens.operators.ordering import row_index as row_index_of
 from shoplens.operators.squared_hinge import SquaredHingeSVM
-from shoplens.plans.features import AFFINITY_FEATURES, category_affinity
+from shoplens.plans.features import AFFINITY_FEATURES, CATEGORY_AFFINITY_SQL, category_affinity
 from shoplens.sources.storage import save_model
 
 log = logging.getLogger("shoplens.interest")
@@ -310,3 +310,145 @@ def decision_scores(spark: SparkSession, root: str) -> DataFrame:
 def tree_nodes(spark: SparkSession, root: str) -> DataFrame:
     model = _fit(md.decision_tree(), affinity_examples(spark, root))
     return mt.tree_nodes(spark, model, AFFINITY_FEATURES)
+
+
+# ---------------------------------------------------- reference SQL (DuckDB)
+
+_X = [f"clicks_in_{j}" for j in range(1, 20)]
+
+# A row's position in key order, NULL first, and the row count.
+_ORDERED_CTE = f"""
+a AS ({CATEGORY_AFFINITY_SQL}),
+o AS (SELECT *, row_number() OVER (ORDER BY wl_customer_id ASC NULLS FIRST) - 1 AS idx,
+             count(*) OVER () AS n FROM a)
+"""
+
+# The keyed split: first 32 bits of md5('<seed>:<key>') as a fraction of 2^32.
+_KEYED_CTE = f"""
+a AS ({CATEGORY_AFFINITY_SQL}),
+k AS (SELECT *, CAST(('0x' || substr(md5('112:' || coalesce(CAST(wl_customer_id AS VARCHAR),
+                 'null')), 1, 8)) AS BIGINT) / 4294967296.0 AS u FROM a)
+"""
+
+ROW_INDEX_SQL = f"WITH {_ORDERED_CTE} SELECT wl_customer_id, idx FROM o"
+
+ORDERED_SPLIT_SQL = f"""WITH {_ORDERED_CTE}
+SELECT wl_customer_id, CASE WHEN idx < floor(n * 60 / 100) THEN 'train' ELSE 'test' END AS side
+FROM o"""
+
+KEYED_SPLIT_SQL = f"""WITH {_KEYED_CTE}
+SELECT wl_customer_id, CASE WHEN u < 0.7 THEN 'train' ELSE 'test' END AS side FROM k"""
+
+LABELED_EXAMPLES_SQL = f"""WITH a AS ({CATEGORY_AFFINITY_SQL})
+SELECT wl_customer_id, CAST(interest AS DOUBLE) AS label,
+       [{", ".join(f"CAST({c} AS DOUBLE)" for c in _X)}] AS features
+FROM a"""
+
+_RULE_CTE = f"""
+a AS ({CATEGORY_AFFINITY_SQL}),
+r AS (SELECT interest AS label,
+             CAST(CASE WHEN clicks_in_1 > clicks_in_2 THEN 1 ELSE 0 END AS INTEGER) AS prediction,
+             clicks_in_1 - clicks_in_2 AS score FROM a)
+"""
+
+CONFUSION_MATRIX_SQL = f"""WITH {_RULE_CTE},
+g AS (SELECT l.v AS label, p.v AS prediction FROM (VALUES (0), (1)) l(v), (VALUES (0), (1)) p(v))
+SELECT g.label, g.prediction, count(r.label) AS n
+FROM g LEFT JOIN r ON r.label = g.label AND r.prediction = g.prediction
+GROUP BY g.label, g.prediction"""
+
+ACCURACY_ERROR_SQL = f"""WITH {_RULE_CTE}
+SELECT count(*) AS n, avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS accuracy,
+       1 - avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS error_rate
+FROM r"""
+
+CLASSIFICATION_REPORT_SQL = f"""WITH {_RULE_CTE},
+c AS (SELECT v FROM (VALUES (0), (1)) t(v)),
+m AS (SELECT c.v,
+             count(*) FILTER (WHERE r.label = c.v AND r.prediction = c.v) AS tp,
+             count(*) FILTER (WHERE r.prediction = c.v) AS predicted,
+             count(*) FILTER (WHERE r.label = c.v) AS support
+      FROM c, r GROUP BY c.v),
+p AS (SELECT CAST(v AS VARCHAR) AS class,
+             CASE WHEN predicted = 0 THEN 0.0 ELSE tp / predicted END AS precision,
+             CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall, support FROM m),
+f AS (SELECT class, precision, recall,
+             CASE WHEN precision + recall = 0 THEN 0.0
+                  ELSE 2 * precision * recall / (precision + recall) END AS f1, support FROM p)
+SELECT class, precision, recall, f1, support FROM f
+UNION ALL
+SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+       sum(f1 * support) / sum(support), sum(support) FROM f"""
+
+
+def _auc_sql(score: str) -> str:
+    return f"""(SELECT CASE WHEN sum(pos) = 0 OR sum(neg) = 0 THEN NULL
+                   ELSE sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END
+            FROM (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED
+                         PRECEDING AND 1 PRECEDING), 0) AS below
+                  FROM (SELECT {score} AS s, count(*) FILTER (WHERE label = 1) AS pos,
+                               count(*) FILTER (WHERE label <> 1) AS neg
+                        FROM r GROUP BY {score}) g) h)"""
+
+
+ROC_AREA_SQL = f"""WITH {_RULE_CTE}
+SELECT {_auc_sql("score")} AS auc_score, {_auc_sql("prediction")} AS auc_label"""
+
+
+def _bayes_model_sql(train: str) -> str:
+    """Naive Bayes log prior and log conditionals (smoothing 1) per class."""
+    sums = ", ".join(f"coalesce(sum(t.{c}), 0) AS w{j}" for j, c in enumerate(_X))
+    total = " + ".join(f"w{j}" for j in range(len(_X)))
+    logs = ", ".join(f"ln((w{j} + 1.0) / (({total}) + {len(_X)}.0)) AS l{j}" for j in range(len(_X)))
+    return f"""
+cls AS (SELECT v AS c FROM (VALUES (0), (1)) t(v)),
+nc AS (SELECT cls.c, count(t.interest) AS n_c, {sums}
+       FROM cls LEFT JOIN ({train}) t ON t.interest = cls.c GROUP BY cls.c),
+nt AS (SELECT count(*) AS n FROM ({train}) t),
+model AS (SELECT c, ln((n_c + 1.0) / (n + 2.0)) AS lp, {logs} FROM nc, nt)
+"""
+
+
+def _bayes_scores_sql(rows: str) -> str:
+    dot = " + ".join(f"x.{c} * m.l{j}" for j, c in enumerate(_X))
+    return f"""
+sc AS (SELECT x.wl_customer_id, x.interest,
+              max(CASE WHEN m.c = 0 THEN m.lp + {dot} END) AS s0,
+              max(CASE WHEN m.c = 1 THEN m.lp + {dot} END) AS s1
+       FROM ({rows}) x, model m GROUP BY x.wl_customer_id, x.interest)
+"""
+
+
+NAIVE_BAYES_TABLES_SQL = (
+    f"WITH a AS ({CATEGORY_AFFINITY_SQL}), {_bayes_model_sql('SELECT * FROM a')} "
+    + " UNION ALL ".join(
+        f"SELECT c AS class, exp(lp) AS prior, '{name}' AS feature, exp(l{j}) AS conditional "
+        "FROM model" for j, name in enumerate(_X)))
+
+CLASS_PROBABILITIES_SQL = f"""WITH a AS ({CATEGORY_AFFINITY_SQL}),
+{_bayes_model_sql('SELECT * FROM a')}, {_bayes_scores_sql('SELECT * FROM a')}
+SELECT wl_customer_id, 0 AS class, 1.0 / (1.0 + exp(s1 - s0)) AS probability FROM sc
+UNION ALL
+SELECT wl_customer_id, 1, 1.0 / (1.0 + exp(s0 - s1)) FROM sc"""
+
+MODEL_SAVE_RELOAD_SQL = f"""WITH a AS ({CATEGORY_AFFINITY_SQL}),
+{_bayes_model_sql('SELECT * FROM a')}, {_bayes_scores_sql('SELECT * FROM a')}
+SELECT wl_customer_id, CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS prediction FROM sc"""
+
+INTEREST_BAYES_SQL = f"""WITH {_KEYED_CTE},
+{_bayes_model_sql('SELECT * FROM k WHERE u < 0.7')},
+{_bayes_scores_sql('SELECT * FROM k WHERE u >= 0.7')},
+p AS (SELECT CAST(interest AS DOUBLE) AS label,
+             CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS prediction FROM sc),
+g AS (SELECT l.v AS label, q.v AS prediction FROM (VALUES (0.0), (1.0)) l(v),
+      (VALUES (0.0), (1.0)) q(v))
+SELECT g.label, g.prediction, count(p.label) AS n
+FROM g LEFT JOIN p ON p.label = g.label AND p.prediction = g.prediction
+GROUP BY g.label, g.prediction"""
+
+INTEREST_BAYES_ORDERED_SQL = f"""WITH {_ORDERED_CTE},
+{_bayes_model_sql('SELECT * FROM o WHERE idx < floor(n * 60 / 100)')},
+{_bayes_scores_sql('SELECT * FROM o WHERE idx >= floor(n * 60 / 100)')}
+SELECT wl_customer_id, 0 AS class, 1.0 / (1.0 + exp(s1 - s0)) AS probability FROM sc
+UNION ALL
+SELECT wl_customer_id, 1, 1.0 / (1.0 + exp(s0 - s1)) FROM sc"""

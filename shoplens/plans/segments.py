@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import model_tables as mt
 from shoplens.operators import models as md
 from shoplens.operators.features import assemble_features, feature_array
-from shoplens.plans.features import PROFILE_FEATURES, customer_class_profile
+from shoplens.plans.features import CUSTOMER_CLASS_PROFILE_SQL, PROFILE_FEATURES, customer_class_profile
 from shoplens.sources.storage import save_model
 
 KEY = "cid"
@@ -119,3 +119,11 @@ def segment_mixture_assignments(spark: SparkSession, root: str, k: int = 8,
     prob = F.array_max(vector_to_array("probability"))
     return scored.select(KEY, F.col("prediction").cast("int").alias("component"),
                          prob.alias("probability"))
+
+
+# ---------------------------------------------------- reference SQL (DuckDB)
+
+PROFILE_VECTORS_SQL = f"""
+SELECT cid, [{", ".join(f"CAST({c} AS DOUBLE)" for c in PROFILE_FEATURES)}] AS features
+FROM ({CUSTOMER_CLASS_PROFILE_SQL}) p
+"""

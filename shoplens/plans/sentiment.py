@@ -28,7 +28,7 @@ from shoplens.operators.features import (HASH_WIDTH, class_count_metadata, hashe
                                          term_counts, text_featurizer, tf_idf)
 from shoplens.operators.model_tables import margin
 from shoplens.operators.ordering import keyed_split
-from shoplens.plans.features import build_review_sample, labeled_reviews
+from shoplens.plans.features import REVIEW_SAMPLE_SQL, build_review_sample, labeled_reviews
 from shoplens.sources.storage import save_model
 from shoplens.sources.tables import RetailTables
 
@@ -258,3 +258,30 @@ def review_topics_vocab(spark: SparkSession, root: str, k: int = 3, seed: int =
     order = Window.partitionBy("topic").orderBy(F.col("weight").desc(), F.col("term").asc())
     ranked = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select("topic", F.col("rank").cast("int"), "term", "weight")
+
+
+# ---------------------------------------------------- reference SQL (DuckDB)
+
+# The tokenizer in DuckDB: lower-case, drop trailing separators, split.
+_SEP = r"'[ \t\n\x0B\f\r]'"
+_TRAIL = r"'[ \t\n\x0B\f\r]+$'"
+_TOKENS_SQL = (f"CASE WHEN pr_content IS NULL THEN CAST([] AS VARCHAR[]) "
+               f"WHEN length(pr_content) > 0 AND length(regexp_replace(lower(pr_content), {_TRAIL}, "
+               f"'')) = 0 THEN CAST([] AS VARCHAR[]) "
+               f"ELSE regexp_split_to_array(regexp_replace(lower(pr_content), {_TRAIL}, ''), {_SEP}) END")
+
+REVIEW_TOKENS_SQL = f"SELECT pr_review_id, {_TOKENS_SQL} AS tokens FROM product_reviews"
+
+REVIEW_TERM_COUNTS_SQL = f"""
+SELECT pr_review_id, term, count(*) AS n
+FROM (SELECT pr_review_id, unnest({_TOKENS_SQL}) AS term FROM ({REVIEW_SAMPLE_SQL}) s) t
+GROUP BY pr_review_id, term
+"""
+
+REVIEW_TF_IDF_SQL = f"""
+WITH tc AS ({REVIEW_TERM_COUNTS_SQL}),
+nd AS (SELECT count(*) AS n_docs FROM ({REVIEW_SAMPLE_SQL}) s),
+df AS (SELECT term, count(*) AS df FROM tc GROUP BY term)
+SELECT tc.pr_review_id, tc.term, tc.n * ln((nd.n_docs + 1.0) / (df.df + 1.0)) AS tf_idf
+FROM tc JOIN df ON tc.term = df.term, nd
+"""

@@ -31,6 +31,10 @@ _TEXT_OPTIONS = {
 }
 
 
+# What an unquoted empty field reads as: NUL-delimited, so no text equals it.
+_NULL_MARK = "\u0000shoplens-null\u0000"
+
+
 def csv_export(df: DataFrame, path: str) -> str:
     """Write ``df`` as headerless CSV; returns ``path``."""
     df.write.mode("errorifexists").option("header", "false").csv(path)
@@ -53,11 +57,19 @@ def text_csv_export(df: DataFrame, path: str) -> str:
 
 
 def text_csv_scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a file set written by ``text_csv_export``.
+
+    Spark maps a field equal to its null marker to NULL, and by default both
+    the unquoted empty field (NULL) and the quoted ``""`` (empty text) read
+    as that marker. Here unquoted empty fields read as a private marker no
+    review contains, so only they become NULL and ``""`` stays empty.
+    """
     reader = spark.read.schema(schema).option("header", "false").option("multiLine", "true")
     for key, value in _TEXT_OPTIONS.items():
         if value is not None and key != "emptyValue":
             reader = reader.option(key, value)
-    return reader.option("emptyValue", "").option("mode", "FAILFAST").csv(path)
+    return (reader.option("nullValue", _NULL_MARK).option("emptyValue", "")
+            .option("mode", "FAILFAST").csv(path))
 
 
 def matrix_export(df: DataFrame, path: str, name: str) -> DataFrame:
