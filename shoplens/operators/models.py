@@ -11,16 +11,42 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
-                                       MultilayerPerceptronClassifier, NaiveBayes)
+                                       MultilayerPerceptronClassifier, NaiveBayes,
+                                       NaiveBayesModel)
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.ml.clustering import LDA, GaussianMixture, KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 DEFAULT_SEED = 112
+PLACEHOLDER_WEIGHT = 1e-12
 
 
 def naive_bayes(smoothing: float = 1.0) -> NaiveBayes:
-    return NaiveBayes(modelType="multinomial", smoothing=smoothing)
+    return NaiveBayes(modelType="multinomial", smoothing=smoothing, weightCol="weight")
+
+
+def fit_naive_bayes(train: DataFrame, num_classes: int, num_features: int,
+                    smoothing: float = 1.0, label_col: str = "label",
+                    features_col: str = "features") -> NaiveBayesModel:
+    """Multinomial naive Bayes sized to ``num_classes``, present or not.
+
+    Spark sizes the model to the labels it sees. One row per class with no
+    features and a negligible weight (Spark skips weight 0) is added, so a
+    class absent from the training rows still gets ``n_c ~ 0`` and
+    ``w_cj = 0`` and its smoothed prior and conditionals. Real rows carry
+    weight 1; the placeholders move the priors by about 1e-12 / n.
+    """
+    spark = train.sparkSession
+    rows = train.select(F.col(label_col).cast("double").alias("label"),
+                        F.col(features_col).alias("features"), F.lit(1.0).alias("weight"))
+    empty = spark.createDataFrame(
+        [(float(c), SparseVector(num_features, {}), PLACEHOLDER_WEIGHT)
+         for c in range(num_classes)],
+        StructType([StructField("label", DoubleType()), StructField("features", VectorUDT()),
+                    StructField("weight", DoubleType())]))
+    return naive_bayes(smoothing).fit(rows.unionByName(empty))
 
 
 def logistic(intercept: bool = False, family: str = "binomial", max_iter: int = 100,

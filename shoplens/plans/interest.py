@@ -65,6 +65,11 @@ def _fit(estimator, train: DataFrame):
         train.unpersist()
 
 
+def _bayes(train: DataFrame):
+    """Naive Bayes over the click features, both classes always present."""
+    return md.fit_naive_bayes(train, len(CLASSES), len(AFFINITY_FEATURES))
+
+
 def _report_accuracy(name: str, scored: DataFrame) -> float:
     row = ev.accuracy(scored).first()
     log.info("%s: test accuracy %.6f over %d rows", name, row["accuracy"] or 0.0, row["n"])
@@ -125,7 +130,7 @@ def roc_area(spark: SparkSession, root: str) -> DataFrame:
 
 def interest_bayes(spark: SparkSession, root: str) -> DataFrame:
     train, test = _keyed(affinity_examples(spark, root))
-    scored = _fit(md.naive_bayes(), train).transform(test)
+    scored = _bayes(train).transform(test)
     _report_accuracy("interest_bayes", scored)
     return ev.confusion_matrix(scored.select("label", "prediction"), CLASSES)
 
@@ -222,7 +227,7 @@ def bayes_ordered_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]
     """Naive Bayes on the first 60% in key order: posterior probabilities of
     the test rows, the model tables and the test accuracy."""
     train, test = _ordered(affinity_examples(spark, root))
-    model = _fit(md.naive_bayes(), train)
+    model = _bayes(train)
     scored = model.transform(test)
     return {"probabilities": mt.class_probabilities(scored, KEY),
             "tables": mt.naive_bayes_tables(spark, model, AFFINITY_FEATURES),
@@ -267,7 +272,7 @@ def interest_svm_squared(spark: SparkSession, root: str) -> DataFrame:
 
 def _nb_all(spark: SparkSession, root: str):
     examples = affinity_examples(spark, root)
-    return examples, _fit(md.naive_bayes(), examples)
+    return examples, _bayes(examples)
 
 
 def naive_bayes_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -117,6 +117,17 @@ def text_training_data(spark: SparkSession, root: str, scheme: str = "binary",
     return featurizer, train, test, num_classes
 
 
+def _width(featurizer: PipelineModel) -> int:
+    """The feature-vector width of a fitted text featuriser."""
+    terms = featurizer.stages[1]
+    return len(terms.vocabulary) if hasattr(terms, "vocabulary") else terms.getNumFeatures()
+
+
+def _bayes(featurizer: PipelineModel, train: DataFrame, num_classes: int):
+    """Naive Bayes over the text features, every class present."""
+    return md.fit_naive_bayes(train, num_classes, _width(featurizer))
+
+
 def _fit(estimator, train: DataFrame):
     train = train.persist()
     try:
@@ -132,18 +143,18 @@ def _confusion_job(name: str, scored: DataFrame, num_classes: int) -> DataFrame:
 
 
 def sentiment_bayes_binary(spark: SparkSession, root: str) -> DataFrame:
-    _, train, test, c = text_training_data(spark, root, "binary")
-    return _confusion_job("sentiment_bayes_binary", _fit(md.naive_bayes(), train).transform(test), c)
+    f, train, test, c = text_training_data(spark, root, "binary")
+    return _confusion_job("sentiment_bayes_binary", _bayes(f, train, c).transform(test), c)
 
 
 def sentiment_bayes_ternary(spark: SparkSession, root: str) -> DataFrame:
-    _, train, test, c = text_training_data(spark, root, "ternary")
-    return _confusion_job("sentiment_bayes_ternary", _fit(md.naive_bayes(), train).transform(test), c)
+    f, train, test, c = text_training_data(spark, root, "ternary")
+    return _confusion_job("sentiment_bayes_ternary", _bayes(f, train, c).transform(test), c)
 
 
 def sentiment_bayes_vocab(spark: SparkSession, root: str) -> DataFrame:
-    _, train, test, c = text_training_data(spark, root, "binary", mode="vocab", idf_scope="train")
-    return _confusion_job("sentiment_bayes_vocab", _fit(md.naive_bayes(), train).transform(test), c)
+    f, train, test, c = text_training_data(spark, root, "binary", mode="vocab", idf_scope="train")
+    return _confusion_job("sentiment_bayes_vocab", _bayes(f, train, c).transform(test), c)
 
 
 def _accuracy_job(train: DataFrame, test: DataFrame, estimator) -> DataFrame:
@@ -181,7 +192,7 @@ def sentiment_svm(spark: SparkSession, root: str) -> DataFrame:
 def sentiment_model(spark: SparkSession, root: str) -> PipelineModel:
     """The binary naive Bayes model with its tokenizer, hashing and IDF."""
     featurizer, train, _, _ = text_training_data(spark, root, "binary")
-    nb = _fit(md.naive_bayes(), train)
+    nb = _bayes(featurizer, train, 2)
     return PipelineModel(stages=list(featurizer.stages) + [nb])
 
 

@@ -28,6 +28,7 @@ _TEXT_OPTIONS = {
     "nullValue": None,
     "emptyValue": '""',
     "encoding": "UTF-8",
+    "lineSep": "\n",
 }
 
 
