@@ -28,14 +28,16 @@ from shoplens.sources.tables import RetailTables
 
 # The category names whose sales count towards a class profile.
 LISTED_CATEGORIES = tuple(f"cat#{i:02d}" for i in range(1, 16))
-# The list exactly as the original segmentation job wrote it: 'cat#013'
-# matches no category, so cat#13 is left out.
+# The earlier published category list, kept so that its results can be
+# reproduced: it names 'cat#013', which matches no category, so cat#13 is
+# left out.
 LITERAL_CATEGORIES = ("cat#01", "cat#02", "cat#03", "cat#04", "cat#05", "cat#06", "cat#07",
                       "cat#08", "cat#09", "cat#10", "cat#11", "cat#12", "cat#013", "cat#14",
                       "cat#15")
 PROFILE_CLASSES = tuple(range(1, 17))
 CLICK_CATEGORIES = tuple(range(0, 20))
-# The fixed interest threshold of the original classification jobs.
+# A fixed interest threshold, the alternative to the computed mean used by
+# the earlier published classification results.
 LITERAL_INTEREST_THRESHOLD = 3.871510156577754
 PROFILE_FEATURES = tuple(f"id{k}" for k in PROFILE_CLASSES)
 AFFINITY_FEATURES = tuple(f"clicks_in_{k}" for k in range(1, 20))

@@ -94,7 +94,7 @@ def text_training_data(spark: SparkSession, root: str, scheme: str = "binary",
     """Featurise sampled reviews and split them 60/40.
 
     ``idf_scope="sample"`` learns the IDF (and, in vocabulary mode, the
-    vocabulary) over all sampled reviews, as the original jobs do;
+    vocabulary) over all sampled reviews, test reviews included;
     ``"train"`` learns them from training reviews only, so test text does
     not leak into the features. Rows with a NULL label are dropped after
     featurising. Returns (featuriser model, train, test, class count).
