@@ -23,15 +23,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The separators as a Java regex class: space, tab, LF, VT, FF, CR. Written
-# with doubled backslashes so that the SQL text hands them to the regex.
+# The separators as a Java regex class (space, tab, LF, VT, FF, CR) and as a
+# character set for TRIM, both written for a Spark SQL string literal.
 _SEPARATORS_SQL = "[ \\\\t\\\\n\\\\x0B\\\\f\\\\r]"
+_SEPARATOR_CHARS_SQL = " \\t\\n\\u000B\\u000C\\r"
 
 
 def tokenize_sql(text_col: str) -> str:
-    """The tokenizer as a Spark SQL expression over column ``text_col``."""
+    """The tokenizer as a Spark SQL expression over column ``text_col``.
+
+    Trailing separators are trimmed first (so ``split`` leaves no trailing
+    empty tokens); a non-empty text that trims to nothing has no tokens.
+    """
     c = f"`{text_col}`"
-    trimmed = f"regexp_replace(lower({c}), '{_SEPARATORS_SQL}+$', '')"
+    trimmed = f"TRIM(TRAILING '{_SEPARATOR_CHARS_SQL}' FROM lower({c}))"
     return (f"CASE WHEN {c} IS NULL THEN CAST(array() AS array<string>) "
             f"WHEN length({c}) > 0 AND length({trimmed}) = 0 THEN CAST(array() AS array<string>) "
             f"ELSE split({trimmed}, '{_SEPARATORS_SQL}', -1) END")

@@ -26,6 +26,7 @@ from shoplens.operators.features import feature_array, labeled_examples as examp
 from shoplens.operators.ordering import keyed_split as keyed_split_of
 from shoplens.operators.ordering import ordered_split as ordered_split_of
 from shoplens.operators.ordering import row_index as row_index_of
+from shoplens.operators.partitioning import fit_on_cached
 from shoplens.operators.squared_hinge import SquaredHingeSVM
 from shoplens.plans.features import AFFINITY_FEATURES, CATEGORY_AFFINITY_SQL, category_affinity
 from shoplens.sources.storage import save_model
@@ -58,11 +59,7 @@ def _ordered(examples: DataFrame, percent: int = 60):
 
 
 def _fit(estimator, train: DataFrame):
-    train = train.persist()
-    try:
-        return estimator.fit(train)
-    finally:
-        train.unpersist()
+    return fit_on_cached(estimator, train)
 
 
 def _bayes(train: DataFrame):

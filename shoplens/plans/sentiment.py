@@ -28,8 +28,9 @@ from shoplens.operators.features import (HASH_WIDTH, class_count_metadata, hashe
                                          term_counts, text_featurizer, tf_idf)
 from shoplens.operators.model_tables import margin
 from shoplens.operators.ordering import keyed_split
+from shoplens.operators.partitioning import fit_on_cached, spread
 from shoplens.plans.features import REVIEW_SAMPLE_SQL, build_review_sample, labeled_reviews
-from shoplens.sources.storage import save_model
+from shoplens.sources.storage import materialize, save_model
 from shoplens.sources.tables import RetailTables
 
 log = logging.getLogger("shoplens.sentiment")
@@ -42,13 +43,17 @@ TOPIC_SEED = 112
 
 # ------------------------------------------------------------ tokens and terms
 
+def _reviews(spark: SparkSession, root: str) -> DataFrame:
+    """The review table, spread over the cores when it arrives in few files."""
+    return spread(RetailTables(spark, root).product_reviews.select(KEY, "pr_rating", TEXT), KEY)
+
+
 def review_tokens(spark: SparkSession, root: str) -> DataFrame:
-    reviews = RetailTables(spark, root).product_reviews
-    return reviews.select(KEY, tokenize(TEXT).alias("tokens"))
+    return _reviews(spark, root).select(KEY, tokenize(TEXT).alias("tokens"))
 
 
 def _sample_tokens(spark: SparkSession, root: str) -> DataFrame:
-    sample = build_review_sample(RetailTables(spark, root).product_reviews)
+    sample = build_review_sample(_reviews(spark, root))
     return sample.select(KEY, tokenize(TEXT).alias("tokens"))
 
 
@@ -70,10 +75,10 @@ def review_tf_idf(spark: SparkSession, root: str) -> DataFrame:
 def _labelled_sample(spark: SparkSession, root: str, scheme: str) -> tuple[DataFrame, int]:
     """All sampled reviews with a ``label`` (NULL where the rating has none)."""
     if scheme == "binary":
-        stored = labeled_reviews(spark, root)
+        stored = spread(labeled_reviews(spark, root), KEY)
         label = F.col("pr_r_rating").cast("double")
         return stored.select(KEY, TEXT, label.alias("label")), 2
-    sample = build_review_sample(RetailTables(spark, root).product_reviews)
+    sample = build_review_sample(_reviews(spark, root))
     label = rating_label("pr_rating", "ternary").cast("double")
     return sample.select(KEY, TEXT, label.alias("label")), 3
 
@@ -97,23 +102,29 @@ def text_training_data(spark: SparkSession, root: str, scheme: str = "binary",
     vocabulary) over all sampled reviews, test reviews included;
     ``"train"`` learns them from training reviews only, so test text does
     not leak into the features. Rows with a NULL label are dropped after
-    featurising. Returns (featuriser model, train, test, class count).
+    featurising. The featurised rows are written once to the work folder, so
+    training, scoring and metrics scan compact sparse vectors instead of
+    tokenising every text again. Returns (featuriser model, train, test,
+    class count).
     """
     labelled, num_classes = _labelled_sample(spark, root, scheme)
+    keep = [KEY, "label", "features"]
     if idf_scope == "sample":
         featurizer = text_featurizer(TEXT, mode).fit(labelled)
-        data = featurizer.transform(labelled).where(F.col("label").isNotNull())
-        train, test = _split(data)
+        data = featurizer.transform(labelled).where(F.col("label").isNotNull()).select(*keep)
+        train, test = _split(materialize(data, "text_features"))
     elif idf_scope == "train":
-        train_raw, test_raw = _split(labelled.where(F.col("label").isNotNull()))
-        train_raw = train_raw.persist()
+        train_raw, _ = _split(labelled.where(F.col("label").isNotNull()))
         featurizer = text_featurizer(TEXT, mode).fit(train_raw)
-        train, test = featurizer.transform(train_raw), featurizer.transform(test_raw)
+        sided = keyed_split(featurizer.transform(labelled.where(F.col("label").isNotNull())),
+                            KEY, (0.6, 0.4), SPLIT_SEED).select(*keep, "side")
+        stored = materialize(sided, "text_features")
+        train = stored.where(F.col("side") == "train").drop("side")
+        test = stored.where(F.col("side") == "test").drop("side")
     else:
         raise ValueError(f"unknown idf scope {idf_scope!r}")
-    keep = [KEY, "label", "features"]
-    train = _with_class_count(train.select(*keep), num_classes)
-    test = _with_class_count(test.select(*keep), num_classes)
+    train = _with_class_count(train, num_classes)
+    test = _with_class_count(test, num_classes)
     return featurizer, train, test, num_classes
 
 
@@ -129,11 +140,7 @@ def _bayes(featurizer: PipelineModel, train: DataFrame, num_classes: int):
 
 
 def _fit(estimator, train: DataFrame):
-    train = train.persist()
-    try:
-        return estimator.fit(train)
-    finally:
-        train.unpersist()
+    return fit_on_cached(estimator, train)
 
 
 def _confusion_job(name: str, scored: DataFrame, num_classes: int) -> DataFrame:
@@ -207,13 +214,13 @@ def score_reviews(model: PipelineModel, reviews: DataFrame) -> DataFrame:
 
 def sentiment_scoring(spark: SparkSession, root: str) -> DataFrame:
     model = sentiment_model(spark, root)
-    return score_reviews(model, RetailTables(spark, root).product_reviews)
+    return score_reviews(model, _reviews(spark, root))
 
 
 # ------------------------------------------------------------ topics
 
 def _topic_corpus(spark: SparkSession, root: str, mode: str):
-    sample = build_review_sample(RetailTables(spark, root).product_reviews)
+    sample = build_review_sample(_reviews(spark, root))
     docs = sample.where(F.size(tokenize(TEXT)) > 0).select(KEY, TEXT)
     featurizer = text_featurizer(TEXT, mode, use_idf=False).fit(docs)
     corpus = featurizer.transform(docs).select(KEY, "features")
@@ -221,7 +228,13 @@ def _topic_corpus(spark: SparkSession, root: str, mode: str):
 
 
 def _fit_topics(corpus: DataFrame, k: int, seed: int):
-    return _fit(md.lda(k, seed), corpus)
+    """Fit LDA over the corpus as partitioned: expectation-maximisation work
+    per round grows with term occurrences, so it keeps every core busy."""
+    corpus = corpus.persist()
+    try:
+        return md.lda(k, seed).fit(corpus)
+    finally:
+        corpus.unpersist()
 
 
 def _topic_weights(model, max_terms: int) -> DataFrame:
