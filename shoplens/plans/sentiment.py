@@ -16,6 +16,7 @@ import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVCModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,8 +95,17 @@ def _split(df: DataFrame, weights=(0.6, 0.4)):
             sided.where(F.col("side") == "test").drop("side"))
 
 
+def occurring_columns(featurizer: PipelineModel) -> list[int] | None:
+    """Feature columns that are non-zero in at least one document the
+    featuriser was fitted on (from the IDF document frequencies)."""
+    idf = featurizer.stages[-1]
+    if not hasattr(idf, "docFreq"):
+        return None
+    return [i for i, d in enumerate(idf.docFreq) if d > 0]
+
+
 def text_training_data(spark: SparkSession, root: str, scheme: str = "binary",
-                       mode: str = "hash", idf_scope: str = "sample"):
+                       mode: str = "hash", idf_scope: str = "sample", compact: bool = False):
     """Featurise sampled reviews and split them 60/40.
 
     ``idf_scope="sample"`` learns the IDF (and, in vocabulary mode, the
@@ -104,15 +114,26 @@ def text_training_data(spark: SparkSession, root: str, scheme: str = "binary",
     not leak into the features. Rows with a NULL label are dropped after
     featurising. The featurised rows are written once to the work folder, so
     training, scoring and metrics scan compact sparse vectors instead of
-    tokenising every text again. Returns (featuriser model, train, test,
-    class count).
+    tokenising every text again.
+
+    With ``compact`` the vectors keep only the columns that occur in some
+    sampled review: a column that is zero in every row can carry no weight in
+    a linear model, so dropping it leaves predictions unchanged while the
+    model, and the statistics summed in every iteration, shrink from the hash
+    width to the number of distinct buckets seen. Naive Bayes does not use
+    it, since its smoothing counts every column. Returns (featuriser model,
+    train, test, class count).
     """
     labelled, num_classes = _labelled_sample(spark, root, scheme)
     keep = [KEY, "label", "features"]
     if idf_scope == "sample":
         featurizer = text_featurizer(TEXT, mode).fit(labelled)
-        data = featurizer.transform(labelled).where(F.col("label").isNotNull()).select(*keep)
-        train, test = _split(materialize(data, "text_features"))
+        data = featurizer.transform(labelled).where(F.col("label").isNotNull())
+        columns = occurring_columns(featurizer) if compact else None
+        if columns is not None:
+            slicer = VectorSlicer(inputCol="features", outputCol="compact", indices=columns)
+            data = slicer.transform(data).drop("features").withColumnRenamed("compact", "features")
+        train, test = _split(materialize(data.select(*keep), "text_features"))
     elif idf_scope == "train":
         train_raw, _ = _split(labelled.where(F.col("label").isNotNull()))
         featurizer = text_featurizer(TEXT, mode).fit(train_raw)
@@ -172,18 +193,18 @@ def _accuracy_job(train: DataFrame, test: DataFrame, estimator) -> DataFrame:
 
 
 def sentiment_logistic_binary(spark: SparkSession, root: str) -> DataFrame:
-    _, train, test, _ = text_training_data(spark, root, "binary")
+    _, train, test, _ = text_training_data(spark, root, "binary", compact=True)
     return _accuracy_job(train, test, md.logistic(family="binomial"))
 
 
 def sentiment_logistic_ternary(spark: SparkSession, root: str) -> DataFrame:
-    _, train, test, _ = text_training_data(spark, root, "ternary")
+    _, train, test, _ = text_training_data(spark, root, "ternary", compact=True)
     return _accuracy_job(train, test, md.logistic(family="multinomial"))
 
 
 def sentiment_svm(spark: SparkSession, root: str) -> DataFrame:
     """Fit, save, reload, and score the test reviews with the reloaded model."""
-    _, train, test, _ = text_training_data(spark, root, "binary")
+    _, train, test, _ = text_training_data(spark, root, "binary", compact=True)
     model = _fit(md.linear_svm(0.01, intercept=False), train)
     reloaded = LinearSVCModel.load(save_model(model, spark, "sentiment_svm"))
     scored = reloaded.transform(test)
