@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.ordering import ordered_split
+from shoplens.operators.projection import split_label_features
 from shoplens.plans.features import (AFFINITY_FEATURES, CATEGORY_AFFINITY_SQL,
                                      CUSTOMER_CLASS_PROFILE_SQL, LABELED_REVIEWS_SQL,
                                      PROFILE_FEATURES, category_affinity, customer_class_profile,
@@ -70,8 +71,7 @@ def matrix_export_svm(spark: SparkSession, root: str, percent: int = 60) -> Data
     parts = []
     for side in ("train", "test"):
         rows = sided.where(F.col("side") == side)
-        x = rows.select("wl_customer_id", *AFFINITY_FEATURES)
-        y = rows.select("wl_customer_id", "interest")
+        x, y = split_label_features(rows, "wl_customer_id", "interest", AFFINITY_FEATURES)
         parts.append(matrix_export(x, f"{base}/X_{side}", f"X_{side}"))
         parts.append(matrix_export(y, f"{base}/Y_{side}", f"Y_{side}"))
     out = parts[0]

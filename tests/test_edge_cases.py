@@ -171,3 +171,13 @@ def test_text_csv_round_trip_keeps_every_character(spark):
     path = text_csv_export(df, work_path(spark, "test", "csv"))
     back = text_csv_scan(spark, path, "pr_review_id long, pr_r_rating string, pr_content string")
     assert sorted(back.collect(), key=lambda r: r[0]) == sorted(df.collect(), key=lambda r: r[0])
+
+
+def test_project_rename_and_label_split(spark):
+    from shoplens.operators.projection import project_rename, split_label_features
+    df = spark.createDataFrame([(1, 0, 5, 6), (None, 1, 7, 8)], "k long, y int, a long, b long")
+    assert project_rename(df, {"a": "x1", "k": "key"}).columns == ["x1", "key"]
+    x, y = split_label_features(df, "k", "y", ["a", "b"])
+    assert x.columns == ["k", "a", "b"] and y.columns == ["k", "y"]
+    joined = x.join(y, x["k"].eqNullSafe(y["k"])).count()
+    assert joined == 2
