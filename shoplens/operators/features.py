@@ -81,6 +81,8 @@ def tf_idf(counts: DataFrame, docs: DataFrame, doc_col: str) -> DataFrame:
     N counts every document of ``docs`` (also those without terms). The
     document frequency is one row per term; a term in nearly every document
     is a hot join key, which adaptive execution splits as a skewed partition.
+    ``counts`` is read twice (for the frequencies and for the join), so pass a
+    stored table when it is expensive to compute.
     """
     n_docs = docs.agg(F.count(F.lit(1)).cast("double")).scalar()
     doc_freq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))

@@ -67,8 +67,12 @@ def review_hashed_terms(spark: SparkSession, root: str, width: int = HASH_WIDTH)
 
 
 def review_tf_idf(spark: SparkSession, root: str) -> DataFrame:
-    docs = _sample_tokens(spark, root)
-    return tf_idf(term_counts(docs, KEY), docs, KEY)
+    """TF-IDF over the sample. The term counts are stored once, so the
+    document frequencies and the weights both scan them instead of
+    tokenising every review twice."""
+    sample = build_review_sample(RetailTables(spark, root).product_reviews)
+    counts = materialize(term_counts(_sample_tokens(spark, root), KEY), "review_term_counts")
+    return tf_idf(counts, sample, KEY)
 
 
 # ------------------------------------------------------------ labelled text
