@@ -38,3 +38,33 @@ def test_click_stream_resumes_without_loss_or_double_count(spark, data_root, tmp
         f"SELECT wl_customer_id, {counts} FROM (SELECT DISTINCT ON (wl_click_id) * "
         f"FROM read_parquet('{source}')) GROUP BY wl_customer_id").fetchall())
     assert got == expected
+
+
+def test_review_stream_scores_each_review_once_across_restarts(spark, data_root, tmp_path):
+    from shoplens.plans.sentiment import score_reviews, sentiment_model
+    from shoplens.sources.storage import save_model
+    from shoplens.streaming.reviews import review_events, start_review_scoring
+
+    root = os.path.join(data_root, "sf0.001")
+    model = sentiment_model(spark, root)
+    model_path = save_model(model, spark, "test_sentiment")
+    source = os.path.join(root, "product_reviews.parquet")
+    reviews = pq.read_table(source)
+    half = reviews.num_rows // 2
+    folder = tmp_path / "reviews"
+    folder.mkdir()
+    pq.write_table(reviews.slice(0, half), folder / "product_reviews-0001.parquet")
+
+    schema = spark.read.parquet(source).schema
+    base = work_path(spark, "test", "review_stream")
+    sink, checkpoint = f"{base}/scored", f"{base}/checkpoint"
+    start_review_scoring(review_events(spark, str(folder), schema), model_path, sink,
+                         checkpoint).awaitTermination()
+    pq.write_table(reviews.slice(half), folder / "product_reviews-0002.parquet")
+    start_review_scoring(review_events(spark, str(folder), schema), model_path, sink,
+                         checkpoint).awaitTermination()
+
+    streamed = spark.read.parquet(sink).collect()
+    assert len(streamed) == len({r["pr_review_id"] for r in streamed})
+    batch = score_reviews(model, spark.read.parquet(source)).collect()
+    assert bag(streamed) == bag(batch)
