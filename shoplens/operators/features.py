@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.text import term_bucket, tokenize, tokenize_sql
+from shoplens.functions.text import term_bucket, tokenize_sql
 
 HASH_WIDTH = 1 << 18
 # CountVectorizer's largest vocabulary: in practice every distinct term.
@@ -43,8 +43,9 @@ def assemble_features(df: DataFrame, cols: Sequence[str], out_col: str = "featur
 def class_count_metadata(label_col: str, num_classes: int) -> dict:
     """Column metadata declaring a nominal label with ``num_classes`` values.
 
-    Classifiers then size their model to all classes, even one absent from
-    the training rows.
+    Estimators that read label metadata (logistic regression, decision
+    trees) then size their model to all classes, even one absent from the
+    training rows. Naive Bayes does not; see ``models.fit_naive_bayes``.
     """
     return {"ml_attr": {"type": "nominal", "num_vals": int(num_classes), "name": label_col}}
 
@@ -59,9 +60,6 @@ def labeled_examples(df: DataFrame, key: str, label: str, cols: Sequence[str],
                       features_col)
 
 
-def with_tokens(df: DataFrame, text_col: str, out_col: str = "tokens") -> DataFrame:
-    return df.withColumn(out_col, tokenize(text_col))
-
 
 def term_counts(docs: DataFrame, doc_col: str, tokens_col: str = "tokens") -> DataFrame:
     """``(doc, term, n)``: occurrences of each term in each document."""
@@ -112,8 +110,3 @@ def text_featurizer(text_col: str, mode: str = "hash", num_features: int = HASH_
     if use_idf:
         stages.append(IDF(inputCol=tf_col, outputCol=features_col))
     return Pipeline(stages=stages)
-
-
-def drop_intermediate(model: PipelineModel, df: DataFrame) -> DataFrame:
-    out = model.transform(df)
-    return out.drop(*[c for c in ("tokens", "raw_tf") if c in out.columns])

@@ -12,9 +12,8 @@ input is partitioned.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,23 +26,26 @@ def _default_ranges(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
 
 
-def range_of(df: DataFrame, order_col: str, num_ranges: int | None = None,
-             relative_error: float = 0.001) -> Column:
-    """A range number per row, monotone in ``order_col``; NULL is range 0.
+def with_range(df: DataFrame, order_col: str, out_col: str, num_ranges: int | None = None,
+               relative_error: float = 0.001) -> DataFrame:
+    """Add a range number per row, monotone in ``order_col``; NULL is range 0.
 
     Bounds are approximate quantiles, so ranges hold similar row counts;
-    equal values always share a range.
+    equal values always share a range. A row's range is found by binary
+    search over the bounds (``Bucketizer``), so thousands of ranges cost a
+    few comparisons per row.
     """
     n = num_ranges or _default_ranges(df)
-    if n <= 1:
-        return F.lit(0)
-    probs = [i / n for i in range(1, n)]
-    bounds = sorted(set(df.approxQuantile(order_col, probs, relative_error)))
-    value = F.col(order_col).cast("double")
+    bounds = sorted(set(df.approxQuantile(order_col, [i / n for i in range(1, n)],
+                                          relative_error))) if n > 1 else []
     if not bounds:
-        return F.lit(0)
-    above = reduce(add, [(value >= F.lit(float(b))).cast("int") for b in bounds])
-    return F.when(F.col(order_col).isNull(), F.lit(0)).otherwise(above + F.lit(1))
+        return df.withColumn(out_col, F.lit(0))
+    value = F.coalesce(F.col(order_col).cast("double"), F.lit(float("-inf")))
+    bucketizer = Bucketizer(splits=[float("-inf"), *map(float, bounds), float("inf")],
+                            inputCol="__rv", outputCol="__rb")
+    ranged = bucketizer.transform(df.withColumn("__rv", value))
+    number = F.when(F.col(order_col).isNull(), F.lit(0)).otherwise(F.col("__rb").cast("int") + 1)
+    return ranged.withColumn(out_col, number).drop("__rv", "__rb")
 
 
 def prefix_sum(df: DataFrame, order_col: str, value: str | Column, out_col: str,
@@ -56,7 +58,7 @@ def prefix_sum(df: DataFrame, order_col: str, value: str | Column, out_col: str,
     adds the grand total to every row.
     """
     value = F.col(value) if isinstance(value, str) else value
-    ranged = df.withColumn(_BUCKET, range_of(df, order_col, num_ranges)).withColumn("__v", value)
+    ranged = with_range(df, order_col, _BUCKET, num_ranges).withColumn("__v", value)
     order = F.col(order_col).asc_nulls_first()
     upto = Window.partitionBy(_BUCKET).orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow if inclusive else -1)
@@ -109,8 +111,3 @@ def keyed_split(df: DataFrame, key: str, weights: Sequence[float] = (0.7, 0.3),
                 else expr.when(u < upper, F.lit(name)))
     last = F.lit(names[len(weights) - 1])
     return df.withColumn(side_col, last if expr is None else expr.otherwise(last))
-
-
-def split_sides(df: DataFrame, side_col: str = "side",
-                names: Sequence[str] = ("train", "test")) -> list[DataFrame]:
-    return [df.where(F.col(side_col) == n).drop(side_col) for n in names]

@@ -8,7 +8,6 @@ session without that setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import threading
 import uuid
@@ -82,12 +81,3 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     if unique:
         path = f"{path}-{uuid.uuid4().hex[:8]}"
     return path
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used by Python."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

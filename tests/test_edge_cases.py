@@ -181,3 +181,13 @@ def test_project_rename_and_label_split(spark):
     assert x.columns == ["k", "a", "b"] and y.columns == ["k", "y"]
     joined = x.join(y, x["k"].eqNullSafe(y["k"])).count()
     assert joined == 2
+
+
+def test_row_index_with_many_ranges_matches_sorted_order(spark):
+    import random
+    rng = random.Random(3)
+    keys = rng.sample(range(-10**12, 10**12), 3000) + [None]
+    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(7)
+    got = {r["k"]: r["idx"] for r in row_index(df, "k", num_ranges=64).collect()}
+    expected = {k: i for i, k in enumerate([None] + sorted(k for k in keys if k is not None))}
+    assert got == expected
