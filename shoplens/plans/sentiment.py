@@ -263,19 +263,18 @@ def _fit_topics(corpus: DataFrame, k: int, seed: int):
 
 
 def _topic_weights(model, max_terms: int) -> DataFrame:
-    """``(topic, i, weight)``: every term's weight, normalised per topic.
+    """``(topic, i, weight)`` for up to ``max_terms`` heaviest terms per topic.
 
-    With expectation-maximisation every term of the corpus is a vertex of
-    the model graph, so ``describeTopics`` over the full width returns each
-    corpus term (and only those) once per topic.
+    With expectation-maximisation each weight is the term's topic count over
+    the topic's total, so weights are normalised over all terms however many
+    are fetched; every corpus term is a vertex of the model graph, so asking
+    for the full width returns each corpus term (and only those) once.
     """
     topics = model.describeTopics(maxTermsPerTopic=max_terms)
     long = topics.select(F.col("topic").cast("int").alias("topic"),
                          F.explode(F.arrays_zip("termIndices", "termWeights")).alias("t"))
-    long = long.select("topic", F.col("t.termIndices").cast("int").alias("i"),
+    return long.select("topic", F.col("t.termIndices").cast("int").alias("i"),
                        F.col("t.termWeights").alias("weight"))
-    per_topic = Window.partitionBy("topic")
-    return long.withColumn("weight", F.col("weight") / F.sum("weight").over(per_topic))
 
 
 def review_topics(spark: SparkSession, root: str, k: int = 3, seed: int = TOPIC_SEED) -> DataFrame:
@@ -283,21 +282,24 @@ def review_topics(spark: SparkSession, root: str, k: int = 3, seed: int = TOPIC_
     _, corpus = _topic_corpus(spark, root, "hash")
     model = _fit_topics(corpus, k, seed)
     weights = _topic_weights(model, HASH_WIDTH)
-    return weights.select("topic", F.col("i").alias("bucket"), "weight")
+    per_topic = Window.partitionBy("topic")
+    return weights.select("topic", F.col("i").alias("bucket"),
+                          (F.col("weight") / F.sum("weight").over(per_topic)).alias("weight"))
 
 
 def review_topics_vocab(spark: SparkSession, root: str, k: int = 3, seed: int = TOPIC_SEED,
                         top: int = 10) -> DataFrame:
     """The ``top`` heaviest terms of each topic over the full term vocabulary.
 
-    Ties are broken by term. Only the candidates -- terms with fewer than
-    ``top`` strictly heavier terms in their topic -- are looked up in the
-    vocabulary, so the driver handles a few dozen names.
+    Ties are broken by term. Only the ``10 * top`` heaviest terms of each
+    topic are fetched, and of those only the candidates -- terms with fewer
+    than ``top`` strictly heavier terms -- are looked up in the vocabulary,
+    so the driver handles a few dozen names however large the vocabulary.
     """
     featurizer, corpus = _topic_corpus(spark, root, "vocab")
     vocabulary = featurizer.stages[1].vocabulary
     model = _fit_topics(corpus, k, seed)
-    weights = _topic_weights(model, max(1, len(vocabulary)))
+    weights = _topic_weights(model, max(1, min(len(vocabulary), 10 * top)))
     heavier = Window.partitionBy("topic").orderBy(F.col("weight").desc())
     candidates = weights.withColumn("__r", F.rank().over(heavier)).where(F.col("__r") <= top)
     candidates = candidates.drop("__r")
