@@ -14,16 +14,23 @@ from shoplens.session import work_path
 
 
 def store_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write ``df`` as table ``name`` at ``path`` and return the stored table.
+    """Write ``df`` to a new folder and register it as table ``name``.
 
-    The table is external: it lives in a folder of its own under the work
-    folder, so replacing an earlier version never deletes files this call
-    did not write. The catalog entry is replaced.
+    The table is external: its data lives in a folder of its own under the
+    work folder. An earlier external definition of ``name`` is replaced --
+    dropping an external table removes only the catalog entry, never files.
+    A managed table or a view of that name is left alone and is an error.
     """
     spark = df.sparkSession
     location = path or work_path(spark, "tables", name)
-    (df.write.mode("overwrite").format("parquet")
-       .option("path", location).saveAsTable(name))
+    df.write.mode("errorifexists").parquet(location)
+    if spark.catalog.tableExists(name):
+        existing = spark.catalog.getTable(name)
+        if (existing.tableType or "").upper() != "EXTERNAL":
+            raise ValueError(f"{name} exists as a {existing.tableType} table or view; "
+                             "not replacing it")
+        spark.sql(f"DROP TABLE `{name}`")
+    spark.catalog.createTable(name, path=location, source="parquet")
     return spark.table(name)
 
 

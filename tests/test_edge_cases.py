@@ -191,3 +191,13 @@ def test_row_index_with_many_ranges_matches_sorted_order(spark):
     got = {r["k"]: r["idx"] for r in row_index(df, "k", num_ranges=64).collect()}
     expected = {k: i for i, k in enumerate([None] + sorted(k for k in keys if k is not None))}
     assert got == expected
+
+
+def test_store_table_replaces_only_its_own_external_tables(spark):
+    from shoplens.sources.storage import store_table
+    first = store_table(spark.range(3), "shoplens_test_store")
+    assert first.count() == 3
+    assert store_table(spark.range(5), "shoplens_test_store").count() == 5
+    spark.range(2).createOrReplaceTempView("shoplens_test_view")
+    with pytest.raises(ValueError):
+        store_table(spark.range(1), "shoplens_test_view")
