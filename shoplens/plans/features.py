@@ -110,6 +110,25 @@ def build_category_affinity(click_table: DataFrame, threshold: float | None = No
     return click_table.select("wl_customer_id", label, *AFFINITY_FEATURES)
 
 
+def build_category_interest(click_table: DataFrame) -> DataFrame:
+    """Long form ``(wl_customer_id, category, clicks, interest)`` for every
+    category 0..19: interest is 1 when the customer's clicks in that category
+    exceed the mean over all customers of the click table.
+
+    The twenty means come from one aggregation, used as a single scalar
+    subquery; each customer row becomes twenty rows without a shuffle.
+    """
+    means = click_table.agg(F.array(*[F.avg(F.col(f"clicks_in_{k}").cast("double"))
+                                      for k in CLICK_CATEGORIES])).scalar()
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("category"), F.col(f"clicks_in_{k}").alias("clicks"))
+        for k in CLICK_CATEGORIES]))
+    long = click_table.select("wl_customer_id", pairs.alias("p"), means.alias("__means"))
+    interest = threshold_label(F.col("p.clicks"), F.element_at("__means", F.col("p.category") + 1))
+    return long.select("wl_customer_id", F.col("p.category").cast("int").alias("category"),
+                       F.col("p.clicks").alias("clicks"), interest.cast("int").alias("interest"))
+
+
 def build_review_sample(reviews: DataFrame, mod: int = 5, keep: Sequence[int] = (1, 2, 3)) -> DataFrame:
     return (reviews.where(modulo_sample("pr_review_id", mod, keep))
             .select("pr_review_id", "pr_rating", "pr_content"))
@@ -184,6 +203,11 @@ def category_affinity_literal(spark: SparkSession, root: str,
                                    threshold=threshold, as_double=True)
 
 
+def category_interest_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Interest labels for all twenty categories from the stored click table."""
+    return build_category_interest(category_clicks(spark, root))
+
+
 def review_sample(spark: SparkSession, root: str) -> DataFrame:
     return build_review_sample(RetailTables(spark, root).product_reviews)
 
@@ -326,3 +350,11 @@ UNION ALL SELECT 'category_clicks', count(*) FROM ({CATEGORY_CLICKS_SQL}) c
 UNION ALL SELECT 'category_affinity', count(*) FROM ({CATEGORY_CLICKS_SQL}) c
 UNION ALL SELECT 'labeled_reviews', count(*) FROM ({REVIEW_SAMPLE_SQL}) r
 """
+
+CATEGORY_INTEREST_LABELS_SQL = f"""
+WITH c AS ({CATEGORY_CLICKS_SQL}),
+m AS (SELECT {", ".join(f"avg(clicks_in_{k}) AS m{k}" for k in CLICK_CATEGORIES)} FROM c)
+""" + " UNION ALL ".join(
+    f"SELECT wl_customer_id, {k} AS category, clicks_in_{k} AS clicks, "
+    f"CAST(CASE WHEN clicks_in_{k} > m.m{k} THEN 1 ELSE 0 END AS INTEGER) AS interest FROM c, m"
+    for k in CLICK_CATEGORIES)

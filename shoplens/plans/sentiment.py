@@ -242,6 +242,17 @@ def sentiment_scoring(spark: SparkSession, root: str) -> DataFrame:
     return score_reviews(model, _reviews(spark, root))
 
 
+def sentiment_scoring_vocab(spark: SparkSession, root: str) -> DataFrame:
+    """Score every review with text by the vocabulary model whose vocabulary
+    and IDF were learned from training reviews only; terms never seen in
+    training are ignored."""
+    featurizer, train, _, _ = text_training_data(spark, root, "binary", mode="vocab",
+                                                 idf_scope="train")
+    nb = _bayes(featurizer, train, 2)
+    return score_reviews(PipelineModel(stages=list(featurizer.stages) + [nb]),
+                         _reviews(spark, root))
+
+
 # ------------------------------------------------------------ topics
 
 def _topic_corpus(spark: SparkSession, root: str, mode: str):
@@ -262,6 +273,17 @@ def _fit_topics(corpus: DataFrame, k: int, seed: int):
         corpus.unpersist()
 
 
+def review_topic_mixtures(spark: SparkSession, root: str, k: int = 3,
+                          seed: int = TOPIC_SEED) -> DataFrame:
+    """Each sampled review's weight on each of the ``k`` topics (summing to 1
+    per review), from the hashed-count topic model."""
+    _, corpus = _topic_corpus(spark, root, "hash")
+    model = _fit_topics(corpus, k, seed)
+    mixed = model.transform(corpus).select(
+        KEY, F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight"))
+    return mixed.select(KEY, F.col("topic").cast("int"), "weight")
+
+
 def _topic_weights(model, max_terms: int) -> DataFrame:
     """``(topic, i, weight)`` for up to ``max_terms`` heaviest terms per topic.
 

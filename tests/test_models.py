@@ -180,3 +180,17 @@ def test_class_probabilities_sum_to_one(spark):
     probs = mt.class_probabilities(model.transform(df), "key")
     sums = probs.groupBy("key").agg(F.sum("probability").alias("s")).collect()
     assert all(r["s"] == pytest.approx(1.0) for r in sums)
+
+
+def test_review_topic_mixtures_sum_to_one(spark, small_root):
+    from shoplens.plans.sentiment import review_topic_mixtures
+    rows = review_topic_mixtures(spark, small_root).groupBy("pr_review_id").agg(
+        F.sum("weight").alias("s"), F.count("*").alias("n")).collect()
+    assert rows and all(r["n"] == 3 and r["s"] == pytest.approx(1.0) for r in rows)
+
+
+def test_vocab_scoring_probability_agrees_with_prediction(spark, small_root):
+    from shoplens.plans.sentiment import sentiment_scoring_vocab
+    rows = sentiment_scoring_vocab(spark, small_root).collect()
+    assert rows and len(rows) == len({r["pr_review_id"] for r in rows})
+    assert all((r["probability_positive"] > 0.5) == (r["prediction"] == 1.0) for r in rows)

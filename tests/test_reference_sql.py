@@ -36,6 +36,8 @@ CASES = {
     "labeled_reviews": (features.labeled_reviews, features.LABELED_REVIEWS_SQL),
     "build_feature_tables": (features.build_feature_tables, features.BUILD_FEATURE_TABLES_SQL),
     "matrix_shape": (features.matrix_shape, features.MATRIX_SHAPE_SQL),
+    "category_interest_labels": (features.category_interest_labels,
+                                 features.CATEGORY_INTEREST_LABELS_SQL),
     "review_tokens": (sentiment.review_tokens, sentiment.REVIEW_TOKENS_SQL),
     "review_term_counts": (sentiment.review_term_counts, sentiment.REVIEW_TERM_COUNTS_SQL),
     "review_tf_idf": (sentiment.review_tf_idf, sentiment.REVIEW_TF_IDF_SQL),
