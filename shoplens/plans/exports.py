@@ -13,8 +13,8 @@ from shoplens.operators.ordering import ordered_split
 from shoplens.operators.projection import split_label_features
 from shoplens.plans.features import (AFFINITY_FEATURES, CATEGORY_AFFINITY_SQL,
                                      CUSTOMER_CLASS_PROFILE_SQL, LABELED_REVIEWS_SQL,
-                                     PROFILE_FEATURES, category_affinity, customer_class_profile,
-                                     labeled_reviews)
+                                     PROFILE_FEATURES, affinity_table, profile_table,
+                                     reviews_table)
 from shoplens.session import work_path
 from shoplens.sources.storage import materialize
 from shoplens.sources.csv_io import (csv_export, csv_scan, matrix_export, text_csv_export,
@@ -28,7 +28,7 @@ REVIEWS_SCHEMA = "pr_review_id bigint, pr_r_rating string, pr_content string"
 
 def export_profiles(spark: SparkSession, root: str) -> str:
     """Write the class profiles as headerless CSV; returns the folder."""
-    profile = customer_class_profile(spark, root)
+    profile = profile_table(spark, root)
     return csv_export(profile.select("cid", *PROFILE_FEATURES), work_path(spark, "export", "clusterData"))
 
 
@@ -43,19 +43,19 @@ def feature_csv_scan(spark: SparkSession, root: str, path: str | None = None,
 
 
 def class_data_export(spark: SparkSession, root: str) -> DataFrame:
-    affinity = category_affinity(spark, root).select("wl_customer_id", "interest", *AFFINITY_FEATURES)
+    affinity = affinity_table(spark, root).select("wl_customer_id", "interest", *AFFINITY_FEATURES)
     path = csv_export(affinity, work_path(spark, "export", "classData"))
     return csv_scan(spark, path, AFFINITY_SCHEMA)
 
 
 def review_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    reviews = labeled_reviews(spark, root)
+    reviews = reviews_table(spark, root)
     path = text_csv_export(reviews, work_path(spark, "export", "classificationData"))
     return text_csv_scan(spark, path, REVIEWS_SCHEMA)
 
 
 def matrix_export_kmeans(spark: SparkSession, root: str) -> DataFrame:
-    profile = customer_class_profile(spark, root).select("cid", *PROFILE_FEATURES)
+    profile = profile_table(spark, root).select("cid", *PROFILE_FEATURES)
     return matrix_export(profile, work_path(spark, "matrix", "X"), "X")
 
 
@@ -65,7 +65,7 @@ def matrix_export_svm(spark: SparkSession, root: str, percent: int = 60) -> Data
     Every line starts with the customer key, so X and Y rows align by key
     rather than by line number.
     """
-    affinity = category_affinity(spark, root)
+    affinity = affinity_table(spark, root)
     sided = materialize(ordered_split(affinity, "wl_customer_id", percent), "svm_split")
     base = work_path(spark, "matrix", "svm")
     parts = []

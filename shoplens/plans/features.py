@@ -24,7 +24,8 @@ from shoplens.functions.labels import modulo_sample, rating_label, threshold_lab
 from shoplens.operators.aggregates import count_pivot, matrix_shape as shape_of
 from shoplens.operators.joins import join_sales_items
 from shoplens.sources.storage import store_table
-from shoplens.sources.tables import RetailTables
+from shoplens.sources.tables import (PRODUCT_ITEMS, PRODUCT_REVIEWS, STORE_SALES,
+                                     WEB_CLICKSTREAMS, RetailTables, table_path)
 
 # The category names whose sales count towards a class profile.
 LISTED_CATEGORIES = tuple(f"cat#{i:02d}" for i in range(1, 16))
@@ -150,6 +151,45 @@ def build_labeled_reviews(reviews: DataFrame) -> DataFrame:
                          "pr_content")
 
 
+# ------------------------------------------------------- stored table reuse
+# Model jobs read the feature tables. Rebuilding a table for every model
+# would re-aggregate all raw facts each time; instead the table stored by the
+# last build in this application is reused while its source files are
+# unchanged. The check is one small job over the file listing: the number of
+# files and an order-free digest of (path, modification time, length).
+
+_STORED: dict[tuple, DataFrame] = {}
+
+
+def source_fingerprint(spark: SparkSession, root: str | None, tables: Sequence[str]):
+    if root is None:
+        return None
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .load([table_path(root, t) for t in tables])
+               .select("path", "modificationTime", "length"))
+    row = listing.agg(F.count(F.lit(1)).alias("n"),
+                      F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("h")).first()
+    return (row["n"], row["h"])
+
+
+def _remember(spark: SparkSession, root: str | None, name: str, sources: Sequence[str],
+              table: DataFrame) -> DataFrame:
+    fingerprint = source_fingerprint(spark, root, sources)
+    if fingerprint is not None:
+        _STORED[(spark.sparkContext.applicationId, root, name)] = (fingerprint, table)
+    return table
+
+
+def stored_or_build(spark: SparkSession, root: str | None, name: str, sources: Sequence[str],
+                    build) -> DataFrame:
+    """The stored table ``name`` if it was built from the current sources in
+    this application, else ``build(spark, root)`` (which stores it)."""
+    entry = _STORED.get((spark.sparkContext.applicationId, root, name))
+    if entry is not None and entry[0] == source_fingerprint(spark, root, sources):
+        return entry[1]
+    return build(spark, root)
+
+
 # -------------------------------------------------------------------- jobs
 
 def sales_item_join(spark: SparkSession, root: str) -> DataFrame:
@@ -168,8 +208,11 @@ def customer_class_profile(spark: SparkSession, root: str,
                            tables: RetailTables | None = None) -> DataFrame:
     """Build and store the clustering feature table."""
     t = tables or RetailTables(spark, root)
-    return store_table(build_class_profile(t.store_sales, t.product_items, categories),
-                       PROFILE_TABLE)
+    stored = store_table(build_class_profile(t.store_sales, t.product_items, categories),
+                         PROFILE_TABLE)
+    if tuple(categories) != LISTED_CATEGORIES:
+        return stored
+    return _remember(spark, root, PROFILE_TABLE, (STORE_SALES, PRODUCT_ITEMS), stored)
 
 
 def customer_class_profile_literal(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +224,8 @@ def category_clicks(spark: SparkSession, root: str,
                     tables: RetailTables | None = None) -> DataFrame:
     """Build and store the click feature table."""
     t = tables or RetailTables(spark, root)
-    return store_table(build_category_clicks(t.web_clickstreams), CLICKS_TABLE)
+    stored = store_table(build_category_clicks(t.web_clickstreams), CLICKS_TABLE)
+    return _remember(spark, root, CLICKS_TABLE, (WEB_CLICKSTREAMS,), stored)
 
 
 def click_mean(spark: SparkSession, root: str) -> DataFrame:
@@ -193,7 +237,8 @@ def category_affinity(spark: SparkSession, root: str,
                       tables: RetailTables | None = None) -> DataFrame:
     """Store the click table, label it by its mean and store the result."""
     clicks = category_clicks(spark, root, tables)
-    return store_table(build_category_affinity(clicks), AFFINITY_TABLE)
+    stored = store_table(build_category_affinity(clicks), AFFINITY_TABLE)
+    return _remember(spark, root, AFFINITY_TABLE, (WEB_CLICKSTREAMS,), stored)
 
 
 def category_affinity_literal(spark: SparkSession, root: str,
@@ -205,7 +250,7 @@ def category_affinity_literal(spark: SparkSession, root: str,
 
 def category_interest_labels(spark: SparkSession, root: str) -> DataFrame:
     """Interest labels for all twenty categories from the stored click table."""
-    return build_category_interest(category_clicks(spark, root))
+    return build_category_interest(clicks_table(spark, root))
 
 
 def review_sample(spark: SparkSession, root: str) -> DataFrame:
@@ -220,7 +265,8 @@ def labeled_reviews(spark: SparkSession, root: str,
                     tables: RetailTables | None = None) -> DataFrame:
     """Build and store the review classification table."""
     t = tables or RetailTables(spark, root)
-    return store_table(build_labeled_reviews(t.product_reviews), REVIEWS_TABLE)
+    stored = store_table(build_labeled_reviews(t.product_reviews), REVIEWS_TABLE)
+    return _remember(spark, root, REVIEWS_TABLE, (PRODUCT_REVIEWS,), stored)
 
 
 def build_feature_tables(spark: SparkSession, root: str | None = None) -> DataFrame:
@@ -232,7 +278,8 @@ def build_feature_tables(spark: SparkSession, root: str | None = None) -> DataFr
     stored = [customer_class_profile(spark, root, tables=t)]
     clicks = category_clicks(spark, root, tables=t)
     stored.append(clicks)
-    stored.append(store_table(build_category_affinity(clicks), AFFINITY_TABLE))
+    affinity = store_table(build_category_affinity(clicks), AFFINITY_TABLE)
+    stored.append(_remember(spark, root, AFFINITY_TABLE, (WEB_CLICKSTREAMS,), affinity))
     stored.append(labeled_reviews(spark, root, tables=t))
     names = [PROFILE_TABLE, CLICKS_TABLE, AFFINITY_TABLE, REVIEWS_TABLE]
     counts = [(name, df.count()) for name, df in zip(names, stored)]
@@ -250,6 +297,27 @@ def matrix_shape(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(shape_of(reviews, REVIEWS_TABLE)))
 
 
+def profile_table(spark: SparkSession, root: str | None) -> DataFrame:
+    """The stored class profiles, rebuilt only if the sources changed."""
+    return stored_or_build(spark, root, PROFILE_TABLE, (STORE_SALES, PRODUCT_ITEMS),
+                           customer_class_profile)
+
+
+def clicks_table(spark: SparkSession, root: str | None) -> DataFrame:
+    """The stored click table, rebuilt only if the clicks changed."""
+    return stored_or_build(spark, root, CLICKS_TABLE, (WEB_CLICKSTREAMS,), category_clicks)
+
+
+def affinity_table(spark: SparkSession, root: str | None) -> DataFrame:
+    """The stored labelled click table, rebuilt only if the clicks changed."""
+    return stored_or_build(spark, root, AFFINITY_TABLE, (WEB_CLICKSTREAMS,), category_affinity)
+
+
+def reviews_table(spark: SparkSession, root: str | None) -> DataFrame:
+    """The stored review classification table, rebuilt only if reviews changed."""
+    return stored_or_build(spark, root, REVIEWS_TABLE, (PRODUCT_REVIEWS,), labeled_reviews)
+
+
 # ---------------------------------------------------- reference SQL (DuckDB)
 # The same tables stated in plain SQL over views named like the source
 # tables; the tests compare each job with its statement.
@@ -358,3 +426,4 @@ m AS (SELECT {", ".join(f"avg(clicks_in_{k}) AS m{k}" for k in CLICK_CATEGORIES)
     f"SELECT wl_customer_id, {k} AS category, clicks_in_{k} AS clicks, "
     f"CAST(CASE WHEN clicks_in_{k} > m.m{k} THEN 1 ELSE 0 END AS INTEGER) AS interest FROM c, m"
     for k in CLICK_CATEGORIES)
+

@@ -28,7 +28,7 @@ from shoplens.operators.ordering import ordered_split as ordered_split_of
 from shoplens.operators.ordering import row_index as row_index_of
 from shoplens.operators.partitioning import fit_on_cached
 from shoplens.operators.squared_hinge import SquaredHingeSVM
-from shoplens.plans.features import AFFINITY_FEATURES, CATEGORY_AFFINITY_SQL, category_affinity
+from shoplens.plans.features import AFFINITY_FEATURES, CATEGORY_AFFINITY_SQL, affinity_table
 from shoplens.sources.storage import save_model
 
 log = logging.getLogger("shoplens.interest")
@@ -40,7 +40,7 @@ CLASSES = (0, 1)
 
 def affinity_examples(spark: SparkSession, root: str) -> DataFrame:
     """``(wl_customer_id, label, features)`` from the stored labelled table."""
-    affinity = category_affinity(spark, root)
+    affinity = affinity_table(spark, root)
     return examples_of(affinity, KEY, "interest", AFFINITY_FEATURES)
 
 
@@ -76,28 +76,28 @@ def _report_accuracy(name: str, scored: DataFrame) -> float:
 # ------------------------------------------------------------ inputs and splits
 
 def labeled_examples(spark: SparkSession, root: str) -> DataFrame:
-    affinity = category_affinity(spark, root)
+    affinity = affinity_table(spark, root)
     return affinity.select(KEY, F.col("interest").cast("double").alias("label"),
                            feature_array(AFFINITY_FEATURES).alias("features"))
 
 
 def keyed_split(spark: SparkSession, root: str) -> DataFrame:
-    return keyed_split_of(category_affinity(spark, root).select(KEY), KEY, (0.7, 0.3), SPLIT_SEED)
+    return keyed_split_of(affinity_table(spark, root).select(KEY), KEY, (0.7, 0.3), SPLIT_SEED)
 
 
 def row_index(spark: SparkSession, root: str) -> DataFrame:
-    return row_index_of(category_affinity(spark, root).select(KEY), KEY)
+    return row_index_of(affinity_table(spark, root).select(KEY), KEY)
 
 
 def ordered_split(spark: SparkSession, root: str, percent: int = 60) -> DataFrame:
-    return ordered_split_of(category_affinity(spark, root).select(KEY), KEY, percent)
+    return ordered_split_of(affinity_table(spark, root).select(KEY), KEY, percent)
 
 
 # ------------------------------------------------------------ the fixed rule
 
 def _rule(spark: SparkSession, root: str) -> DataFrame:
     """Interest predicted by more clicks in category 1 than in category 2."""
-    affinity = category_affinity(spark, root)
+    affinity = affinity_table(spark, root)
     return affinity.select(
         F.col("interest").alias("label"),
         (F.col("clicks_in_1") > F.col("clicks_in_2")).cast("int").alias("prediction"),

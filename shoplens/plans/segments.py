@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import model_tables as mt
 from shoplens.operators import models as md
 from shoplens.operators.features import assemble_features, feature_array
-from shoplens.plans.features import CUSTOMER_CLASS_PROFILE_SQL, PROFILE_FEATURES, customer_class_profile
+from shoplens.plans.features import CUSTOMER_CLASS_PROFILE_SQL, PROFILE_FEATURES, profile_table
 from shoplens.sources.storage import save_model
 
 KEY = "cid"
@@ -30,12 +30,12 @@ KMEANS_SEED = 112
 def profile_features(spark: SparkSession, root: str,
                      features: Sequence[str] = PROFILE_FEATURES) -> DataFrame:
     """``(cid, features vector)`` from the stored profile table."""
-    profile = customer_class_profile(spark, root)
+    profile = profile_table(spark, root)
     return assemble_features(profile, features).select(KEY, "features")
 
 
 def profile_vectors(spark: SparkSession, root: str) -> DataFrame:
-    profile = customer_class_profile(spark, root)
+    profile = profile_table(spark, root)
     return profile.select(KEY, feature_array(PROFILE_FEATURES).alias("features"))
 
 

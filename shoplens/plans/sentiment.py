@@ -30,7 +30,7 @@ from shoplens.operators.features import (HASH_WIDTH, class_count_metadata, hashe
 from shoplens.operators.model_tables import margin
 from shoplens.operators.ordering import keyed_split
 from shoplens.operators.partitioning import fit_on_cached, spread
-from shoplens.plans.features import REVIEW_SAMPLE_SQL, build_review_sample, labeled_reviews
+from shoplens.plans.features import REVIEW_SAMPLE_SQL, build_review_sample, reviews_table
 from shoplens.sources.storage import materialize, save_model
 from shoplens.sources.tables import RetailTables
 
@@ -80,7 +80,7 @@ def review_tf_idf(spark: SparkSession, root: str) -> DataFrame:
 def _labelled_sample(spark: SparkSession, root: str, scheme: str) -> tuple[DataFrame, int]:
     """All sampled reviews with a ``label`` (NULL where the rating has none)."""
     if scheme == "binary":
-        stored = spread(labeled_reviews(spark, root), KEY)
+        stored = spread(reviews_table(spark, root), KEY)
         label = F.col("pr_r_rating").cast("double")
         return stored.select(KEY, TEXT, label.alias("label")), 2
     sample = build_review_sample(_reviews(spark, root))

@@ -201,3 +201,23 @@ def test_store_table_replaces_only_its_own_external_tables(spark):
     spark.range(2).createOrReplaceTempView("shoplens_test_view")
     with pytest.raises(ValueError):
         store_table(spark.range(1), "shoplens_test_view")
+
+
+def test_stored_feature_table_is_reused_until_sources_change(spark, small_root, tmp_path):
+    import shutil
+    import pyarrow.parquet as pq
+    from shoplens.plans.features import affinity_table, category_affinity
+
+    root = tmp_path / "tables"
+    root.mkdir()
+    shutil.copy(f"{small_root}/web_clickstreams.parquet", root / "web_clickstreams.parquet")
+    built = category_affinity(spark, str(root))
+    assert affinity_table(spark, str(root)) is built
+
+    clicks = pq.read_table(root / "web_clickstreams.parquet")
+    pq.write_table(clicks.slice(0, clicks.num_rows // 2), root / "web_clickstreams.parquet")
+    rebuilt = affinity_table(spark, str(root))
+    assert rebuilt is not built
+    expected = spark.read.parquet(str(root / "web_clickstreams.parquet")).select(
+        "wl_customer_id").distinct().count()
+    assert rebuilt.count() == expected
