@@ -358,3 +358,70 @@ df AS (SELECT term, count(*) AS df FROM tc GROUP BY term)
 SELECT tc.pr_review_id, tc.term, tc.n * ln((nd.n_docs + 1.0) / (df.df + 1.0)) AS tf_idf
 FROM tc JOIN df ON tc.term = df.term, nd
 """
+
+# Naive Bayes on the training vocabulary with training-only IDF. The model
+# tables are shared by the held-out confusion matrix and by scoring every
+# review; terms outside the vocabulary are ignored.
+_VOCAB_BAYES_MODEL_SQL = f"""
+WITH s AS (SELECT pr_review_id AS id,
+                  CASE WHEN pr_rating IN (1, 2, 3) THEN 0.0 WHEN pr_rating IN (4, 5) THEN 1.0 END
+                    AS label,
+                  {_TOKENS_SQL} AS tokens
+           FROM ({REVIEW_SAMPLE_SQL}) r),
+k AS (SELECT *, CAST(('0x' || substr(md5('112:' || CAST(id AS VARCHAR)), 1, 8)) AS BIGINT)
+                / 4294967296.0 AS u FROM s WHERE label IS NOT NULL),
+tr AS (SELECT id, label FROM k WHERE u < 0.6),
+te AS (SELECT id, label FROM k WHERE u >= 0.6),
+tc AS (SELECT id, term, count(*) AS n FROM (SELECT id, unnest(tokens) AS term FROM k) t
+       GROUP BY id, term),
+ntr AS (SELECT count(*) AS m FROM tr),
+idf AS (SELECT tc.term, ln((ntr.m + 1.0) / (count(*) + 1.0)) AS w
+        FROM tc JOIN tr ON tc.id = tr.id, ntr GROUP BY tc.term, ntr.m),
+v AS (SELECT count(*) AS size FROM idf),
+x AS (SELECT tc.id, tc.term, tc.n * idf.w AS x FROM tc JOIN idf ON tc.term = idf.term),
+cls AS (SELECT c FROM (VALUES (0.0), (1.0)) t(c)),
+nc AS (SELECT cls.c, count(tr.id) AS n_c FROM cls LEFT JOIN tr ON tr.label = cls.c GROUP BY cls.c),
+wt AS (SELECT tr.label AS c, x.term, sum(x.x) AS w FROM x JOIN tr ON x.id = tr.id
+       GROUP BY tr.label, x.term),
+tot AS (SELECT cls.c, coalesce(sum(wt.w), 0.0) AS w FROM cls LEFT JOIN wt ON wt.c = cls.c
+        GROUP BY cls.c)
+"""
+
+
+def _vocab_bayes_scores_sql(docs: str) -> str:
+    """Class scores ``s`` of the documents ``docs`` (columns id, label)."""
+    return f"""
+sc AS (SELECT d.id, d.label, cls.c,
+              ln((nc.n_c + 1.0) / ((SELECT m FROM ntr) + 2.0))
+              + coalesce((SELECT sum(x.x * ln((coalesce(wt.w, 0.0) + 1.0) / (tot.w + v.size)))
+                          FROM x LEFT JOIN wt ON wt.term = x.term AND wt.c = cls.c
+                          WHERE x.id = d.id), 0.0) AS s
+       FROM ({docs}) d, cls JOIN nc ON nc.c = cls.c JOIN tot ON tot.c = cls.c, v),
+p AS (SELECT id, label, max(CASE WHEN c = 0.0 THEN s END) AS s0,
+             max(CASE WHEN c = 1.0 THEN s END) AS s1 FROM sc GROUP BY id, label)
+"""
+
+
+SENTIMENT_BAYES_VOCAB_SQL = _VOCAB_BAYES_MODEL_SQL + "," + _vocab_bayes_scores_sql(
+    "SELECT id, label FROM te") + """,
+g AS (SELECT l.v AS label, q.v AS prediction FROM (VALUES (0.0), (1.0)) l(v),
+      (VALUES (0.0), (1.0)) q(v)),
+pp AS (SELECT label, CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS prediction FROM p)
+SELECT CAST(g.label AS DOUBLE) AS label, CAST(g.prediction AS DOUBLE) AS prediction,
+       count(pp.label) AS n
+FROM g LEFT JOIN pp ON pp.label = g.label AND pp.prediction = g.prediction
+GROUP BY g.label, g.prediction
+"""
+
+# Every review whose tokens are non-empty, scored by the same model.
+SENTIMENT_SCORING_VOCAB_SQL = (
+    _VOCAB_BAYES_MODEL_SQL.replace(
+        "tc AS (SELECT id, term, count(*) AS n FROM (SELECT id, unnest(tokens) AS term FROM k) t",
+        "a AS (SELECT pr_review_id AS id, " + _TOKENS_SQL.replace("pr_content", "r.pr_content")
+        + " AS tokens FROM product_reviews r),\n"
+        "tc AS (SELECT id, term, count(*) AS n FROM (SELECT id, unnest(tokens) AS term FROM a) t")
+    + "," + _vocab_bayes_scores_sql("SELECT id, NULL AS label FROM a WHERE len(tokens) > 0") + """
+SELECT id AS pr_review_id, CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS prediction,
+       1.0 / (1.0 + exp(s0 - s1)) AS probability_positive
+FROM p
+""")

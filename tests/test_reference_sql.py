@@ -41,6 +41,9 @@ CASES = {
     "review_tokens": (sentiment.review_tokens, sentiment.REVIEW_TOKENS_SQL),
     "review_term_counts": (sentiment.review_term_counts, sentiment.REVIEW_TERM_COUNTS_SQL),
     "review_tf_idf": (sentiment.review_tf_idf, sentiment.REVIEW_TF_IDF_SQL),
+    "sentiment_bayes_vocab": (sentiment.sentiment_bayes_vocab, sentiment.SENTIMENT_BAYES_VOCAB_SQL),
+    "sentiment_scoring_vocab": (sentiment.sentiment_scoring_vocab,
+                                sentiment.SENTIMENT_SCORING_VOCAB_SQL),
     "labeled_examples": (interest.labeled_examples, interest.LABELED_EXAMPLES_SQL),
     "row_index": (interest.row_index, interest.ROW_INDEX_SQL),
     "ordered_split": (interest.ordered_split, interest.ORDERED_SPLIT_SQL),
