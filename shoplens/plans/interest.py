@@ -2,8 +2,9 @@
 
 The label is ``interest`` of the labelled click table (clicks in category 0
 above the mean); the features are the clicks in categories 1..19. The
-labelled table is stored once per job and read back, so every training pass
-scans a compact Parquet table instead of re-aggregating raw clicks.
+labelled table is stored as Parquet and reused by every job while the click
+files are unchanged, so training passes scan a compact per-customer table
+instead of re-aggregating raw clicks.
 
 Splits are either a keyed random split (a row's side depends only on its
 customer id and the seed) or the ordered split (the first 60% of customers
