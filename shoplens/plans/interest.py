@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import DataFrame, SparkSession
@@ -198,7 +199,11 @@ def interest_perceptron_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def svm_variant_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """The three linear SVM variants on one 70/30 split, by test accuracy."""
+    """The three linear SVM variants on one 70/30 split, by test accuracy.
+
+    The training rows are persisted once and the three fits run as
+    concurrent Spark jobs.
+    """
     train, test = _keyed(affinity_examples(spark, root))
     train = train.persist()
     try:
@@ -206,13 +211,13 @@ def svm_variant_comparison(spark: SparkSession, root: str) -> DataFrame:
         variants = [("hinge", md.linear_svm(0.01, intercept=False)),
                     ("hinge_intercept", md.linear_svm(1.0 / max(n_train, 1), intercept=True)),
                     ("squared_hinge", SquaredHingeSVM(reg=1.0))]
-        parts = []
-        for name, estimator in variants:
-            scored = estimator.fit(train).transform(test)
-            parts.append(ev.accuracy(scored).select(F.lit(name).alias("variant"),
-                                                    F.col("n").alias("n_test"), "accuracy"))
+        with ThreadPoolExecutor(max_workers=len(variants)) as pool:
+            models = list(pool.map(lambda v: v[1].fit(train), variants))
     finally:
         train.unpersist()
+    parts = [ev.accuracy(model.transform(test)).select(
+        F.lit(name).alias("variant"), F.col("n").alias("n_test"), "accuracy")
+        for (name, _), model in zip(variants, models)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
