@@ -99,12 +99,15 @@ def kmeans(k: int = 8, seed: int = DEFAULT_SEED, max_iter: int = 20, tol: float
 
 def kmeans_restarts(df: DataFrame, k: int, runs: int = 10, seed: int = DEFAULT_SEED,
                     max_iter: int = 20, tol: float = 1e-4, features_col: str = "features",
-                    parallelism: int = 4) -> list[KMeansRun]:
+                    parallelism: int | None = None) -> list[KMeansRun]:
     """Fit ``runs`` k-means models from different seeds.
 
-    The input is persisted once and the fits run as concurrent Spark jobs,
-    like a parameter search with parallelism.
+    The input is persisted once and the fits run as concurrent Spark jobs
+    (by default all starts at once, at most 16), like a parameter search
+    with parallelism; each fit's rounds are short jobs, so running them side
+    by side keeps the executors busy.
     """
+    parallelism = parallelism or min(runs, 16)
     data = df.select(features_col).persist()
     try:
         def fit(run: int) -> KMeansRun:
