@@ -40,35 +40,42 @@ def classification_report(df: DataFrame, classes: Sequence, label: str = "label"
     """Precision, recall, F1 and support per class plus the support-weighted mean.
 
     A measure with an empty denominator is 0. Classes are named by their
-    integer value as text.
+    integer value as text. One aggregation over the scored rows gives, per
+    class, the true positives, predicted and actual counts; every measure is
+    then arithmetic on that single row, exploded into one row per class and
+    one for the weighted mean.
     """
-    cells = confusion_matrix(df, classes, label, prediction)
     lab = F.col(label).cast("double")
     pred = F.col(prediction).cast("double")
-    per_class = []
-    for c in classes:
-        c = float(c)
-        per_class.append(cells.agg(
-            F.lit(str(int(c))).alias("class"),
-            F.sum(F.when((lab == c) & (pred == c), F.col("n")).otherwise(0)).alias("tp"),
-            F.sum(F.when(pred == c, F.col("n")).otherwise(0)).alias("predicted"),
-            F.sum(F.when(lab == c, F.col("n")).otherwise(0)).alias("support")))
-    table = per_class[0]
-    for part in per_class[1:]:
-        table = table.unionByName(part)
-    precision = F.coalesce(F.try_divide(F.col("tp"), F.col("predicted")).cast("double"), F.lit(0.0))
-    recall = F.coalesce(F.try_divide(F.col("tp"), F.col("support")).cast("double"), F.lit(0.0))
-    table = table.select("class", precision.alias("precision"), recall.alias("recall"),
-                         F.col("support").cast("bigint").alias("support"))
-    f1 = F.coalesce(F.try_divide(2.0 * F.col("precision") * F.col("recall"),
-                                 F.col("precision") + F.col("recall")), F.lit(0.0))
-    table = table.withColumn("f1", f1).select("class", "precision", "recall", "f1", "support")
-    weighted = table.agg(
-        F.lit("weighted avg").alias("class"),
-        *[F.coalesce(F.try_divide(F.sum(F.col(m) * F.col("support")), F.sum("support")),
-                     F.lit(0.0)).alias(m) for m in ("precision", "recall", "f1")],
-        F.sum("support").cast("bigint").alias("support"))
-    return table.unionByName(weighted)
+    counts = []
+    for i, c in enumerate(float(c) for c in classes):
+        counts += [F.sum(((lab == c) & (pred == c)).cast("bigint")).alias(f"tp{i}"),
+                   F.sum((pred == c).cast("bigint")).alias(f"pr{i}"),
+                   F.sum((lab == c).cast("bigint")).alias(f"ac{i}")]
+    totals = df.agg(*counts)
+
+    def ratio(num, den):
+        return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
+
+    rows, precisions, recalls, f1s = [], [], [], []
+    for i, c in enumerate(classes):
+        p = ratio(F.col(f"tp{i}"), F.col(f"pr{i}"))
+        r = ratio(F.col(f"tp{i}"), F.col(f"ac{i}"))
+        f = ratio(2.0 * p * r, p + r)
+        support = F.coalesce(F.col(f"ac{i}"), F.lit(0)).cast("bigint")
+        precisions.append(p * support)
+        recalls.append(r * support)
+        f1s.append(f * support)
+        rows.append(F.struct(F.lit(str(int(float(c)))).alias("class"), p.alias("precision"),
+                             r.alias("recall"), f.alias("f1"), support.alias("support")))
+    n = sum((F.coalesce(F.col(f"ac{i}"), F.lit(0)) for i in range(len(classes))), F.lit(0))
+    rows.append(F.struct(F.lit("weighted avg").alias("class"),
+                         ratio(sum(precisions, F.lit(0.0)), n).alias("precision"),
+                         ratio(sum(recalls, F.lit(0.0)), n).alias("recall"),
+                         ratio(sum(f1s, F.lit(0.0)), n).alias("f1"),
+                         n.cast("bigint").alias("support")))
+    out = totals.select(F.explode(F.array(*rows)).alias("r"))
+    return out.select("r.class", "r.precision", "r.recall", "r.f1", "r.support")
 
 
 def area_under_roc(df: DataFrame, score: str, label: str = "label",
