@@ -6,7 +6,10 @@
   where needed (RFC 4180 style: a quote inside a field is doubled), with
   every character kept -- commas, quotes, tabs, line breaks, edge spaces.
   An empty text is written as ``""`` and read back empty; NULL is an empty
-  field and reads back NULL.
+  field and reads back NULL. The record separator is fixed to ``\n``: left
+  to detect it per file, the reader would take ``\r\n`` as the separator of
+  a file whose first multi-line text holds one and turn every ``\r\n``
+  inside quotes into ``\n``.
 * ``matrix_export``: a numeric matrix plus a metadata file
   ``{"rows": R, "cols": C, "format": "csv"}`` as matrix tools expect. The
   metadata is written by Spark as a one-line JSON file set beside the matrix.
