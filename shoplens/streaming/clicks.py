@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,11 +46,17 @@ def click_events(spark: SparkSession, folder: str, schema,
 
 
 def current_click_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The click feature table as of the last completed micro-batch."""
+    """The click feature table as of the last completed micro-batch.
+
+    Per customer, the row of the highest batch wins (attempts of one batch
+    hold the same rows, so any of them will do). ``max_by`` is a grouped
+    aggregate, so each task reduces its versions before the shuffle.
+    """
     versions = spark.read.parquet(table)
-    latest = Window.partitionBy(KEY).orderBy(F.col("batch").desc(), F.col("attempt"))
-    ranked = versions.withColumn("__r", F.row_number().over(latest))
-    return ranked.where(F.col("__r") == 1).drop("__r", "batch", "attempt")
+    counts = [c for c in versions.columns if c.startswith("clicks_in_")]
+    latest = versions.groupBy(KEY).agg(
+        F.max_by(F.struct(*counts), F.struct("batch", "attempt")).alias("row"))
+    return latest.select(KEY, *[F.col(f"row.{c}").alias(c) for c in counts])
 
 
 def _upsert(table: str):
