@@ -13,10 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+# Spreading stops here: an input with this many partitions already keeps a
+# large cluster's text work parallel enough, and a few-partition input is at
+# most a few gigabytes, so its extra shuffle is cheap.
+SPREAD_PARTITIONS = 64
+
+
 def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
     """``df`` with at least ``min_partitions`` partitions (default: the
-    session's default parallelism)."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    session's default parallelism, at most ``SPREAD_PARTITIONS``)."""
+    target = min_partitions or min(df.sparkSession.sparkContext.defaultParallelism,
+                                   SPREAD_PARTITIONS)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys)

@@ -221,3 +221,10 @@ def test_stored_feature_table_is_reused_until_sources_change(spark, small_root,
     expected = spark.read.parquet(str(root / "web_clickstreams.parquet")).select(
         "wl_customer_id").distinct().count()
     assert rebuilt.count() == expected
+
+
+def test_command_line_runs_a_job(spark, small_root, capsys):
+    from shoplens.__main__ import main
+    main(["plans.features:click_mean", small_root, "--master", spark.sparkContext.master])
+    out = capsys.readouterr().out
+    assert "n_customers" in out and "mean_clicks_in_0" in out
