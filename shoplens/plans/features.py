@@ -158,7 +158,8 @@ def build_labeled_reviews(reviews: DataFrame) -> DataFrame:
 # unchanged. The check is one small job over the file listing: the number of
 # files and an order-free digest of (path, modification time, length).
 
-_STORED: dict[tuple, DataFrame] = {}
+# (application, root, table name) -> (source fingerprint, stored table)
+_STORED: dict[tuple, tuple] = {}
 
 
 def source_fingerprint(spark: SparkSession, root: str | None, tables: Sequence[str]):
@@ -172,9 +173,15 @@ def source_fingerprint(spark: SparkSession, root: str | None, tables: Sequence[s
     return (row["n"], row["h"])
 
 
-def _remember(spark: SparkSession, root: str | None, name: str, sources: Sequence[str],
-              table: DataFrame) -> DataFrame:
+def _stored(spark: SparkSession, root: str | None, name: str, sources: Sequence[str],
+            make) -> DataFrame:
+    """Build and store a table with ``make()`` and remember it for reuse.
+
+    The fingerprint is taken before the sources are read, so a file that
+    changes during the build makes the next reader rebuild rather than reuse.
+    """
     fingerprint = source_fingerprint(spark, root, sources)
+    table = make()
     if fingerprint is not None:
         _STORED[(spark.sparkContext.applicationId, root, name)] = (fingerprint, table)
     return table
@@ -208,11 +215,14 @@ def customer_class_profile(spark: SparkSession, root: str,
                            tables: RetailTables | None = None) -> DataFrame:
     """Build and store the clustering feature table."""
     t = tables or RetailTables(spark, root)
-    stored = store_table(build_class_profile(t.store_sales, t.product_items, categories),
-                         PROFILE_TABLE)
+
+    def make() -> DataFrame:
+        return store_table(build_class_profile(t.store_sales, t.product_items, categories),
+                           PROFILE_TABLE)
+
     if tuple(categories) != LISTED_CATEGORIES:
-        return stored
-    return _remember(spark, root, PROFILE_TABLE, (STORE_SALES, PRODUCT_ITEMS), stored)
+        return make()
+    return _stored(spark, root, PROFILE_TABLE, (STORE_SALES, PRODUCT_ITEMS), make)
 
 
 def customer_class_profile_literal(spark: SparkSession, root: str) -> DataFrame:
@@ -224,8 +234,8 @@ def category_clicks(spark: SparkSession, root: str,
                     tables: RetailTables | None = None) -> DataFrame:
     """Build and store the click feature table."""
     t = tables or RetailTables(spark, root)
-    stored = store_table(build_category_clicks(t.web_clickstreams), CLICKS_TABLE)
-    return _remember(spark, root, CLICKS_TABLE, (WEB_CLICKSTREAMS,), stored)
+    return _stored(spark, root, CLICKS_TABLE, (WEB_CLICKSTREAMS,),
+                   lambda: store_table(build_category_clicks(t.web_clickstreams), CLICKS_TABLE))
 
 
 def click_mean(spark: SparkSession, root: str) -> DataFrame:
@@ -236,9 +246,9 @@ def click_mean(spark: SparkSession, root: str) -> DataFrame:
 def category_affinity(spark: SparkSession, root: str,
                       tables: RetailTables | None = None) -> DataFrame:
     """Store the click table, label it by its mean and store the result."""
-    clicks = category_clicks(spark, root, tables)
-    stored = store_table(build_category_affinity(clicks), AFFINITY_TABLE)
-    return _remember(spark, root, AFFINITY_TABLE, (WEB_CLICKSTREAMS,), stored)
+    return _stored(spark, root, AFFINITY_TABLE, (WEB_CLICKSTREAMS,),
+                   lambda: store_table(build_category_affinity(category_clicks(spark, root, tables)),
+                                       AFFINITY_TABLE))
 
 
 def category_affinity_literal(spark: SparkSession, root: str,
@@ -265,8 +275,8 @@ def labeled_reviews(spark: SparkSession, root: str,
                     tables: RetailTables | None = None) -> DataFrame:
     """Build and store the review classification table."""
     t = tables or RetailTables(spark, root)
-    stored = store_table(build_labeled_reviews(t.product_reviews), REVIEWS_TABLE)
-    return _remember(spark, root, REVIEWS_TABLE, (PRODUCT_REVIEWS,), stored)
+    return _stored(spark, root, REVIEWS_TABLE, (PRODUCT_REVIEWS,),
+                   lambda: store_table(build_labeled_reviews(t.product_reviews), REVIEWS_TABLE))
 
 
 def build_feature_tables(spark: SparkSession, root: str | None = None) -> DataFrame:
@@ -278,8 +288,8 @@ def build_feature_tables(spark: SparkSession, root: str | None = None) -> DataFr
     stored = [customer_class_profile(spark, root, tables=t)]
     clicks = category_clicks(spark, root, tables=t)
     stored.append(clicks)
-    affinity = store_table(build_category_affinity(clicks), AFFINITY_TABLE)
-    stored.append(_remember(spark, root, AFFINITY_TABLE, (WEB_CLICKSTREAMS,), affinity))
+    stored.append(_stored(spark, root, AFFINITY_TABLE, (WEB_CLICKSTREAMS,),
+                          lambda: store_table(build_category_affinity(clicks), AFFINITY_TABLE)))
     stored.append(labeled_reviews(spark, root, tables=t))
     names = [PROFILE_TABLE, CLICKS_TABLE, AFFINITY_TABLE, REVIEWS_TABLE]
     counts = [(name, df.count()) for name, df in zip(names, stored)]
