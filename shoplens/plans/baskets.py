@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.aggregates import collect_baskets
 from shoplens.operators.joins import join_sales_items
-from shoplens.operators.mining import association_rules as rules_of
-from shoplens.operators.mining import fit_itemsets, frequent_itemsets
+from shoplens.operators.mining import fit_itemsets, frequent_itemsets, rules_from_itemsets
+from shoplens.sources.storage import materialize
 from shoplens.sources.tables import RetailTables
 
 MIN_SUPPORT = 0.004
@@ -39,31 +39,39 @@ def transaction_baskets(spark: SparkSession, root: str) -> DataFrame:
     return build_item_baskets(RetailTables(spark, root).store_sales)
 
 
+def _category_baskets(spark: SparkSession, root: str) -> DataFrame:
+    t = RetailTables(spark, root)
+    return build_category_baskets(t.store_sales, t.product_items)
+
+
+def stored_itemsets(baskets: DataFrame, name: str, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Mine the baskets once and store the frequent itemsets.
+
+    The fitted model keeps its itemsets as a lazy result that every read
+    would mine again; the stored table is read by the itemset and the rule
+    jobs alike.
+    """
+    return materialize(frequent_itemsets(fit_itemsets(baskets, min_support=min_support)), name)
+
+
 def market_baskets(spark: SparkSession, root: str, min_support: float = MIN_SUPPORT) -> DataFrame:
-    model = fit_itemsets(transaction_baskets(spark, root), min_support=min_support)
-    return frequent_itemsets(model)
+    return stored_itemsets(transaction_baskets(spark, root), "item_itemsets", min_support)
 
 
 def association_rules(spark: SparkSession, root: str, min_support: float = MIN_SUPPORT,
                       min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    model = fit_itemsets(transaction_baskets(spark, root), min_support=min_support,
-                         min_confidence=min_confidence)
-    return rules_of(model)
-
-
-def _category_model(spark: SparkSession, root: str, min_support: float, min_confidence: float):
-    t = RetailTables(spark, root)
-    baskets = build_category_baskets(t.store_sales, t.product_items)
-    return fit_itemsets(baskets, min_support=min_support, min_confidence=min_confidence)
+    itemsets = stored_itemsets(transaction_baskets(spark, root), "item_itemsets", min_support)
+    return rules_from_itemsets(itemsets, min_confidence)
 
 
 def category_baskets(spark: SparkSession, root: str, min_support: float = MIN_SUPPORT) -> DataFrame:
-    return frequent_itemsets(_category_model(spark, root, min_support, MIN_CONFIDENCE))
+    return stored_itemsets(_category_baskets(spark, root), "category_itemsets", min_support)
 
 
 def category_association_rules(spark: SparkSession, root: str, min_support: float = MIN_SUPPORT,
                                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    return rules_of(_category_model(spark, root, min_support, min_confidence))
+    itemsets = stored_itemsets(_category_baskets(spark, root), "category_itemsets", min_support)
+    return rules_from_itemsets(itemsets, min_confidence)
 
 
 # ---------------------------------------------------- reference SQL (DuckDB)

@@ -228,3 +228,15 @@ def test_command_line_runs_a_job(spark, small_root, capsys):
     main(["plans.features:click_mean", small_root, "--master", spark.sparkContext.master])
     out = capsys.readouterr().out
     assert "n_customers" in out and "mean_clicks_in_0" in out
+
+
+def test_rules_from_stored_itemsets_match_the_model(spark):
+    from shoplens.operators.mining import rules_from_itemsets
+    baskets = spark.createDataFrame([([1, 2, 3],), ([1, 2],), ([1, 3],), ([2, 3],), ([1, 2, 3],)],
+                                    "items array<long>")
+    model = fit_itemsets(baskets, min_support=0.2, min_confidence=0.01)
+    expected = {(tuple(r["antecedent"]), tuple(r["consequent"])): round(r["confidence"], 9)
+                for r in association_rules(model).collect()}
+    got = {(tuple(r["antecedent"]), tuple(r["consequent"])): round(r["confidence"], 9)
+           for r in rules_from_itemsets(frequent_itemsets(model), 0.01).collect()}
+    assert got == expected and len(got) == 9
