@@ -30,9 +30,10 @@ from shoplens.operators.features import (HASH_WIDTH, class_count_metadata, hashe
 from shoplens.operators.model_tables import margin
 from shoplens.operators.ordering import keyed_split
 from shoplens.operators.partitioning import fit_on_cached, spread
-from shoplens.plans.features import REVIEW_SAMPLE_SQL, build_review_sample, reviews_table
+from shoplens.plans.features import (REVIEW_SAMPLE_SQL, build_review_sample, reviews_table,
+                                     source_fingerprint)
 from shoplens.sources.storage import materialize, save_model
-from shoplens.sources.tables import RetailTables
+from shoplens.sources.tables import PRODUCT_REVIEWS, RetailTables
 
 log = logging.getLogger("shoplens.sentiment")
 
@@ -108,8 +109,27 @@ def occurring_columns(featurizer: PipelineModel) -> list[int] | None:
     return [i for i, d in enumerate(idf.docFreq) if d > 0]
 
 
+# (application, root, options) -> (review fingerprint, featurised data)
+_FEATURISED: dict[tuple, tuple] = {}
+
+
 def text_training_data(spark: SparkSession, root: str, scheme: str = "binary",
                        mode: str = "hash", idf_scope: str = "sample", compact: bool = False):
+    """Featurised, split review sample (see ``featurise_reviews``), reused
+    across jobs of this application while the review files are unchanged."""
+    key = (spark.sparkContext.applicationId, root, scheme, mode, idf_scope, compact)
+    fingerprint = source_fingerprint(spark, root, (PRODUCT_REVIEWS,))
+    entry = _FEATURISED.get(key)
+    if fingerprint is not None and entry is not None and entry[0] == fingerprint:
+        return entry[1]
+    result = featurise_reviews(spark, root, scheme, mode, idf_scope, compact)
+    if fingerprint is not None:
+        _FEATURISED[key] = (fingerprint, result)
+    return result
+
+
+def featurise_reviews(spark: SparkSession, root: str, scheme: str = "binary",
+                      mode: str = "hash", idf_scope: str = "sample", compact: bool = False):
     """Featurise sampled reviews and split them 60/40.
 
     ``idf_scope="sample"`` learns the IDF (and, in vocabulary mode, the
