@@ -85,3 +85,21 @@ def test_job_equals_reference_sql(spark, table_set, name):
     got = bag(job(spark, root).collect())
     expected = bag(con.execute(sql).fetchall())
     assert got == expected
+
+
+def test_hashed_naive_bayes_equals_reference_sql(spark, table_set):
+    # The statement calls term_bucket(term); register the library's hash.
+    import numpy as np
+    from shoplens.functions.text import murmur3_32
+    from shoplens.operators.features import HASH_WIDTH
+
+    root, con = table_set
+    if "term_bucket" not in {r[0] for r in con.execute(
+            "SELECT function_name FROM duckdb_functions()").fetchall()}:
+        con.create_function(
+            "term_bucket",
+            lambda t: int(np.mod(int(murmur3_32([t.encode("utf-8")])[0]), HASH_WIDTH)),
+            ["VARCHAR"], "BIGINT")
+    got = bag(sentiment.sentiment_bayes_binary(spark, root).collect())
+    expected = bag(con.execute(sentiment.SENTIMENT_BAYES_BINARY_SQL).fetchall())
+    assert got == expected
