@@ -482,3 +482,37 @@ SELECT CAST(g.label AS DOUBLE) AS label, CAST(g.prediction AS DOUBLE) AS predict
 FROM g LEFT JOIN pp ON pp.label = g.label AND pp.prediction = g.prediction
 GROUP BY g.label, g.prediction
 """
+
+# Every review with tokens scored by that hashed model. A bucket that no
+# sampled review contains keeps IDF ln(N + 1), as Spark's IDF gives it.
+SENTIMENT_SCORING_SQL = f"""
+WITH s AS (SELECT pr_review_id AS id,
+                  CASE WHEN pr_rating IN (1, 2, 3) THEN 0.0 WHEN pr_rating IN (4, 5) THEN 1.0 END
+                    AS label
+           FROM ({REVIEW_SAMPLE_SQL}) r),
+k AS (SELECT *, CAST(('0x' || substr(md5('112:' || CAST(id AS VARCHAR)), 1, 8)) AS BIGINT)
+                / 4294967296.0 AS u FROM s WHERE label IS NOT NULL),
+tr AS (SELECT id, label FROM k WHERE u < 0.6),
+a AS (SELECT pr_review_id AS id, {_TOKENS_SQL} AS tokens FROM product_reviews),
+terms AS (SELECT id, term, count(*) AS n FROM (SELECT id, unnest(tokens) AS term FROM a) t
+          GROUP BY id, term),
+tc_all AS (SELECT id, term_bucket(term) AS term, sum(n) AS n FROM terms
+           GROUP BY id, term_bucket(term)),
+tc AS (SELECT * FROM tc_all WHERE id IN (SELECT id FROM s)),
+nd AS (SELECT count(*) AS m FROM s),
+idf AS (SELECT tc.term, ln((nd.m + 1.0) / (count(*) + 1.0)) AS w FROM tc, nd GROUP BY tc.term, nd.m),
+ntr AS (SELECT count(*) AS m FROM tr),
+v AS (SELECT {HASH_WIDTH} AS size),
+x AS (SELECT tc_all.id, tc_all.term, tc_all.n * coalesce(idf.w, ln(nd.m + 1.0)) AS x
+      FROM tc_all LEFT JOIN idf ON tc_all.term = idf.term, nd),
+cls AS (SELECT c FROM (VALUES (0.0), (1.0)) t(c)),
+nc AS (SELECT cls.c, count(tr.id) AS n_c FROM cls LEFT JOIN tr ON tr.label = cls.c GROUP BY cls.c),
+wt AS (SELECT tr.label AS c, x.term, sum(x.x) AS w FROM x JOIN tr ON x.id = tr.id
+       GROUP BY tr.label, x.term),
+tot AS (SELECT cls.c, coalesce(sum(wt.w), 0.0) AS w FROM cls LEFT JOIN wt ON wt.c = cls.c
+        GROUP BY cls.c),
+{_vocab_bayes_scores_sql("SELECT id, NULL AS label FROM a WHERE len(tokens) > 0").strip()}
+SELECT id AS pr_review_id, CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS prediction,
+       1.0 / (1.0 + exp(s0 - s1)) AS probability_positive
+FROM p
+"""

@@ -87,7 +87,8 @@ def test_job_equals_reference_sql(spark, table_set, name):
     assert got == expected
 
 
-def test_hashed_naive_bayes_equals_reference_sql(spark, table_set):
+@pytest.mark.parametrize("name", ["sentiment_bayes_binary", "sentiment_scoring"])
+def test_hashed_naive_bayes_equals_reference_sql(spark, table_set, name):
     # The statement calls term_bucket(term); register the library's hash.
     import numpy as np
     from shoplens.functions.text import murmur3_32
@@ -100,6 +101,8 @@ def test_hashed_naive_bayes_equals_reference_sql(spark, table_set):
             "term_bucket",
             lambda t: int(np.mod(int(murmur3_32([t.encode("utf-8")])[0]), HASH_WIDTH)),
             ["VARCHAR"], "BIGINT")
-    got = bag(sentiment.sentiment_bayes_binary(spark, root).collect())
-    expected = bag(con.execute(sentiment.SENTIMENT_BAYES_BINARY_SQL).fetchall())
+    job = getattr(sentiment, name)
+    sql = getattr(sentiment, f"{name.upper()}_SQL")
+    got = bag(job(spark, root).collect())
+    expected = bag(con.execute(sql).fetchall())
     assert got == expected
