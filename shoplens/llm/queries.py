@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.language import fit_language_model, identify_languages
 from shoplens.llm.merges import encode_decode
+from shoplens.llm.likelihood import fit_unit_model, score_texts
 from shoplens.llm.overlap import find_overlaps
 from shoplens.llm.sharding import byte_shards
 from shoplens.llm.token_counts import token_counts
@@ -63,6 +64,17 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
                           (F.col("n_tokens") > 512).alias("over_limit"))
 
 
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of each document under a model of six sevenths of them,
+    beside a plain count of words with one added to each."""
+    docs = (_table(spark, root, "documents").select("doc_id", "text")
+            .withColumn("held_out", _crc("doc_id", 7) == 2))
+    model = fit_unit_model(docs.where(~F.col("held_out")), _vocabulary("piece_bpe_32k.model"))
+    return score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).alias("train_tokens"),
+        "base_score", "score")
+
+
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
     docs = _table(spark, root, "documents").select("doc_id", "text")

@@ -11,7 +11,7 @@ distinct shingles about three pairs collide by chance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -153,3 +153,28 @@ def shingle_hashes(words: np.ndarray, firsts: np.ndarray, size: int
             total = (total + h * weight) % (1 << 64)
         sums[at[row]] = (total + len(own)) % (1 << 64)
     return mix(sums), at
+
+
+class Remembered:
+    """Values by hash that a worker computes once and keeps.
+
+    Beyond ``most`` values it starts afresh, which costs time but no result.
+    """
+
+    def __init__(self, kind: type, most: int = 2_000_000):
+        self.most = most
+        self.keys, self.known = np.zeros(0, np.uint64), np.zeros(0, kind)
+
+    def values(self, hashes: np.ndarray, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The value of each hash; ``compute`` gets positions of unseen ones."""
+        keys, first, back = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.keys) + len(keys) > self.most:
+            self.keys, self.known = self.keys[:0], self.known[:0]
+        at = np.searchsorted(self.keys, keys)
+        unseen = at == len(self.keys)
+        unseen[~unseen] = self.keys[at[~unseen]] != keys[~unseen]
+        if unseen.any():
+            self.known = np.insert(self.known, at[unseen], compute(first[unseen]))
+            self.keys = np.insert(self.keys, at[unseen], keys[unseen])
+            at = np.searchsorted(self.keys, keys)
+        return self.known[at][back]

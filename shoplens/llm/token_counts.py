@@ -21,13 +21,11 @@ from pyspark.sql import DataFrame
 
 from shoplens.llm.arrow_map import add_columns
 from shoplens.llm.splitting import SPACED, piece_starts, read_symbols
-from shoplens.llm.text_arrays import prefix_hashes, slices, span_hashes
+from shoplens.llm.text_arrays import Remembered, prefix_hashes, slices, span_hashes
 
-# Pieces a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 2_000_000
 
 class PieceCounts:
-    """Numbers of tokens by piece, kept as sorted hashes."""
+    """Numbers of tokens by piece, each asked of the library once."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -36,26 +34,16 @@ class PieceCounts:
             content = json.load(file)
         self.library = Tokenizer.from_file(path)
         self.specials = [t["content"] for t in content["added_tokens"]]
-        self.keys, self.counts = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+        self.known = Remembered(np.int32)
 
     def of(self, text: str, starts: np.ndarray, ends: np.ndarray, sums: np.ndarray) -> np.ndarray:
         """The number of tokens of each piece text[start:end]."""
-        keys, first, back = np.unique(span_hashes(sums, starts, ends), return_index=True,
-                                      return_inverse=True)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        new = np.flatnonzero(self.keys[at] != keys)
-        counts = self.counts[at]
-        if len(new):
-            pieces = [text[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+        def count(new: np.ndarray) -> np.ndarray:
+            pieces = [text[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())]
             found = self.library.encode_batch_fast(pieces, add_special_tokens=False)
-            counts[new] = [len(x) for x in found]
-            if len(self.keys) + len(new) > REMEMBERED_PIECES:
-                self.keys, self.counts = keys, counts
-            else:
-                where = np.searchsorted(self.keys, keys[new])
-                self.keys = np.insert(self.keys, where, keys[new])
-                self.counts = np.insert(self.counts, where, counts[new])
-        return counts[back]
+            return np.array([len(x) for x in found], dtype=np.int32)
+
+        return self.known.values(span_hashes(sums, starts, ends), count)
 
 
 @lru_cache(maxsize=2)
