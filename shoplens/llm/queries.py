@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.language import fit_language_model, identify_languages
+from shoplens.llm.lines import remove_repeated_lines
 from shoplens.llm.merges import encode_decode
 from shoplens.llm.likelihood import fit_unit_model, score_texts
 from shoplens.llm.overlap import find_overlaps
+from shoplens.llm.set_join import near_duplicates
 from shoplens.llm.sharding import byte_shards
 from shoplens.llm.token_counts import token_counts
 
@@ -46,6 +48,11 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
         (hit > 0).alias("contaminated"))
 
 
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the lines that an earlier line already holds."""
+    return remove_repeated_lines(_table(spark, root, "documents").select("doc_id", "text"))
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of each document, by a model that saw three quarters of them."""
     docs = (_table(spark, root, "documents").select("doc_id", "text", "lang")
@@ -55,6 +62,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
 
 
+def document_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return near_duplicates(_table(spark, root, "documents"))
+
+
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of each document, and whether they exceed a context of 512."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
