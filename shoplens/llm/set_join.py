@@ -212,6 +212,18 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
     return near.union(_verified(pairs, sets, percent))
 
 
+def _grouped(rows: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """(id, key, n, node) for each row of (key, text, id), and (node, component)."""
+    kind = rows.schema["id"].dataType.simpleString()
+    seen = materialize(rows.mapInArrow(_summaries(size), f"id {kind}, key long, n long, node long"), "summaries")
+    return seen, connected_components(similar_links(_candidates(rows, seen, size, percent), percent))
+
+
+def _keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return docs.select(F.xxhash64(key, text).alias("key"), F.col(text).cast("string").alias("text"),
+                       F.col(key).alias("id"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
                     percent: int = 80) -> DataFrame:
     """(``key``, ``n_shingles``, ``component_id``) for every row of ``docs``.
@@ -224,15 +236,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     Repeated rows link with each other; a null key never names a component
     unless all its rows have none.
     """
-    rows = docs.select(F.xxhash64(key, text).alias("key"), F.col(text).cast("string").alias("text"),
-                       F.col(key).alias("id"))
-    kind = docs.schema[key].dataType.simpleString()
-    seen = materialize(rows.mapInArrow(_summaries(size), f"id {kind}, key long, n long, node long"), "summaries")
-    sets = _candidates(rows, seen, size, percent)
-    groups = connected_components(similar_links(sets, percent))
+    seen, groups = _grouped(_keyed(docs, key, text), size, percent)
     lowest = seen.groupBy("node").agg(F.min("id").alias("low"))
     joined = materialize(lowest.join(groups, "node", "left")
                          .withColumn("component", F.coalesce("component", "node")), "groups")
     names = materialize(joined.groupBy("component").agg(F.min("low").alias("component_id")), "names")
     by_node = materialize(joined.join(names, "component").select("node", "component_id"), "named")
     return seen.join(by_node, "node").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
+                         percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each component of ``near_duplicates``: that of
+    the smallest ``key`` (null last). Rows without words all stay, save exact
+    repeats of key and text."""
+    seen, groups = _grouped(_keyed(docs, key, text), size, percent)
+    rank = F.struct(F.col("id").isNull().alias("unknown"), "id", "key")
+    kept = materialize(
+        seen.groupBy("node").agg(F.min(rank).alias("first")).join(groups, "node", "left")
+        .groupBy(F.coalesce("component", "node")).agg(F.min("first")["key"].alias("__key")).select("__key"), "kept")
+    return (docs.withColumn("__key", F.xxhash64(key, text)).join(kept, "__key")
+            .dropDuplicates(["__key"]).select(*docs.columns))
