@@ -176,7 +176,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lan
     if not sizes:
         return None
     counts = (labelled.select("text").mapInArrow(_document_frequency, "k long, n long")
-              .groupBy("k").agg(F.sum("n").alias("n")).toPandas().set_index("k")["n"])
+              .groupBy("k").agg(F.sum("n").alias("n")).toArrow().to_pandas().set_index("k")["n"])
     texts = int(counts.pop(-1))
     often = np.zeros(COLUMNS)
     often[counts.index.to_numpy()] = counts.to_numpy()
@@ -184,7 +184,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lan
     chance = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     share = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, sample_rows / n)))
     sample = (labelled.where(chance < share[F.col("lang")])
-              .mapInArrow(_sample_features, "lang string, k array<long>, v array<double>").toPandas())
+              .mapInArrow(_sample_features, "lang string, k array<long>, v array<double>").toArrow().to_pandas())
     languages = sorted(sample["lang"].unique())
     if not languages:
         return None

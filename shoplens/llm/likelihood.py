@@ -256,7 +256,7 @@ def fit_unit_model(docs: DataFrame, path: str, text: str = "text",
     for _ in range(REFINEMENTS):
         shared = _share(docs, scores)
         uses = (rows.mapInArrow(_expected(path, shared), "piece long, first double, inner double").groupBy("piece")
-                .agg(F.sum("first").alias("first"), F.sum("inner").alias("inner")).toPandas().sort_values("piece"))
+                .agg(F.sum("first").alias("first"), F.sum("inner").alias("inner")).toArrow().to_pandas().sort_values("piece"))
         if len(uses):
             scores = Pieces.fitted(uses["first"].to_numpy(), uses["inner"].to_numpy())
     return UnitModel(counts, path, texts, (total["words"] or 0) + texts, total["types"] + bool(texts),
