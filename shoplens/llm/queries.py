@@ -16,7 +16,9 @@ from shoplens.llm.language import fit_language_model, identify_languages
 from shoplens.llm.lines import remove_repeated_lines
 from shoplens.llm.merges import encode_decode
 from shoplens.llm.likelihood import fit_unit_model, score_texts
+from shoplens.llm.neighbors import nearest_neighbors
 from shoplens.llm.overlap import find_overlaps
+from shoplens.llm.repeats import remove_repeated_strings
 from shoplens.llm.set_join import near_duplicates
 from shoplens.llm.sharding import byte_shards
 from shoplens.llm.token_counts import token_counts
@@ -48,6 +50,13 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
         (hit > 0).alias("contaminated"))
 
 
+def deduplicated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes seen before."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return remove_repeated_strings(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the lines that an earlier line already holds."""
     return remove_repeated_lines(_table(spark, root, "documents").select("doc_id", "text"))
@@ -96,6 +105,12 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def embedding_neighbors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    rows = _table(spark, root, "embeddings")
+    return nearest_neighbors(rows, rows.where(F.col("vec_id") % 20 == 0))
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Forty shards of nearly equal bytes. Equal texts follow each other, so
     copies share a shard unless they fill more than one."""
