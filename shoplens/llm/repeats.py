@@ -3,10 +3,9 @@
 A suffix array would sort every position of every text. Here positions are put
 into buckets and only buckets with more than one member are refined, each time
 by the bucket identifiers of later offsets, which earlier steps have computed:
-16 bytes name a bucket, two of those name 32 bytes, then 64 and the full
-length. Identifiers are hashes, so they agree between tasks.
+32 bytes name a bucket, two of those name 64 bytes, and then the full length. Identifiers are hashes, so they agree between tasks.
 
-The first buckets hold anchors. The anchor of a string is its 16-byte piece
+The first buckets hold anchors. The anchor of a string is its 32-byte piece
 with the least hash, so equal strings have equal anchors at equal places, and
 neighbouring strings mostly share theirs. Such a block of neighbours is one row.
 If its whole text occurs earlier, all its strings do. Only blocks that share an
@@ -26,9 +25,10 @@ from shoplens.llm.arrow_map import add_columns
 from shoplens.llm.text_arrays import mix, prefix_hashes, slices, span_hashes
 from shoplens.sources.storage import materialize
 
-PIECE = 16
+PIECE = 32
 # Longest part of a text whose anchors are found at once.
 _PART = 1 << 22
+_ADDED = ("kept", "n_bytes", "n_removed", "n_spans")
 
 
 def identifiers(pieces: np.ndarray, length: int) -> np.ndarray:
@@ -163,8 +163,7 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     null text is empty. Every row and column stays; input columns named like
     the new ones are replaced.
     """
-    place = F.xxhash64(key, text)
-    rows = docs.select(F.col(key).alias("id"), place.alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    placed = docs.withColumn("key__", F.xxhash64(key, text))
     kind = docs.schema[key].dataType.simpleString()
     schema = f"bucket long, string long, id {kind}, key long, at long, size long"
 
@@ -172,13 +171,13 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
         return (found.repartition("bucket").sortWithinPartitions("bucket", "string", "id", "key", "at")
                 .mapInArrow(_compare, "key long, at long, size long, repeats boolean"))
 
-    blocks = materialize(compared(rows.mapInArrow(_blocks(length), schema)), "blocks")
-    open_ = (blocks.where(~F.col("repeats")).distinct().groupBy("key")
-             .agg(F.collect_list(F.struct("at", "size")).alias("blocks")))
-    strings = rows.join(open_, "key").select("id", "key", "text", "blocks").mapInArrow(_strings(length), schema)
-    repeated = (blocks.where("repeats").union(compared(strings).where("repeats")).groupBy("key")
-                .agg(F.collect_set(F.struct("at", "size")).alias("__repeats")))
-    joined = docs.withColumn("key__", place).join(repeated.withColumnRenamed("key", "key__"), "key__", "left")
-    found = add_columns(joined.withColumn(text, F.coalesce(F.col(text), F.lit(""))),
-                        "kept binary, n_bytes long, n_removed long, n_spans long", _cut(length), text, "__repeats")
-    return found.drop("key__", "__repeats")
+    blocks = materialize(compared(placed.select(key, "key__", text).mapInArrow(_blocks(length), schema)), "blocks")
+    open_ = (blocks.where(~F.col("repeats")).distinct().groupBy(F.col("key").alias("key__"))
+             .agg(F.collect_list(F.struct("at", "size")).alias("blocks__")))
+    # Both joins deal the texts alike, so that Spark moves them only once.
+    strings = placed.join(open_, "key__").select(key, "key__", text, "blocks__").mapInArrow(_strings(length), schema)
+    repeated = (blocks.where("repeats").union(compared(strings).where("repeats"))
+                .groupBy(F.col("key").alias("key__")).agg(F.collect_set(F.struct("at", "size")).alias("repeats__")))
+    found = add_columns(placed.join(repeated, "key__", "left"),
+                        "kept binary, n_bytes long, n_removed long, n_spans long", _cut(length), text, "repeats__")
+    return found.select(*(c for c in docs.columns if c not in _ADDED), *_ADDED)

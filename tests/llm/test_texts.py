@@ -91,7 +91,7 @@ def test_repeated_strings_equal_brute_force(docs, rows, empty):
         wanted[key, text or ""] = bytes(b for b, g in zip(data, gone) if not g)
     found = remove_repeated_strings(docs).collect()
     assert len(found) == len(rows)
-    assert {(r["doc_id"], r["text"]): bytes(r["kept"]) for r in found} == wanted
+    assert {(r["doc_id"], r["text"] or ""): bytes(r["kept"]) for r in found} == wanted
     assert all(r["n_bytes"] - r["n_removed"] == len(r["kept"]) for r in found)
     assert remove_repeated_strings(empty).count() == 0
 
