@@ -32,11 +32,12 @@ _SEPARATOR_CHARS_SQL = " \\t\\n\\u000B\\u000C\\r"
 def tokenize_sql(text_col: str) -> str:
     """The tokenizer as a Spark SQL expression over column ``text_col``.
 
-    Trailing separators are trimmed first (so ``split`` leaves no trailing
+    Each character is lower-cased by itself, so a capital sigma becomes the
+    same letter everywhere. Trailing separators are trimmed first (so ``split`` leaves no trailing
     empty tokens); a non-empty text that trims to nothing has no tokens.
     """
     c = f"`{text_col}`"
-    trimmed = f"TRIM(TRAILING '{_SEPARATOR_CHARS_SQL}' FROM lower({c}))"
+    trimmed = f"TRIM(TRAILING '{_SEPARATOR_CHARS_SQL}' FROM lower(replace({c}, 'Σ', 'σ')))"
     return (f"CASE WHEN {c} IS NULL THEN CAST(array() AS array<string>) "
             f"WHEN length({c}) > 0 AND length({trimmed}) = 0 THEN CAST(array() AS array<string>) "
             f"ELSE split({trimmed}, '{_SEPARATORS_SQL}', -1) END")

@@ -44,14 +44,14 @@ def segment_kmeans(spark: SparkSession, root: str, k: int = 8, seed: int = KMEAN
     """k-means on classes 1..10; the cluster centres."""
     data = profile_features(spark, root, features).persist()
     try:
-        model = md.kmeans(k, seed, max_iter=20, tol=1e-4).fit(data)
+        model = md.kmeans(k, seed, max_iter=300, tol=1e-4).fit(data)
     finally:
         data.unpersist()
     return mt.cluster_centers(spark, model.clusterCenters(), features)
 
 
 def restarts(spark: SparkSession, root: str, k: int, runs: int = 10, seed: int = KMEANS_SEED,
-             max_iter: int = 20) -> tuple[DataFrame, DataFrame, md.KMeansRun]:
+             max_iter: int = 300) -> tuple[DataFrame, DataFrame, md.KMeansRun]:
     """Fit ``runs`` starts; return (features, costs with ``kept``, kept run)."""
     data = profile_features(spark, root)
     fitted = md.kmeans_restarts(data, k, runs, seed, max_iter=max_iter)

@@ -333,15 +333,14 @@ def review_topics_vocab(spark: SparkSession, root: str, k: int = 3, seed: int =
                         top: int = 10) -> DataFrame:
     """The ``top`` heaviest terms of each topic over the full term vocabulary.
 
-    Ties are broken by term. Only the ``10 * top`` heaviest terms of each
-    topic are fetched, and of those only the candidates -- terms with fewer
+    Ties are broken by term. All terms are ranked, and of those only the candidates -- terms with fewer
     than ``top`` strictly heavier terms -- are looked up in the vocabulary,
     so the driver handles a few dozen names however large the vocabulary.
     """
     featurizer, corpus = _topic_corpus(spark, root, "vocab")
     vocabulary = featurizer.stages[1].vocabulary
     model = _fit_topics(corpus, k, seed)
-    weights = _topic_weights(model, max(1, min(len(vocabulary), 10 * top)))
+    weights = _topic_weights(model, max(1, len(vocabulary)))
     heavier = Window.partitionBy("topic").orderBy(F.col("weight").desc())
     candidates = weights.withColumn("__r", F.rank().over(heavier)).where(F.col("__r") <= top)
     candidates = candidates.drop("__r")

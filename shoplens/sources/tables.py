@@ -7,6 +7,7 @@ prunes the columns each job uses and pushes its filters into the scan.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def source_name(root: str) -> str:
+    """A short name for a folder, fit for paths of what is derived from it."""
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+
+
 def table_scan(spark: SparkSession, name: str, root: str | None = None,
                refresh: bool = False) -> DataFrame:
     """Read one table, from ``root`` if given, else from the catalog.

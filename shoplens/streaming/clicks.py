@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.plans.features import build_category_clicks
 from shoplens.session import work_path
-from shoplens.sources.tables import WEB_CLICKSTREAMS, table_path
+from shoplens.sources.tables import WEB_CLICKSTREAMS, source_name, table_path
 
 KEY = "wl_customer_id"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,11 +38,14 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 def click_events(spark: SparkSession, folder: str, schema,
                  file_glob: str = f"{WEB_CLICKSTREAMS}*",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Click files arriving in ``folder`` as a stream, in arrival order."""
-    reader = spark.readStream.option("pathGlobFilter", file_glob)
+    """Click files arriving in ``folder`` as a stream, in arrival order.
+
+    ``file_glob`` names files or folders of part files below ``folder``.
+    """
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.schema(schema).parquet(folder)
+    return reader.schema(schema).parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def current_click_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -85,10 +88,11 @@ def start_click_counts(events: DataFrame, table: str, checkpoint: str,
 
 def category_clicks_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the click stream over the click files under ``root`` to the end
-    and return the resulting click feature table."""
+    and return the resulting click feature table. Further calls in the same
+    application go on where the last one ended and read new files only."""
     schema = spark.read.parquet(table_path(root, WEB_CLICKSTREAMS)).schema
     events = click_events(spark, root, schema)
-    base = work_path(spark, "streams", "category_clicks")
+    base = work_path(spark, "streams", "category_clicks", source_name(root), unique=False)
     table, checkpoint = f"{base}/table", f"{base}/checkpoint"
     query = start_click_counts(events, table, checkpoint)
     query.awaitTermination()

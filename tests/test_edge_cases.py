@@ -210,7 +210,7 @@ def test_stored_feature_table_is_reused_until_sources_change(spark, small_root,
 
     root = tmp_path / "tables"
     root.mkdir()
-    shutil.copy(f"{small_root}/web_clickstreams.parquet", root / "web_clickstreams.parquet")
+    shutil.copyfile(f"{small_root}/web_clickstreams.parquet", root / "web_clickstreams.parquet")
     built = category_affinity(spark, str(root))
     assert affinity_table(spark, str(root)) is built
 

@@ -68,3 +68,29 @@ def test_review_stream_scores_each_review_once_across_restarts(spark, data_root,
     assert len(streamed) == len({r["pr_review_id"] for r in streamed})
     batch = score_reviews(model, spark.read.parquet(source)).collect()
     assert bag(streamed) == bag(batch)
+
+
+def test_streams_read_folder_tables_and_go_on(spark, small_root, tmp_path):
+    """Tables stored as part files; a file that arrives later is read once."""
+    from shoplens.plans.features import category_clicks
+    from shoplens.streaming.clicks import category_clicks_stream
+    from shoplens.streaming.reviews import sentiment_scoring_stream
+
+    root = str(tmp_path)
+    for name in ("web_clickstreams", "product_reviews"):
+        table = spark.read.parquet(f"{small_root}/{name}.parquet")
+        first, second = table.randomSplit([0.6, 0.4], seed=5)
+        first.repartition(3).write.parquet(f"{root}/{name}.parquet")
+        second.coalesce(1).write.parquet(f"{root}/later-{name}")
+    for later in (False, True):
+        for name in ("web_clickstreams", "product_reviews") if later else ():
+            spark.read.parquet(f"{root}/later-{name}").write.mode("append").parquet(f"{root}/{name}.parquet")
+        spark.catalog.refreshByPath(f"{root}/web_clickstreams.parquet")
+        events = spark.read.parquet(f"{root}/web_clickstreams.parquet").dropDuplicates(["wl_click_id"])
+        counted = category_clicks_stream(spark, root)
+        assert counted.count() == events.select("wl_customer_id").distinct().count()
+        total = counted.selectExpr("sum(clicks_in_3)").first()[0]
+        assert total == events.where("i_category_id = 3").count()
+        scored = sentiment_scoring_stream(spark, root)
+        assert scored.count() == scored.select("pr_review_id").distinct().count() > 0
+    assert category_clicks(spark, root).count() == counted.count()
