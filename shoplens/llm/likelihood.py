@@ -35,6 +35,7 @@ PART_BYTES = 64
 REFINEMENTS = 2
 # Distinct units a counting task gathers before it passes them on.
 GATHERED_UNITS = 1 << 20
+_TOP = np.uint64(44)  # leaves the top 20 bits of a hash
 
 
 class Pieces:
@@ -62,6 +63,8 @@ class Pieces:
         keys = span_hashes(prefix_hashes(data), np.concatenate([[0], ends[:-1]]), ends)
         order = np.argsort(keys)
         self.keys, self.longest = keys[order], max(map(len, weights))
+        self.some = np.zeros(1 << 20, dtype=bool)
+        self.some[(keys >> _TOP).astype(np.intp)] = True
         start = np.array(list(weights.values()))[order]
         self.first, self.inner = scores or self.fitted(start, 2 * start)
         self.known = Remembered(np.float64)
@@ -90,9 +93,11 @@ class Pieces:
             at = starts[:reach[end]] + end
             for size in range(1, min(end, self.longest) + 1):
                 found = span_hashes(sums, at - size, at)
-                near = np.minimum(np.searchsorted(self.keys, found), len(self.keys) - 1)
-                rows = np.flatnonzero(self.keys[near] == found)
-                near = near[rows]
+                # Most spans are no piece; the top bits of their hash tell.
+                rows = np.flatnonzero(self.some[(found >> _TOP).astype(np.intp)])
+                near = np.minimum(np.searchsorted(self.keys, found[rows]), len(self.keys) - 1)
+                hit = self.keys[near] == found[rows]
+                rows, near = rows[hit], near[hit]
                 score = self.inner[near]
                 if size == end:
                     score = np.where(later[rows], score, self.first[near])
