@@ -2,10 +2,11 @@
 
 The work is an exact set-similarity join of lines, made of DataFrame
 operations only. A line is the set of its word shingles. Two similar lines
-share one of their first few shingles in any fixed order, so a first join on
-those, in order of their hashes, leaves the lines that may have a partner. They
-are then joined with shingles in order of rarity, under filters on position
-and length, and every candidate is verified by its Jaccard similarity.
+share one of their first few shingles in any fixed order. A first pass orders
+them by the hash of their first word, so that it builds only those few, and
+leaves the lines that share one. These are joined with all their shingles in
+order of rarity, under filters on position and length, and every candidate is
+verified by its Jaccard similarity.
 """
 
 from __future__ import annotations
@@ -18,24 +19,39 @@ from shoplens.llm.set_join import similar_links
 from shoplens.sources.storage import materialize
 
 
-def line_shingles(line: Column, size: int) -> Column:
-    """Hashes of a line's distinct runs of ``size`` words, sorted; none if it
-    has fewer words."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(line), r"\s+", " ")), " ")
+# What a split at line ends leaves of white space.
+_SPACE = " \t\x0b\f\r"
 
-    def runs(own: Column) -> Column:
-        return F.when(F.size(own) >= size, F.array_sort(F.array_distinct(F.transform(
-            F.sequence(F.lit(1), F.size(own) - size + 1), lambda i: F.xxhash64(F.slice(own, i, size))))))
 
-    # The words go through an array of one, so that a line is split only once.
-    return F.transform(F.array(words), runs)[0]
+def _word_hashes(line: Column) -> Column:
+    return F.transform(F.split(F.btrim(F.lower(line), F.lit(_SPACE)), f"[{_SPACE}]+"), lambda word: F.xxhash64(word))
 
 
-def _lines(docs: DataFrame, text: str, size: int) -> DataFrame:
-    """(key, at, shingles) of all lines that have shingles."""
-    lines = docs.select("__key", F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    return (lines.select("__key", "at", line_shingles(F.col("line"), size).alias("shingles"))
-            .where(F.col("shingles").isNotNull()))
+def _shingles_at(places: Column, size: int) -> Column:
+    """Hashes of the distinct runs of ``size`` of ``words`` that start at ``places``."""
+    return F.array_distinct(F.transform(places, lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(-1, size - 1)))))
+
+
+def _early_shingles(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+    """(__key, first, at, node, early) of all lines of ``size`` words or more.
+
+    ``node`` stands for the line's words. ``early`` has its first shingles in
+    order of their first word's hash: one more than a similar line may lack.
+    """
+    lines = (docs.select("__key", F.col(key).alias("first"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
+             .select("__key", "first", "at", _word_hashes(F.col("line")).alias("words")))
+    n = F.greatest(F.size("words") - size + 1, F.lit(0))
+    lacking = (n - F.ceil(n * percent / 100)).cast("int")
+    last = F.get(F.sort_array(F.array_distinct(F.slice("words", F.lit(1), n))), lacking)
+    every = F.sequence(F.lit(1), n)
+    # With fewer different first words than that, all shingles are early.
+    early = F.when(F.col("last").isNull(), every).otherwise(
+        F.filter(every, lambda i: F.get("words", i - 1) <= F.col("last")))
+    found = lines.withColumn("last", last).select(
+        "__key", "first", "at", F.xxhash64("words").alias("node"),
+        F.when(n > 0, _shingles_at(early, size)).alias("early"))
+    # Stored before short lines go: a filter would split every line twice.
+    return materialize(found, "lines").where(F.col("early").isNotNull())
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
@@ -55,26 +71,26 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     named like the new ones are replaced.
     """
     docs = docs.drop("n_lines", "n_removed").withColumn("__key", F.xxhash64(key, text))
-    lines = _lines(docs, text, size)
-    n = F.size("shingles")
-    early = F.slice("shingles", F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int"))
-    place = F.struct("__key", "at")
-    listed = lines.select(place.alias("place"), F.explode(early).alias("s"))
-    other = listed.select(F.col("place").alias("place2"), F.col("s").alias("s2"))
-    paired = listed.join(other, (F.col("s") == F.col("s2")) & (F.col("place") != F.col("place2")), "left_semi")
-    places = paired.select("place.*").distinct().groupBy("__key").agg(F.collect_list("at").alias("ats"))
+    lines = _early_shingles(docs, key, text, size, percent)
+    different = materialize(lines.drop("first").dropDuplicates(["node"]), "different")
+    listed = different.select("node", F.explode("early").alias("s"))
+    shared = listed.groupBy("s").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("s")
+    some = listed.join(shared, "s", "left_semi").select("node").distinct()
+    places = (different.join(some, "node").groupBy("__key")
+              .agg(F.map_from_entries(F.collect_list(F.struct("at", "node"))).alias("nodes")))
     # The lines that may have a partner, with all their shingles.
-    some = docs.select("__key", key, text).join(places, "__key")
-    found = (some.select("__key", F.col(key).alias("first"), "ats", F.posexplode(F.split(text, "\n")).alias("at", "line"))
-             .where(F.array_contains("ats", F.col("at"))))
-    kept = materialize(found.select("__key", "first", "at", line_shingles(F.col("line"), size).alias("shingles"))
-                       .withColumn("node", F.xxhash64("shingles")), "lines")
-    sets = materialize(kept.groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
+    found = (docs.select("__key", text).join(places, "__key")
+             .select("nodes", F.posexplode(F.split(text, "\n")).alias("at", "line"))
+             .select(F.col("nodes")[F.col("at")].alias("node"), "line").where("node IS NOT NULL")
+             .select("node", _word_hashes(F.col("line")).alias("words")))
+    everywhere = F.sequence(F.lit(1), F.size("words") - size + 1)
+    sets = materialize(found.select("node", _shingles_at(everywhere, size).alias("shingles")), "sets")
     groups = connected_components(similar_links(sets, percent))
-    members = materialize(kept.select("__key", "first", "at", "node").join(groups, "node", "left")
+    members = materialize(lines.select("__key", "first", "at", "node").join(groups, "node", "left")
                           .withColumn("group", F.coalesce("component", "node")), "members")
     rank = F.struct(F.col("first").isNotNull().alias("known"), "first", "__key", "at")
-    stay = materialize(members.groupBy("group").agg(F.min(rank).alias("stay")), "stay")
+    stay = materialize(members.groupBy("group").agg(F.min(rank).alias("stay"), F.count("*").alias("size"))
+                       .where("size > 1").drop("size"), "stay")
     later = members.join(stay, "group").where(rank != F.col("stay"))
     removed = later.groupBy("__key").agg(F.collect_set("at").alias("__removed"))
     rows = docs.join(removed, "__key", "left")

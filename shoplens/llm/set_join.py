@@ -173,6 +173,13 @@ def _candidates(docs: DataFrame, seen: DataFrame, size: int, percent: int) -> Da
     return materialize(texts.mapInArrow(_sets(size), "node long, shingles array<long>"), "sets")
 
 
+def _parity(part: int) -> Column:
+    """64 bits, of which each shingle of a quarter of all flips one. Sets differ
+    in at least as many shingles as their bits do."""
+    return F.expr(f"aggregate(shingles, 0L, (bits, s) -> IF((s & 3) = {part}, "
+                  "bits ^ shiftleft(1L, CAST(shiftright(s, 2) & 63 AS INT)), bits))")
+
+
 def similar_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets of a group, though not every
     pair of it. ``sets`` has a long ``node`` and its distinct ``shingles``."""
@@ -185,11 +192,12 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
     # n - ceil(n * percent / 100) + 1. Those that no other set holds come first.
     first = n - F.ceil(n * percent / 100) + 1
     alone = n - F.size("common")
+    bits = [f"bits{i}" for i in range(4)]
     lists = materialize(
-        sets.join(common, "node").where(first > alone)
-        .select("node", n.alias("n"), alone.alias("alone"),
+        sets.join(common, "node").where(first > alone).withColumns({b: _parity(i) for i, b in enumerate(bits)})
+        .select("node", n.alias("n"), alone.alias("alone"), *bits,
                 F.posexplode(F.slice("common", F.lit(1), (first - alone).cast("int"))).alias("at", "c"))
-        .select("node", "n", "alone", (F.col("at") + F.col("alone")).alias("at"), F.col("c.s").alias("s")), "lists")
+        .select("node", "n", "alone", *bits, (F.col("at") + F.col("alone")).alias("at"), F.col("c.s").alias("s")), "lists")
     # The most typical member of a list has the fewest shingles of its own.
     typical = materialize(lists.groupBy("s").agg(
         F.min(F.struct(F.col("alone") / F.col("n"), "node"))["node"].alias("b"),
@@ -205,9 +213,12 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
                        .agg(F.max_by("component", F.struct("k", "component")).alias("main"), F.count("*").alias("groups"))
                        .where("groups > 1").select("s", "main"), "main")
     mixed = materialize(placed.join(main, "s"), "mixed")
-    one = mixed.where("component != main").select("s", *(F.col(c).alias(f"{c}1") for c in ("node", "n", "at", "component")))
+    one = mixed.where("component != main").select("s", *(F.col(c).alias(f"{c}1") for c in ("node", "n", "at", "component", *bits)))
     reach = F.least(F.col("n") - F.col("at"), F.col("n1") - F.col("at1"))
-    pairs = (one.join(mixed, "s").where((F.col("component") != F.col("component1")) & _enough(reach, "n", "n1", percent))
+    differ = sum(F.bit_count(F.col(b).bitwiseXOR(F.col(f"{b}1"))) for b in bits)
+    most = (F.col("n") + F.col("n1") - differ) / 2  # shingles that both may hold
+    pairs = (one.join(mixed, "s").where((F.col("component") != F.col("component1")) & _enough(reach, "n", "n1", percent)
+                                        & _enough(most, "n", "n1", percent))
              .select(F.least("node", "node1").alias("a"), F.greatest("node", "node1").alias("b")).distinct())
     return near.union(_verified(pairs, sets, percent))
 
