@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import term_bucket, tokenize_sql
+from shoplens.sources.storage import materialize
 
 HASH_WIDTH = 1 << 18
 # CountVectorizer's largest vocabulary: in practice every distinct term.
@@ -79,11 +80,13 @@ def tf_idf(counts: DataFrame, docs: DataFrame, doc_col: str) -> DataFrame:
     N counts every document of ``docs`` (also those without terms). The
     document frequency is one row per term; a term in nearly every document
     is a hot join key, which adaptive execution splits as a skewed partition.
+    It can do so only because the frequencies are stored first: an aggregation
+    by term within the join would hold the partitions as they are.
     ``counts`` is read twice (for the frequencies and for the join), so pass a
     stored table when it is expensive to compute.
     """
     n_docs = docs.agg(F.count(F.lit(1)).cast("double")).scalar()
-    doc_freq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    doc_freq = materialize(counts.groupBy("term").agg(F.count(F.lit(1)).alias("df")), "term-frequencies")
     joined = counts.join(doc_freq, "term", "inner")
     weight = F.col("n") * F.log((n_docs + F.lit(1.0)) / (F.col("df") + F.lit(1.0)))
     return joined.select(doc_col, "term", weight.alias("tf_idf"))

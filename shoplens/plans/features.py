@@ -158,6 +158,9 @@ def build_labeled_reviews(reviews: DataFrame) -> DataFrame:
 # unchanged. The check is one small job over the file listing: the number of
 # files and an order-free digest of (path, modification time, length).
 
+# Tasks that digest the listing, however many files there are.
+LISTING_TASKS = 64
+
 # (application, root, table name) -> (source fingerprint, stored table)
 _STORED: dict[tuple, tuple] = {}
 
@@ -167,7 +170,7 @@ def source_fingerprint(spark: SparkSession, root: str | None, tables: Sequence[s
         return None
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .load([table_path(root, t) for t in tables])
-               .select("path", "modificationTime", "length"))
+               .select("path", "modificationTime", "length").coalesce(LISTING_TASKS))
     row = listing.agg(F.count(F.lit(1)).alias("n"),
                       F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("h")).first()
     return (row["n"], row["h"])

@@ -31,7 +31,7 @@ from shoplens.operators.ordering import row_index as row_index_of
 from shoplens.operators.partitioning import fit_on_cached
 from shoplens.operators.squared_hinge import SquaredHingeSVM
 from shoplens.plans.features import AFFINITY_FEATURES, CATEGORY_AFFINITY_SQL, affinity_table
-from shoplens.sources.storage import save_model
+from shoplens.sources.storage import materialize, save_model
 
 log = logging.getLogger("shoplens.interest")
 
@@ -54,7 +54,8 @@ def _keyed(examples: DataFrame, weights=(0.7, 0.3), seed: int = SPLIT_SEED):
 
 
 def _ordered(examples: DataFrame, percent: int = 60):
-    sided = ordered_split_of(examples, KEY, percent)
+    # Stored, because both sides are read more than once.
+    sided = materialize(ordered_split_of(examples, KEY, percent), "ordered-split")
     train = sided.where(F.col("side") == "train").drop("side")
     test = sided.where(F.col("side") == "test").drop("side")
     return train, test

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from shoplens.operators.features import tf_idf
 from shoplens.operators.ordering import row_index
 from shoplens.plans.features import (build_category_clicks, build_class_profile,
                                      build_listed_sales)
@@ -56,3 +59,22 @@ def test_row_index_windows_are_partitioned_by_range(spark, small_root, capsys):
     windows = _nodes(plan, "Window")
     fact_windows = [w for w in windows if re.search(r"Input \[\d+\]: \[.*wl_click_id", w)]
     assert fact_windows and all(re.search(r"\[__range#\d+\]", w) for w in fact_windows)
+
+
+def test_tf_idf_splits_a_term_that_most_documents_hold(spark):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        docs = spark.range(0, 40_000, 1, 8)
+        terms = F.when(F.col("id") % 10 > 0, "the").otherwise(F.col("id").cast("string"))
+        found = tf_idf(docs.select("id", terms.alias("term"), F.lit(1).alias("n")), docs, "id")
+        assert len(found.collect()) == 40_000
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
