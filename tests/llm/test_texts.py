@@ -105,6 +105,24 @@ def test_later_copies_of_lines_go(docs, rows, empty):
     assert remove_repeated_lines(empty).count() == 0
 
 
+def test_similar_lines_equal_brute_force(spark):
+    pick, lines = random.Random(7), []
+    for seed in range(12):  # lines with edits at either end, in the middle, and repeated words
+        base = words(seed, pick.randint(5, 60)) + ["again"] * (seed % 3 * 4)
+        lines += [base, base[1:], base[:-2] + ["end"], base[:len(base) // 2] + ["new"] + base[len(base) // 2 + 1:]]
+    pick.shuffle(lines)
+    sets = [{tuple(own[i:i + 5]) for i in range(len(own) - 4)} for own in lines]
+    group = list(range(len(lines)))
+    for a in range(len(lines)):
+        for b in range(a):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    table = spark.createDataFrame([(i, " ".join(own)) for i, own in enumerate(lines)], DOCS)
+    found = {r["doc_id"] for r in remove_repeated_lines(table).where("n_removed > 0").collect()}
+    assert found == {i for i, g in enumerate(group) if g != i} and found
+
+
 def test_overlap_spans_equal_brute_force(spark, docs, rows, empty):
     items = [("b", " ".join(words(2, 45)[10:25])), ("a", "TWO, words!"), ("c", None), ("d", "..."), ("b", "no id at")]
     table = spark.createDataFrame(items, "item_id string, text string")
