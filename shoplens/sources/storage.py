@@ -7,6 +7,10 @@ re-running the aggregation over the raw facts on every pass.
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,11 +38,40 @@ def store_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return spark.table(name)
 
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_storing: dict[str, int | str] = {"writers": 0, "before": "false"}
+_lock = threading.Lock()
+
+
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete a write's shuffle files when it ends. Writers of several
+    threads share the setting; the last one puts the session's own value back."""
+    with _lock:
+        if not _storing["writers"]:
+            _storing["before"] = spark.conf.get(_DROP_SHUFFLES, "false")
+            spark.conf.set(_DROP_SHUFFLES, "true")
+        _storing["writers"] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _storing["writers"] -= 1
+            if not _storing["writers"]:
+                spark.conf.set(_DROP_SHUFFLES, _storing["before"])
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the work folder and read it back."""
+    """Write ``df`` as Parquet under the work folder and read it back.
+
+    Later steps read the stored rows, so the shuffle files behind them go at
+    once instead of filling the executors' disks until the driver collects
+    its garbage.
+    """
     spark = df.sparkSession
     location = work_path(spark, "stage", name)
-    df.write.mode("errorifexists").parquet(location)
+    with _shuffles_dropped(spark):
+        df.write.mode("errorifexists").parquet(location)
     return spark.read.parquet(location)
 
 
