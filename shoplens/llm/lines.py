@@ -72,12 +72,16 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     docs = docs.drop("n_lines", "n_removed").withColumn("__key", F.xxhash64(key, text))
     lines = _early_shingles(docs, key, text, size, percent)
-    different = materialize(lines.drop("first").dropDuplicates(["node"]), "different")
-    listed = different.select("node", F.explode("early").alias("s"))
-    shared = listed.groupBy("s").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("s")
-    some = listed.join(shared, "s", "left_semi").select("node").distinct()
-    places = (different.join(some, "node").groupBy("__key")
-              .agg(F.map_from_entries(F.collect_list(F.struct("at", "node"))).alias("nodes")))
+    listed = lines.select("node", F.explode("early").alias("s"))
+    shared = materialize(listed.groupBy("s").agg(F.min("node").alias("a"), F.max("node").alias("b"))
+                         .where("a != b").select("s"), "shared")
+    some = materialize(listed.join(shared, "s", "left_semi").select("node").distinct(), "some")
+    # Small tables are stored before they meet the texts: Spark then knows their
+    # size and shuffles texts only where it has to.
+    places = materialize(
+        lines.select("node", "__key", "at").join(some, "node").groupBy("node")
+        .agg(F.min(F.struct("__key", "at")).alias("place")).groupBy("place.__key")
+        .agg(F.map_from_entries(F.collect_list(F.struct("place.at", "node"))).alias("nodes")), "places")
     # The lines that may have a partner, with all their shingles.
     found = (docs.select("__key", text).join(places, "__key")
              .select("nodes", F.posexplode(F.split(text, "\n")).alias("at", "line"))
@@ -92,7 +96,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     stay = materialize(members.groupBy("group").agg(F.min(rank).alias("stay"), F.count("*").alias("size"))
                        .where("size > 1").drop("size"), "stay")
     later = members.join(stay, "group").where(rank != F.col("stay"))
-    removed = later.groupBy("__key").agg(F.collect_set("at").alias("__removed"))
+    removed = materialize(later.groupBy("__key").agg(F.collect_set("at").alias("__removed")), "removed")
     rows = docs.join(removed, "__key", "left")
     parts = F.split(text, "\n")
     left = F.filter(parts, lambda line, i: ~F.array_contains("__removed", i))
