@@ -31,8 +31,10 @@ from shoplens.sources.storage import materialize
 FREQUENT_UNITS = 1 << 20
 # Longer words are scored in parts of this many bytes.
 PART_BYTES = 64
-# Rounds in which the scores of subword pieces are fitted to the training texts.
+# Rounds in which the scores of subword pieces are fitted to the training words.
 REFINEMENTS = 2
+# Words whose pieces are found together, in bytes.
+LATTICE_BYTES = 1 << 17
 # Distinct units a counting task gathers before it passes them on.
 GATHERED_UNITS = 1 << 20
 _TOP = np.uint64(44)  # leaves the top 20 bits of a hash
@@ -146,20 +148,14 @@ def _share(docs: DataFrame, scores: tuple[np.ndarray, np.ndarray] | None) -> Bro
 
 
 def _expected(path: str, scores: Broadcast):
-    """Expected uses of each piece over the distinct words of each task."""
+    """Expected uses of each piece over a column of words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pieces(path, scores)
         counts = (np.zeros(len(table.keys)), np.zeros(len(table.keys)))
-        seen = Remembered(np.int8, GATHERED_UNITS)
         for batch in batches:
-            for _, _, data, offsets in slices(batch.column(0)):
+            for _, _, data, offsets in slices(batch.column(0), LATTICE_BYTES):
                 own = units(data, offsets)
-
-                def learn(new: np.ndarray) -> np.ndarray:
-                    table.words(own.sums, own.starts[new], own.ends[new], counts)
-                    return np.zeros(len(new), np.int8)
-
-                seen.values(own.words, learn)
+                table.words(own.sums, own.starts, own.ends, counts)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(table.keys))), *map(pa.array, counts)],
                                          names=["piece", "first", "inner"])
     return run
@@ -194,18 +190,29 @@ def units(data: np.ndarray, offsets: np.ndarray) -> Units:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of units in this task's texts, in one or more parts."""
+    """Counts of units in this task's texts, in one or more parts, and the
+    spelling of each word when it is first met."""
+    def rows(units: np.ndarray, n: np.ndarray, words: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(units.view(np.int64)), pa.array(n), words], names=["unit", "n", "word"])
+
     keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for batch in batches:
         for _, _, data, offsets in slices(batch.column(0)):
             own = units(data, offsets)
-            new, n = np.unique(np.concatenate([own.words, own.lines]), return_counts=True)
-            keys, back = np.unique(np.concatenate([keys, new]), return_inverse=True)
-            counts = np.bincount(back, weights=np.concatenate([counts, n]), minlength=len(keys)).astype(np.int64)
+            found, at, n = np.unique(np.concatenate([own.words, own.lines]), return_index=True, return_counts=True)
+            place = np.searchsorted(keys, found)
+            new = place == len(keys)
+            new[~new] = keys[place[~new]] != found[~new]
+            counts[place[~new]] += n[~new]
+            keys, counts = np.insert(keys, place[new], found[new]), np.insert(counts, place[new], n[new])
+            at = at[new & (at < len(own.words))]
+            raw = data.tobytes()
+            spelt = [raw[a:b] for a, b in zip(own.starts[at].tolist(), own.ends[at].tolist())]
+            yield rows(own.words[at], np.zeros(len(at), np.int64), pa.array(spelt, pa.binary()))
             if len(keys) > GATHERED_UNITS:
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["unit", "n"])
+                yield rows(keys, counts, pa.nulls(len(keys), pa.binary()))
                 keys, counts = keys[:0], counts[:0]
-    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["unit", "n"])
+    yield rows(keys, counts, pa.nulls(len(keys), pa.binary()))
 
 
 @dataclass
@@ -239,8 +246,12 @@ def fit_unit_model(docs: DataFrame, path: str, text: str = "text",
     """Count words and lines of all texts in ``docs``; ``path`` is the subword
     vocabulary (a SentencePiece file that every worker can read)."""
     rows = docs.select(F.col(text).cast("string"))
-    counts = materialize(rows.mapInArrow(_counted, "unit long, n long").groupBy("unit")
-                         .agg(F.sum("n").alias("n")), "units")
+    counted = materialize(rows.mapInArrow(_counted, "unit long, n long, word binary").groupBy("unit")
+                          .agg(F.sum("n").alias("n"), F.first("word", ignorenulls=True).alias("word")), "units")
+    counts = counted.select("unit", "n")
+    # Few tasks may have stored the words, but finding their pieces takes many.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = materialize(counted.where("word IS NOT NULL").select("word").repartition(parts), "words")
     is_line = F.col("unit").bitwiseAND(1) == 1
     total = counts.agg(
         F.sum(F.when(~is_line, F.col("n"))).alias("words"), F.count(F.when(~is_line, 1)).alias("types"),
@@ -260,7 +271,7 @@ def fit_unit_model(docs: DataFrame, path: str, text: str = "text",
     scores = None
     for _ in range(REFINEMENTS):
         shared = _share(docs, scores)
-        uses = (rows.mapInArrow(_expected(path, shared), "piece long, first double, inner double").groupBy("piece")
+        uses = (words.mapInArrow(_expected(path, shared), "piece long, first double, inner double").groupBy("piece")
                 .agg(F.sum("first").alias("first"), F.sum("inner").alias("inner")).toArrow().to_pandas().sort_values("piece"))
         if len(uses):
             scores = Pieces.fitted(uses["first"].to_numpy(), uses["inner"].to_numpy())
