@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from shoplens.operators.aggregates import collect_baskets
 from shoplens.operators.joins import join_sales_items
 from shoplens.operators.mining import fit_itemsets, frequent_itemsets, rules_from_itemsets
+from shoplens.plans.features import remember_stored, stored_or_build
 from shoplens.sources.storage import materialize
-from shoplens.sources.tables import RetailTables
+from shoplens.sources.tables import PRODUCT_ITEMS, STORE_SALES, RetailTables
 
 MIN_SUPPORT = 0.004
 MIN_CONFIDENCE = 0.01
@@ -54,24 +55,34 @@ def stored_itemsets(baskets: DataFrame, name: str, min_support: float = MIN_SUPP
     return materialize(frequent_itemsets(fit_itemsets(baskets, min_support=min_support)), name)
 
 
+def _itemsets(spark: SparkSession, root: str, name: str, sources: tuple[str, ...], baskets,
+              min_support: float) -> DataFrame:
+    """Itemsets of an earlier job while the sales are unchanged, else mined anew."""
+    named = f"{name}_{min_support}"
+
+    def mine(spark: SparkSession, root: str) -> DataFrame:
+        return remember_stored(spark, root, named, sources,
+                               lambda: stored_itemsets(baskets(spark, root), name, min_support))
+
+    return stored_or_build(spark, root, named, sources, mine)
+
+
 def market_baskets(spark: SparkSession, root: str, min_support: float = MIN_SUPPORT) -> DataFrame:
-    return stored_itemsets(transaction_baskets(spark, root), "item_itemsets", min_support)
+    return _itemsets(spark, root, "item_itemsets", (STORE_SALES,), transaction_baskets, min_support)
 
 
 def association_rules(spark: SparkSession, root: str, min_support: float = MIN_SUPPORT,
                       min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    itemsets = stored_itemsets(transaction_baskets(spark, root), "item_itemsets", min_support)
-    return rules_from_itemsets(itemsets, min_confidence)
+    return rules_from_itemsets(market_baskets(spark, root, min_support), min_confidence)
 
 
 def category_baskets(spark: SparkSession, root: str, min_support: float = MIN_SUPPORT) -> DataFrame:
-    return stored_itemsets(_category_baskets(spark, root), "category_itemsets", min_support)
+    return _itemsets(spark, root, "category_itemsets", (STORE_SALES, PRODUCT_ITEMS), _category_baskets, min_support)
 
 
 def category_association_rules(spark: SparkSession, root: str, min_support: float = MIN_SUPPORT,
                                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    itemsets = stored_itemsets(_category_baskets(spark, root), "category_itemsets", min_support)
-    return rules_from_itemsets(itemsets, min_confidence)
+    return rules_from_itemsets(category_baskets(spark, root, min_support), min_confidence)
 
 
 # ---------------------------------------------------- reference SQL (DuckDB)

@@ -176,8 +176,8 @@ def source_fingerprint(spark: SparkSession, root: str | None, tables: Sequence[s
     return (row["n"], row["h"])
 
 
-def _stored(spark: SparkSession, root: str | None, name: str, sources: Sequence[str],
-            make) -> DataFrame:
+def remember_stored(spark: SparkSession, root: str | None, name: str, sources: Sequence[str],
+                    make) -> DataFrame:
     """Build and store a table with ``make()`` and remember it for reuse.
 
     The fingerprint is taken before the sources are read, so a file that
@@ -225,7 +225,7 @@ def customer_class_profile(spark: SparkSession, root: str,
 
     if tuple(categories) != LISTED_CATEGORIES:
         return make()
-    return _stored(spark, root, PROFILE_TABLE, (STORE_SALES, PRODUCT_ITEMS), make)
+    return remember_stored(spark, root, PROFILE_TABLE, (STORE_SALES, PRODUCT_ITEMS), make)
 
 
 def customer_class_profile_literal(spark: SparkSession, root: str) -> DataFrame:
@@ -237,7 +237,7 @@ def category_clicks(spark: SparkSession, root: str,
                     tables: RetailTables | None = None) -> DataFrame:
     """Build and store the click feature table."""
     t = tables or RetailTables(spark, root)
-    return _stored(spark, root, CLICKS_TABLE, (WEB_CLICKSTREAMS,),
+    return remember_stored(spark, root, CLICKS_TABLE, (WEB_CLICKSTREAMS,),
                    lambda: store_table(build_category_clicks(t.web_clickstreams), CLICKS_TABLE))
 
 
@@ -249,7 +249,7 @@ def click_mean(spark: SparkSession, root: str) -> DataFrame:
 def category_affinity(spark: SparkSession, root: str,
                       tables: RetailTables | None = None) -> DataFrame:
     """Store the click table, label it by its mean and store the result."""
-    return _stored(spark, root, AFFINITY_TABLE, (WEB_CLICKSTREAMS,),
+    return remember_stored(spark, root, AFFINITY_TABLE, (WEB_CLICKSTREAMS,),
                    lambda: store_table(build_category_affinity(category_clicks(spark, root, tables)),
                                        AFFINITY_TABLE))
 
@@ -278,7 +278,7 @@ def labeled_reviews(spark: SparkSession, root: str,
                     tables: RetailTables | None = None) -> DataFrame:
     """Build and store the review classification table."""
     t = tables or RetailTables(spark, root)
-    return _stored(spark, root, REVIEWS_TABLE, (PRODUCT_REVIEWS,),
+    return remember_stored(spark, root, REVIEWS_TABLE, (PRODUCT_REVIEWS,),
                    lambda: store_table(build_labeled_reviews(t.product_reviews), REVIEWS_TABLE))
 
 
@@ -291,8 +291,8 @@ def build_feature_tables(spark: SparkSession, root: str | None = None) -> DataFr
     stored = [customer_class_profile(spark, root, tables=t)]
     clicks = category_clicks(spark, root, tables=t)
     stored.append(clicks)
-    stored.append(_stored(spark, root, AFFINITY_TABLE, (WEB_CLICKSTREAMS,),
-                          lambda: store_table(build_category_affinity(clicks), AFFINITY_TABLE)))
+    stored.append(remember_stored(spark, root, AFFINITY_TABLE, (WEB_CLICKSTREAMS,),
+                                  lambda: store_table(build_category_affinity(clicks), AFFINITY_TABLE)))
     stored.append(labeled_reviews(spark, root, tables=t))
     names = [PROFILE_TABLE, CLICKS_TABLE, AFFINITY_TABLE, REVIEWS_TABLE]
     counts = [(name, df.count()) for name, df in zip(names, stored)]

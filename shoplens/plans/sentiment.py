@@ -2,8 +2,8 @@
 
 Text is tokenised by lower-casing and splitting at whitespace (punctuation
 and stop words kept). Model features are term counts folded into 2^18 hash
-buckets (or counted over a learned vocabulary) and scaled by inverse
-document frequency. The featuriser is a ``pyspark.ml`` pipeline whose first
+buckets, or kept as rows keyed by term, and scaled by inverse document
+frequency. The featuriser is a ``pyspark.ml`` pipeline whose first
 stage is the tokenizer, so a saved sentiment model scores raw review text.
 
 Splits are keyed by review id with seed 112, so a review's side depends on
@@ -30,8 +30,8 @@ from shoplens.operators.features import (HASH_WIDTH, class_count_metadata, hashe
 from shoplens.operators.model_tables import margin
 from shoplens.operators.ordering import keyed_split
 from shoplens.operators.partitioning import fit_on_cached, spread
-from shoplens.plans.features import (REVIEW_SAMPLE_SQL, build_review_sample, reviews_table,
-                                     source_fingerprint)
+from shoplens.operators.term_bayes import TermBayes, fit_term_bayes, score_terms
+from shoplens.plans.features import REVIEW_SAMPLE_SQL, build_review_sample, source_fingerprint
 from shoplens.sources.storage import materialize, save_model
 from shoplens.sources.tables import PRODUCT_REVIEWS, RetailTables
 
@@ -78,110 +78,73 @@ def review_tf_idf(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ labelled text
 
-def _labelled_sample(spark: SparkSession, root: str, scheme: str) -> tuple[DataFrame, int]:
-    """All sampled reviews with a ``label`` (NULL where the rating has none)."""
-    if scheme == "binary":
-        stored = spread(reviews_table(spark, root), KEY)
-        label = F.col("pr_r_rating").cast("double")
-        return stored.select(KEY, TEXT, label.alias("label")), 2
-    sample = build_review_sample(_reviews(spark, root))
-    label = rating_label("pr_rating", "ternary").cast("double")
-    return sample.select(KEY, TEXT, label.alias("label")), 3
-
-
 def _with_class_count(df: DataFrame, num_classes: int) -> DataFrame:
     return df.withColumn("label", F.col("label").alias(
         "label", metadata=class_count_metadata("label", num_classes)))
 
 
-def _split(df: DataFrame, weights=(0.6, 0.4)):
-    sided = keyed_split(df, KEY, weights, SPLIT_SEED)
-    return (sided.where(F.col("side") == "train").drop("side"),
-            sided.where(F.col("side") == "test").drop("side"))
-
+def _labelled(reviews: DataFrame, scheme: str) -> DataFrame:
+    """Reviews with a ``label`` and a ``side`` (60 % train, 40 % test); those
+    whose rating has no label go."""
+    label = rating_label("pr_rating", scheme).cast("double")
+    known = reviews.withColumn("label", label).where(F.col("label").isNotNull())
+    return keyed_split(known, KEY, (0.6, 0.4), SPLIT_SEED)
 
-def occurring_columns(featurizer: PipelineModel) -> list[int] | None:
-    """Feature columns that are non-zero in at least one document the
-    featuriser was fitted on (from the IDF document frequencies)."""
-    idf = featurizer.stages[-1]
-    if not hasattr(idf, "docFreq"):
-        return None
-    return [i for i, d in enumerate(idf.docFreq) if d > 0]
 
+# Linear models train on the columns that occur while these are fewer than this.
+# Slicing takes time for each column, and with many texts almost all occur.
+SLICED_COLUMNS = 1 << 15
 
-# (application, root, options) -> (review fingerprint, featurised data)
+# (application, root) -> (review fingerprint, (featuriser, stored features))
 _FEATURISED: dict[tuple, tuple] = {}
 
 
-def text_training_data(spark: SparkSession, root: str, scheme: str = "binary",
-                       mode: str = "hash", idf_scope: str = "sample", compact: bool = False):
-    """Featurised, split review sample (see ``featurise_reviews``), reused
-    across jobs of this application while the review files are unchanged."""
-    key = (spark.sparkContext.applicationId, root, scheme, mode, idf_scope, compact)
+def review_features(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame]:
+    """The fitted featuriser and (pr_review_id, pr_rating, features, compact)
+    of all sampled reviews, for every job on hashed terms.
+
+    ``compact`` leaves out columns that are zero in every review. They can
+    carry no weight in a linear model, which is far smaller without them.
+
+    They are stored once and reused in this application while the review
+    files are unchanged, so no later job tokenises the texts again.
+    """
+    key = (spark.sparkContext.applicationId, root)
     fingerprint = source_fingerprint(spark, root, (PRODUCT_REVIEWS,))
     entry = _FEATURISED.get(key)
     if fingerprint is not None and entry is not None and entry[0] == fingerprint:
         return entry[1]
-    result = featurise_reviews(spark, root, scheme, mode, idf_scope, compact)
-    if fingerprint is not None:
-        _FEATURISED[key] = (fingerprint, result)
-    return result
-
-
-def featurise_reviews(spark: SparkSession, root: str, scheme: str = "binary",
-                      mode: str = "hash", idf_scope: str = "sample", compact: bool = False):
-    """Featurise sampled reviews and split them 60/40.
-
-    ``idf_scope="sample"`` learns the IDF (and, in vocabulary mode, the
-    vocabulary) over all sampled reviews, test reviews included;
-    ``"train"`` learns them from training reviews only, so test text does
-    not leak into the features. Rows with a NULL label are dropped after
-    featurising. The featurised rows are written once to the work folder, so
-    training, scoring and metrics scan compact sparse vectors instead of
-    tokenising every text again.
-
-    With ``compact`` the vectors keep only the columns that occur in some
-    sampled review: a column that is zero in every row can carry no weight in
-    a linear model, so dropping it leaves predictions unchanged while the
-    model, and the statistics summed in every iteration, shrink from the hash
-    width to the number of distinct buckets seen. Naive Bayes does not use
-    it, since its smoothing counts every column. Returns (featuriser model,
-    train, test, class count).
-    """
-    labelled, num_classes = _labelled_sample(spark, root, scheme)
-    keep = [KEY, "label", "features"]
-    if idf_scope == "sample":
-        featurizer = text_featurizer(TEXT, mode).fit(labelled)
-        data = featurizer.transform(labelled).where(F.col("label").isNotNull())
-        columns = occurring_columns(featurizer) if compact else None
-        if columns is not None:
-            slicer = VectorSlicer(inputCol="features", outputCol="compact", indices=columns)
-            data = slicer.transform(data).drop("features").withColumnRenamed("compact", "features")
-        train, test = _split(materialize(data.select(*keep), "text_features"))
-    elif idf_scope == "train":
-        train_raw, _ = _split(labelled.where(F.col("label").isNotNull()))
-        featurizer = text_featurizer(TEXT, mode).fit(train_raw)
-        sided = keyed_split(featurizer.transform(labelled.where(F.col("label").isNotNull())),
-                            KEY, (0.6, 0.4), SPLIT_SEED).select(*keep, "side")
-        stored = materialize(sided, "text_features")
-        train = stored.where(F.col("side") == "train").drop("side")
-        test = stored.where(F.col("side") == "test").drop("side")
+    sample = build_review_sample(_reviews(spark, root))
+    featurizer = text_featurizer(TEXT).fit(sample)
+    data = featurizer.transform(sample).select(KEY, "pr_rating", "features")
+    occurring = [i for i, n in enumerate(featurizer.stages[-1].docFreq) if n > 0]
+    if 0 < len(occurring) < SLICED_COLUMNS:
+        data = VectorSlicer(inputCol="features", outputCol="compact", indices=occurring).transform(data)
     else:
-        raise ValueError(f"unknown idf scope {idf_scope!r}")
-    train = _with_class_count(train, num_classes)
-    test = _with_class_count(test, num_classes)
-    return featurizer, train, test, num_classes
+        data = data.withColumn("compact", F.col("features"))
+    found = featurizer, materialize(data, "text_features")
+    if fingerprint is not None:
+        _FEATURISED[key] = (fingerprint, found)
+    return found
 
 
-def _width(featurizer: PipelineModel) -> int:
-    """The feature-vector width of a fitted text featuriser."""
-    terms = featurizer.stages[1]
-    return len(terms.vocabulary) if hasattr(terms, "vocabulary") else terms.getNumFeatures()
+def text_training_data(spark: SparkSession, root: str, scheme: str = "binary", vectors: str = "features"):
+    """(featuriser, train, test, class count) for one way to label ratings.
 
+    The document frequencies cover all sampled reviews, those for testing
+    and those without a label included.
+    """
+    featurizer, features = review_features(spark, root)
+    num_classes = 2 if scheme == "binary" else 3
+    data = _with_class_count(_labelled(features, scheme).select(
+        KEY, "label", F.col(vectors).alias("features"), "side"), num_classes)
+    return (featurizer, data.where(F.col("side") == "train").drop("side"),
+            data.where(F.col("side") == "test").drop("side"), num_classes)
 
-def _bayes(featurizer: PipelineModel, train: DataFrame, num_classes: int):
+
+def _bayes(train: DataFrame, num_classes: int):
     """Naive Bayes over the text features, every class present."""
-    return md.fit_naive_bayes(train, num_classes, _width(featurizer))
+    return md.fit_naive_bayes(train, num_classes, HASH_WIDTH)
 
 
 def _fit(estimator, train: DataFrame):
@@ -195,18 +158,26 @@ def _confusion_job(name: str, scored: DataFrame, num_classes: int) -> DataFrame:
 
 
 def sentiment_bayes_binary(spark: SparkSession, root: str) -> DataFrame:
-    f, train, test, c = text_training_data(spark, root, "binary")
-    return _confusion_job("sentiment_bayes_binary", _bayes(f, train, c).transform(test), c)
+    _, train, test, c = text_training_data(spark, root, "binary")
+    return _confusion_job("sentiment_bayes_binary", _bayes(train, c).transform(test), c)
 
 
 def sentiment_bayes_ternary(spark: SparkSession, root: str) -> DataFrame:
-    f, train, test, c = text_training_data(spark, root, "ternary")
-    return _confusion_job("sentiment_bayes_ternary", _bayes(f, train, c).transform(test), c)
+    _, train, test, c = text_training_data(spark, root, "ternary")
+    return _confusion_job("sentiment_bayes_ternary", _bayes(train, c).transform(test), c)
+
+
+def _term_model(spark: SparkSession, root: str) -> tuple[TermBayes, DataFrame]:
+    """Naive Bayes over all terms of the training reviews, and the test reviews."""
+    sample = _labelled(build_review_sample(_reviews(spark, root)), "binary")
+    stored = materialize(sample.select("label", "side", tokenize(TEXT).alias("tokens")), "labelled_tokens")
+    model = fit_term_bayes(stored.where(F.col("side") == "train").drop("side"), 2)
+    return model, stored.where(F.col("side") == "test").drop("side")
 
 
 def sentiment_bayes_vocab(spark: SparkSession, root: str) -> DataFrame:
-    f, train, test, c = text_training_data(spark, root, "binary", mode="vocab", idf_scope="train")
-    return _confusion_job("sentiment_bayes_vocab", _bayes(f, train, c).transform(test), c)
+    model, test = _term_model(spark, root)
+    return _confusion_job("sentiment_bayes_vocab", materialize(score_terms(test, model), "scored_terms"), 2)
 
 
 def _accuracy_job(train: DataFrame, test: DataFrame, estimator) -> DataFrame:
@@ -217,18 +188,18 @@ def _accuracy_job(train: DataFrame, test: DataFrame, estimator) -> DataFrame:
 
 
 def sentiment_logistic_binary(spark: SparkSession, root: str) -> DataFrame:
-    _, train, test, _ = text_training_data(spark, root, "binary", compact=True)
+    _, train, test, _ = text_training_data(spark, root, "binary", "compact")
     return _accuracy_job(train, test, md.logistic(family="binomial"))
 
 
 def sentiment_logistic_ternary(spark: SparkSession, root: str) -> DataFrame:
-    _, train, test, _ = text_training_data(spark, root, "ternary", compact=True)
+    _, train, test, _ = text_training_data(spark, root, "ternary", "compact")
     return _accuracy_job(train, test, md.logistic(family="multinomial"))
 
 
 def sentiment_svm(spark: SparkSession, root: str) -> DataFrame:
     """Fit, save, reload, and score the test reviews with the reloaded model."""
-    _, train, test, _ = text_training_data(spark, root, "binary", compact=True)
+    _, train, test, _ = text_training_data(spark, root, "binary", "compact")
     model = _fit(md.linear_svm(0.01, intercept=False), train)
     reloaded = LinearSVCModel.load(save_model(model, spark, "sentiment_svm"))
     scored = reloaded.transform(test)
@@ -244,8 +215,7 @@ def sentiment_svm(spark: SparkSession, root: str) -> DataFrame:
 def sentiment_model(spark: SparkSession, root: str) -> PipelineModel:
     """The binary naive Bayes model with its tokenizer, hashing and IDF."""
     featurizer, train, _, _ = text_training_data(spark, root, "binary")
-    nb = _bayes(featurizer, train, 2)
-    return PipelineModel(stages=list(featurizer.stages) + [nb])
+    return PipelineModel(stages=[*featurizer.stages, _bayes(train, 2)])
 
 
 def score_reviews(model: PipelineModel, reviews: DataFrame) -> DataFrame:
@@ -266,11 +236,10 @@ def sentiment_scoring_vocab(spark: SparkSession, root: str) -> DataFrame:
     """Score every review with text by the vocabulary model whose vocabulary
     and IDF were learned from training reviews only; terms never seen in
     training are ignored."""
-    featurizer, train, _, _ = text_training_data(spark, root, "binary", mode="vocab",
-                                                 idf_scope="train")
-    nb = _bayes(featurizer, train, 2)
-    return score_reviews(PipelineModel(stages=list(featurizer.stages) + [nb]),
-                         _reviews(spark, root))
+    model, _ = _term_model(spark, root)
+    tokens = _reviews(spark, root).select(KEY, tokenize(TEXT).alias("tokens")).where(F.size("tokens") > 0)
+    positive = 1 / (1 + F.exp(F.col("scores")[0] - F.col("scores")[1]))
+    return score_terms(tokens, model).select(KEY, "prediction", positive.alias("probability_positive"))
 
 
 # ------------------------------------------------------------ topics

@@ -115,3 +115,45 @@ def test_category_rules_confidence_in_range(spark, small_root):
     rules = baskets.category_association_rules(spark, small_root).collect()
     assert all(0.01 <= r["confidence"] <= 1 for r in rules)
     assert all(r["consequent"][0] not in r["antecedent"] for r in rules)
+
+
+def test_rules_reuse_mined_itemsets(spark, small_root, monkeypatch):
+    baskets.market_baskets(spark, small_root)
+    monkeypatch.setattr(baskets, "fit_itemsets", None)  # mining again would fail
+    assert baskets.association_rules(spark, small_root).count() >= 0
+
+
+def test_second_sentiment_job_tokenises_nothing(spark, small_root, monkeypatch):
+    sentiment.sentiment_bayes_binary(spark, small_root)
+    monkeypatch.setattr(sentiment, "text_featurizer", None)  # featurising again would fail
+    row = sentiment.sentiment_logistic_ternary(spark, small_root).first()
+    _, train, test, _ = sentiment.text_training_data(spark, small_root, "ternary")
+    assert (row["n_train"], row["n_test"]) == (train.count(), test.count())
+    assert row["accuracy"] * row["n_test"] == pytest.approx(round(row["accuracy"] * row["n_test"]))
+
+
+def test_sentiment_svm_areas(spark, small_root):
+    row = sentiment.sentiment_svm(spark, small_root).first()
+    assert 0.5 < row["auc_score"] <= 1 and row["auc_label"] <= 1
+
+
+def test_segment_centres_are_means_of_their_nearest_profiles(spark, small_root):
+    rows = segments.profile_vectors(spark, small_root).collect()
+    points = {r["cid"]: np.array(r["features"]) for r in rows}
+    found = segments.segment_kmeans(spark, small_root).collect()
+    place = {f: j for j, f in enumerate(segments.PROFILE_FEATURES)}
+    centres = np.zeros((1 + max(r["cluster"] for r in found), 10))
+    for r in found:
+        centres[r["cluster"], place[r["feature"]]] = r["value"]
+    seen = np.array([p[:10] for p in points.values()])
+    nearest = ((seen[:, None] - centres[None]) ** 2).sum(-1).argmin(1)
+    for k in set(nearest.tolist()):
+        assert np.allclose(seen[nearest == k].mean(0), centres[k], rtol=1e-3, atol=1e-9)
+
+    kept = {r["cid"]: r["cluster"] for r in segments.segment_kmeans_restarts(spark, small_root).collect()}
+    seen, cluster = np.array([points[c] for c in kept]), np.array(list(kept.values()))
+    names = np.unique(cluster)
+    means = np.array([seen[cluster == k].mean(0) for k in names])
+    away = ((seen[:, None] - means[None]) ** 2).sum(-1)
+    own = away[np.arange(len(seen)), np.searchsorted(names, cluster)]
+    assert np.allclose(own, away.min(1), rtol=1e-3)
