@@ -27,20 +27,27 @@ def _word_hashes(line: Column) -> Column:
     return F.transform(F.split(F.btrim(F.lower(line), F.lit(_SPACE)), f"[{_SPACE}]+"), lambda word: F.xxhash64(word))
 
 
+def _places(size: int) -> Column:
+    """How many runs of ``size`` of ``words`` there are. Fewer words are one run
+    of them all; a line without words has none."""
+    return F.when(F.get("words", F.lit(0)) == F.xxhash64(F.lit("")), 0).otherwise(
+        F.greatest(F.size("words") - size + 1, F.lit(1)))
+
+
 def _shingles_at(places: Column, size: int) -> Column:
     """Hashes of the distinct runs of ``size`` of ``words`` that start at ``places``."""
     return F.array_distinct(F.transform(places, lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(-1, size - 1)))))
 
 
 def _early_shingles(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """(__key, first, at, node, early) of all lines of ``size`` words or more.
+    """(__key, first, at, node, early) of all lines with words.
 
     ``node`` stands for the line's words. ``early`` has its first shingles in
     order of their first word's hash: one more than a similar line may lack.
     """
     lines = (docs.select("__key", F.col(key).alias("first"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
              .select("__key", "first", "at", _word_hashes(F.col("line")).alias("words")))
-    n = F.greatest(F.size("words") - size + 1, F.lit(0))
+    n = _places(size)
     lacking = (n - F.ceil(n * percent / 100)).cast("int")
     last = F.get(F.sort_array(F.array_distinct(F.slice("words", F.lit(1), n))), lacking)
     every = F.sequence(F.lit(1), n)
@@ -50,7 +57,7 @@ def _early_shingles(docs: DataFrame, key: str, text: str, size: int, percent: in
     found = lines.withColumn("last", last).select(
         "__key", "first", "at", F.xxhash64("words").alias("node"),
         F.when(n > 0, _shingles_at(early, size)).alias("early"))
-    # Stored before short lines go: a filter would split every line twice.
+    # Stored before blank lines go: a filter would split every line twice.
     return materialize(found, "lines").where(F.col("early").isNotNull())
 
 
@@ -62,8 +69,9 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Lines link when their ``size``-word shingles have a Jaccard similarity of
     ``percent`` in a hundred or more, A-Z in lower case. Of all lines that links
     connect, within and across texts, the first one stays: that of the smallest
-    ``key`` (null first), then the highest in its text. Lines of fewer than
-    ``size`` words, such as headings and blank lines, always stay.
+    ``key`` (null first), then the highest in its text. A line of fewer than
+    ``size`` words, such as a heading, is one shingle of all its words. Lines
+    without words always stay.
 
     Every row stays, even if no line of it does; its text is empty then. A null
     text stays null with 0 lines. Rows that repeat both key and text count as
@@ -87,7 +95,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
              .select("nodes", F.posexplode(F.split(text, "\n")).alias("at", "line"))
              .select(F.col("nodes")[F.col("at")].alias("node"), "line").where("node IS NOT NULL")
              .select("node", _word_hashes(F.col("line")).alias("words")))
-    everywhere = F.sequence(F.lit(1), F.size("words") - size + 1)
+    everywhere = F.sequence(F.lit(1), _places(size))
     sets = materialize(found.select("node", _shingles_at(everywhere, size).alias("shingles")), "sets")
     groups = connected_components(similar_links(sets, percent))
     members = materialize(lines.select("__key", "first", "at", "node").join(groups, "node", "left")

@@ -100,11 +100,17 @@ def test_later_copies_of_lines_go(docs, rows, empty):
     found = {(r["doc_id"], r["n_lines"], r["n_removed"]): r["text"] for r in remove_repeated_lines(docs).collect()}
     first = next(t for k, t in rows if k == 15).split("\n")
     assert found[15, 3, 1] == "\n".join(first[:2])  # the third line repeats the first in capitals
-    assert found[7, 0, 0] is None and found[11, 1, 0] == found[12, 1, 0] == "two words"
+    assert found[7, 0, 0] is None and found[11, 1, 0] == "two words" and found[12, 1, 1] == ""
     assert found[9, 1, 1] == "" and found[5, 1, 1] == ""  # document 3 holds a line nearly like theirs
     assert remove_repeated_lines(empty).count() == 0
 
 
+def test_later_copies_of_short_lines_go(spark):
+    texts = ["Contents\n\none two three four", "contents\n\n \nOne  two three four\none two three", "two\ncontents"]
+    found = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), DOCS)).orderBy("doc_id").collect()
+    assert [r["text"] for r in found] == [texts[0], "\n \none two three", "two"]
+
+
 def test_similar_lines_equal_brute_force(spark):
     pick, lines = random.Random(7), []
     for seed in range(12):  # lines with edits at either end, in the middle, and repeated words
