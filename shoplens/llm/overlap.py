@@ -69,9 +69,14 @@ class WindowIndex:
         self.lengths = np.array([len(words[i]) for i in order], dtype=np.int64)
         self.firsts = np.concatenate([[0], np.cumsum(self.lengths)])
         self.words = np.concatenate([words[i] for i in order]).view(np.uint64)
-        # Shorter windows than a shingle are one shingle of all their words.
-        self.shingles, self.bounds = shingle_hashes(self.words, self.firsts, SHINGLE)
-        self.sizes = sorted({int(min(SHINGLE, n)) for n in self.lengths})
+        # Shorter windows than a shingle are one shingle of all their words. It is
+        # hashed by its own size, as documents are searched for it.
+        sizes = np.minimum(self.lengths, SHINGLE)
+        self.sizes = np.unique(sizes).tolist()
+        ends = np.searchsorted(sizes, self.sizes, side="right").tolist()
+        self.shingles = np.concatenate([shingle_hashes(self.words, self.firsts[a:b + 1], size)[0]
+                                        for size, a, b in zip(self.sizes, [0, *ends], ends)])
+        self.bounds = np.concatenate([[0], np.cumsum(self.lengths - sizes + 1)])
         self.keys = np.unique(self.shingles)
 
     def choose(self, counts: np.ndarray) -> None:

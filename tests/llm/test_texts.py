@@ -152,6 +152,14 @@ def test_overlap_spans_equal_brute_force(spark, docs, rows, empty):
     assert find_overlaps(empty, table).count() == 0
 
 
+def test_short_items_are_found_inside_documents(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "b"), (3, "d c")], DOCS)
+    items = spark.createDataFrame([("one", "B"), ("two", "c d"), ("three", "d e f"), ("none", "f a")], "item_id string, text string")
+    found = {r["doc_id"]: ([tuple(s) for s in r["overlap"]["spans"]], r["overlap"]["items"])
+             for r in find_overlaps(docs, items).collect()}
+    assert found == {1: ([(1, 6)], ["one", "three", "two"]), 2: ([(0, 1)], ["one"]), 3: ([], [])}
+
+
 def test_tokens_equal_the_library(docs, rows, empty):
     from tokenizers import Tokenizer
 
