@@ -12,9 +12,12 @@ fixed number, go to every worker. Rarer ones are found by a join on hashes.
 
 from __future__ import annotations
 
+import math
 import uuid
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +32,10 @@ from shoplens.sources.storage import materialize
 
 #: Most units whose counts are sent to every worker (16 bytes each).
 FREQUENT_UNITS = 1 << 20
-# Longer words are scored in parts of this many bytes.
-PART_BYTES = 64
+# Longer words are read one at a time instead of side by side.
+LONG_BYTES = 64
+# Positions of a long word whose pieces are looked up at once.
+LOOKED_UP = 1 << 12
 # Rounds in which the scores of subword pieces are fitted to the training words.
 REFINEMENTS = 2
 # Words whose pieces are found together, in bytes.
@@ -79,13 +84,20 @@ class Pieces:
         # The next piece starts a new word with probability words / total.
         return np.log(first / words * (words / total)), np.log(inner / total)
 
-    def lattice(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, later: np.ndarray,
+    def held(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are those of pieces, and of which ones."""
+        # Most spans are no piece; the top bits of their hash tell.
+        rows = np.flatnonzero(self.some[(hashes >> _TOP).astype(np.intp)])
+        near = np.minimum(np.searchsorted(self.keys, hashes[rows]), len(self.keys) - 1)
+        hit = self.keys[near] == hashes[rows]
+        return rows[hit], near[hit]
+
+    def lattice(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                 counts: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
-        """Log of the summed probability of all readings of each span; where
-        ``later`` is true, the span continues a word. ``counts`` takes up how
-        often each piece is expected at word starts and later."""
+        """Log of the summed probability of all readings of each word. ``counts``
+        takes up how often each piece is expected at word starts and later."""
         order = np.argsort(starts - ends, kind="stable")  # the longest first
-        starts, sizes, later = starts[order], (ends - starts)[order], later[order]
+        starts, sizes = starts[order], (ends - starts)[order]
         most = int(sizes.max(initial=0))
         upto = np.full((most + 1, len(starts)), -np.inf)
         upto[0] = 0
@@ -94,15 +106,8 @@ class Pieces:
         for end in range(1, most + 1):
             at = starts[:reach[end]] + end
             for size in range(1, min(end, self.longest) + 1):
-                found = span_hashes(sums, at - size, at)
-                # Most spans are no piece; the top bits of their hash tell.
-                rows = np.flatnonzero(self.some[(found >> _TOP).astype(np.intp)])
-                near = np.minimum(np.searchsorted(self.keys, found[rows]), len(self.keys) - 1)
-                hit = self.keys[near] == found[rows]
-                rows, near = rows[hit], near[hit]
-                score = self.inner[near]
-                if size == end:
-                    score = np.where(later[rows], score, self.first[near])
+                rows, near = self.held(span_hashes(sums, at - size, at))
+                score = (self.first if size == end else self.inner)[near]
                 upto[end, rows] = np.logaddexp(upto[end, rows], upto[end - size, rows] + score)
                 if counts:
                     edges.append((end, size, rows, near, score))
@@ -112,23 +117,64 @@ class Pieces:
             after[sizes, np.arange(len(starts))] = 0
             for end, size, rows, near, score in reversed(edges):
                 share = np.exp(upto[end - size, rows] + score + after[end, rows] - whole[rows])
-                starting = (size == end) & ~later[rows]
-                for own, mask in zip(counts, (starting, ~starting)):
-                    own += np.bincount(near[mask], weights=share[mask], minlength=len(own))
+                own = counts[0 if size == end else 1]
+                own += np.bincount(near, weights=share, minlength=len(own))
                 after[end - size, rows] = np.logaddexp(after[end - size, rows], after[end, rows] + score)
         out = np.empty(len(starts))
         out[order] = whole
         return out
 
+    def edges(self, sums: np.ndarray, start: int, low: int, high: int
+              ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces of the word at ``start`` that end after its byte ``low`` and up
+        to ``high``, by their end: (end, size, piece, score)."""
+        found = []
+        for size in range(1, min(high, self.longest) + 1):
+            ends = np.arange(max(low + 1, size), high + 1)
+            rows, near = self.held(span_hashes(sums, start + ends - size, start + ends))
+            found.append((ends[rows], np.full(len(rows), size), near))
+        end, size, near = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(end, kind="stable")
+        end, size, near = end[order], size[order], near[order]
+        return end, size, near, np.where(size == end, self.first[near], self.inner[near])
+
+    def long_word(self, sums: np.ndarray, start: int, length: int,
+                  counts: tuple[np.ndarray, np.ndarray] | None = None) -> float:
+        """``lattice`` for one word of any length: 8 bytes for each of its own."""
+        blocks = [(low, min(low + LOOKED_UP, length)) for low in range(0, length, LOOKED_UP)]
+        upto = array("d", [0.0])
+        for low, high in blocks:
+            end, size, _, score = self.edges(sums, start, low, high)
+            cuts = np.searchsorted(end, np.arange(low + 1, high + 2)).tolist()
+            before, score = (end - size).tolist(), score.tolist()
+            for a, b in pairwise(cuts):
+                ways = [upto[i] + x for i, x in zip(before[a:b], score[a:b])]
+                most = max(ways)
+                upto.append(most + math.log(sum(math.exp(x - most) for x in ways)))
+        if counts:
+            after = array("d", [-math.inf]) * length + array("d", [0.0])
+            for low, high in reversed(blocks):
+                end, size, near, score = self.edges(sums, start, low, high)
+                before = end - size
+                for i, j, x in zip(before[::-1].tolist(), end[::-1].tolist(), score[::-1].tolist()):
+                    more, less = after[j] + x, after[i]
+                    if more < less:
+                        more, less = less, more
+                    after[i] = more + math.log1p(math.exp(less - more))
+                share = np.exp(np.frombuffer(upto)[before] + score + np.frombuffer(after)[end] - upto[-1])
+                for own, mask in zip(counts, (before == 0, before > 0)):
+                    own += np.bincount(near[mask], weights=share[mask], minlength=len(own))
+        return upto[-1]
+
     def words(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray,
               counts: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
-        """``lattice`` for whole words, very long ones in parts."""
-        parts = -(-(ends - starts) // PART_BYTES)
-        owner = np.repeat(np.arange(len(starts)), parts)
-        nth = np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)
-        first = starts[owner] + nth * PART_BYTES
-        found = self.lattice(sums, first, np.minimum(first + PART_BYTES, ends[owner]), nth > 0, counts)
-        return np.bincount(owner, weights=found, minlength=len(starts))
+        """``lattice`` for words of any length."""
+        long = ends - starts > LONG_BYTES
+        out = np.empty(len(starts))
+        out[~long] = self.lattice(sums, starts[~long], ends[~long], counts)
+        for i in np.flatnonzero(long).tolist():
+            out[i] = self.long_word(sums, int(starts[i]), int(ends[i] - starts[i]), counts)
+        return out
 
 
 _held: dict[str, Pieces] = {}

@@ -7,11 +7,12 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shoplens.llm.language import fit_language_model, identify_languages
-from shoplens.llm.likelihood import fit_unit_model, score_texts
+from shoplens.llm.likelihood import Pieces, fit_unit_model, score_texts, units
 from shoplens.llm.lines import remove_repeated_lines
 from shoplens.llm.merges import encode_decode
 from shoplens.llm.overlap import find_overlaps
@@ -199,6 +200,17 @@ def test_likelihood_is_a_probability_and_prefers_real_text(spark, docs, rows, em
     assert score_texts(new, blank).where("score < 0").count() == 2
 
 
+def test_long_words_count_all_their_readings():
+    table = Pieces(vocabulary("piece_bpe_32k.model"))
+    texts = ["https://example.org/" + "information-about-weather/" * 9, "天気予報によると明日は晴れです" * 8, "short", "x" * 5000]
+    data = " ".join(texts).encode()
+    own = units(np.frombuffer(data, dtype=np.uint8), np.array([0, len(data)]))
+    counts = [(np.zeros(len(table.keys)), np.zeros(len(table.keys))) for _ in range(2)]
+    found = table.words(own.sums, own.starts, own.ends, counts[0])
+    assert np.allclose(found, table.lattice(own.sums, own.starts, own.ends, counts[1]), rtol=1e-9)
+    assert np.allclose(counts[0], counts[1], rtol=1e-6) and np.isclose(counts[0][0].sum(), len(texts))
+
+
 def test_languages_are_told_apart_on_held_out_rows(spark, data_root):
     table = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     model = fit_language_model(table.where("doc_id % 4 != 2"))
