@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.components import connected_components
-from shoplens.llm.set_join import similar_links
+from shoplens.llm.set_join import similar_to_earlier
 from shoplens.sources.storage import materialize
 
 
@@ -66,10 +65,10 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """``docs`` with ``text`` less its repeated lines, and ``n_lines`` and
     ``n_removed`` (long).
 
-    Lines link when their ``size``-word shingles have a Jaccard similarity of
-    ``percent`` in a hundred or more, A-Z in lower case. Of all lines that links
-    connect, within and across texts, the first one stays: that of the smallest
-    ``key`` (null first), then the highest in its text. A line of fewer than
+    A line goes if its ``size``-word shingles have a Jaccard similarity of
+    ``percent`` in a hundred or more, A-Z in lower case, with those of an earlier
+    line of any text, whether that one stays or not. Earlier is what has the
+    smaller ``key`` (null first), then what is higher in its text. A line of fewer than
     ``size`` words, such as a heading, is one shingle of all its words. Lines
     without words always stay.
 
@@ -97,13 +96,14 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
              .select("node", _word_hashes(F.col("line")).alias("words")))
     everywhere = F.sequence(F.lit(1), _places(size))
     sets = materialize(found.select("node", _shingles_at(everywhere, size).alias("shingles")), "sets")
-    groups = connected_components(similar_links(sets, percent))
-    members = materialize(lines.select("__key", "first", "at", "node").join(groups, "node", "left")
-                          .withColumn("group", F.coalesce("component", "node")), "members")
     rank = F.struct(F.col("first").isNotNull().alias("known"), "first", "__key", "at")
-    stay = materialize(members.groupBy("group").agg(F.min(rank).alias("stay"), F.count("*").alias("size"))
-                       .where("size > 1").drop("size"), "stay")
-    later = members.join(stay, "group").where(rank != F.col("stay"))
+    firsts = materialize(lines.groupBy("node").agg(F.min(rank).alias("rank"), F.count("*").alias("size"))
+                         .join(some.withColumn("near", F.lit(True)), "node", "left").where("size > 1 OR near"), "firsts")
+    similar = similar_to_earlier(sets, firsts.where("near").select("node", "rank"), percent)
+    # The first line of a kind stays unless it resembles an earlier one.
+    stay = materialize(firsts.join(similar.withColumn("similar", F.lit(True)), "node", "left").where("size > 1 OR similar")
+                       .select("node", F.when(F.col("similar").isNull(), F.col("rank")).alias("stay")), "stay")
+    later = lines.join(stay, "node").where(~rank.eqNullSafe(F.col("stay")))
     removed = materialize(later.groupBy("__key").agg(F.collect_set("at").alias("__removed")), "removed")
     rows = docs.join(removed, "__key", "left")
     parts = F.split(text, "\n")

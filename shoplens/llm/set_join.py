@@ -180,9 +180,12 @@ def _parity(part: int) -> Column:
                   "bits ^ shiftleft(1L, CAST(shiftright(s, 2) & 63 AS INT)), bits))")
 
 
-def similar_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets of a group, though not every
-    pair of it. ``sets`` has a long ``node`` and its distinct ``shingles``."""
+_BITS = [f"bits{i}" for i in range(4)]
+
+
+def _rare_lists(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set under those of its rarest shingles ``s`` of which any similar set
+    holds one, with what ``_possible`` needs to know."""
     single = sets.select("node", F.explode("shingles").alias("s"))
     often = materialize(single.groupBy("s").agg(F.count("*").alias("df")).where("df > 1"), "frequencies")
     n = F.size("shingles")
@@ -192,12 +195,25 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
     # n - ceil(n * percent / 100) + 1. Those that no other set holds come first.
     first = n - F.ceil(n * percent / 100) + 1
     alone = n - F.size("common")
-    bits = [f"bits{i}" for i in range(4)]
-    lists = materialize(
-        sets.join(common, "node").where(first > alone).withColumns({b: _parity(i) for i, b in enumerate(bits)})
-        .select("node", n.alias("n"), alone.alias("alone"), *bits,
+    return materialize(
+        sets.join(common, "node").where(first > alone).withColumns({b: _parity(i) for i, b in enumerate(_BITS)})
+        .select("node", n.alias("n"), alone.alias("alone"), *_BITS,
                 F.posexplode(F.slice("common", F.lit(1), (first - alone).cast("int"))).alias("at", "c"))
-        .select("node", "n", "alone", *bits, (F.col("at") + F.col("alone")).alias("at"), F.col("c.s").alias("s")), "lists")
+        .select("node", "n", "alone", *_BITS, (F.col("at") + F.col("alone")).alias("at"), F.col("c.s").alias("s")), "lists")
+
+
+def _possible(percent: int) -> Column:
+    """Whether two members of a list may link; names of the one end in 1."""
+    reach = F.least(F.col("n") - F.col("at"), F.col("n1") - F.col("at1"))
+    differ = sum(F.bit_count(F.col(b).bitwiseXOR(F.col(f"{b}1"))) for b in _BITS)
+    most = (F.col("n") + F.col("n1") - differ) / 2  # shingles that both may hold
+    return _enough(reach, "n", "n1", percent) & _enough(most, "n", "n1", percent)
+
+
+def similar_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets of a group, though not every
+    pair of it. ``sets`` has a long ``node`` and its distinct ``shingles``."""
+    lists = _rare_lists(sets, percent)
     # The most typical member of a list has the fewest shingles of its own.
     typical = materialize(lists.groupBy("s").agg(
         F.min(F.struct(F.col("alone") / F.col("n"), "node"))["node"].alias("b"),
@@ -213,16 +229,44 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
                        .agg(F.max_by("component", F.struct("k", "component")).alias("main"), F.count("*").alias("groups"))
                        .where("groups > 1").select("s", "main"), "main")
     mixed = materialize(placed.join(main, "s"), "mixed")
-    one = mixed.where("component != main").select("s", *(F.col(c).alias(f"{c}1") for c in ("node", "n", "at", "component", *bits)))
-    reach = F.least(F.col("n") - F.col("at"), F.col("n1") - F.col("at1"))
-    differ = sum(F.bit_count(F.col(b).bitwiseXOR(F.col(f"{b}1"))) for b in bits)
-    most = (F.col("n") + F.col("n1") - differ) / 2  # shingles that both may hold
-    pairs = (one.join(mixed, "s").where((F.col("component") != F.col("component1")) & _enough(reach, "n", "n1", percent)
-                                        & _enough(most, "n", "n1", percent))
+    one = mixed.where("component != main").select("s", *(F.col(c).alias(f"{c}1") for c in ("node", "n", "at", "component", *_BITS)))
+    pairs = (one.join(mixed, "s").where((F.col("component") != F.col("component1")) & _possible(percent))
              .select(F.least("node", "node1").alias("a"), F.greatest("node", "node1").alias("b")).distinct())
     return near.union(_verified(pairs, sets, percent))
 
 
+def similar_to_earlier(sets: DataFrame, order: DataFrame, percent: int) -> DataFrame:
+    """Each ``node`` of ``sets`` that is similar to one of a smaller ``rank``;
+    ``order`` has the rank of every node.
+
+    Most are known from the links that connect a group, or by a comparison with
+    the first of the group. The others are compared with the earlier members of
+    their group that share a rare shingle with them.
+    """
+    links = materialize(similar_links(sets, percent), "links")
+    ranked = materialize(connected_components(links).join(order, "node"), "ranked")
+    one = ranked.select(F.col("node").alias("a"), F.col("rank").alias("rank1"))
+    two = ranked.select(F.col("node").alias("b"), "rank")
+    linked = links.join(one, "a").join(two, "b").select(F.when(F.col("rank") > F.col("rank1"), F.col("b")).otherwise(F.col("a")).alias("node"))
+    known = materialize(linked.distinct(), "known")
+    firsts = ranked.groupBy("component").agg(F.min_by("node", "rank").alias("b"))
+    others = materialize(ranked.join(known, "node", "left_anti").join(firsts, "component").where("node != b"), "others")
+    near = materialize(_verified(others.select(F.col("node").alias("a"), "b"), sets, percent).select(F.col("a").alias("node")), "near")
+    known = known.union(near)
+    left = materialize(others.join(near, "node", "left_anti").select("node", "component"), "left")
+    if left.isEmpty():
+        return known
+    members = ranked.join(left.select("component").distinct(), "component")
+    lists = _rare_lists(sets.join(members.select("node"), "node"), percent)
+    placed = materialize(lists.join(members, "node"), "placed")
+    later = placed.join(left.select("node"), "node").select(
+        "s", *(F.col(c).alias(f"{c}1") for c in ("node", "n", "at", "component", "rank", *_BITS)))
+    pairs = (later.join(placed, "s").where((F.col("component") == F.col("component1")) & (F.col("rank") < F.col("rank1"))
+                                           & _possible(percent))
+             .select(F.col("node1").alias("a"), F.col("node").alias("b")).distinct())
+    return known.union(_verified(pairs, sets, percent).select(F.col("a").alias("node")).distinct())
+
+
 def _grouped(rows: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """(id, key, n, node) for each row of (key, text, id), and (node, component)."""
     kind = rows.schema["id"].dataType.simpleString()

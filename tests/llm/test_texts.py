@@ -118,16 +118,14 @@ def test_similar_lines_equal_brute_force(spark):
         base = words(seed, pick.randint(5, 60)) + ["again"] * (seed % 3 * 4)
         lines += [base, base[1:], base[:-2] + ["end"], base[:len(base) // 2] + ["new"] + base[len(base) // 2 + 1:]]
     pick.shuffle(lines)
-    sets = [{tuple(own[i:i + 5]) for i in range(len(own) - 4)} for own in lines]
-    group = list(range(len(lines)))
-    for a in range(len(lines)):
-        for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                old, new = max(group[a], group[b]), min(group[a], group[b])
-                group = [new if g == old else g for g in group]
+    for seed in range(20, 26):  # chains: the last line is like the others, which are not all like each other
+        base = words(seed, 60)
+        lines += [base[5:] + ["x"], base[:-5] + ["y"], base[8:], base[:-8], base]
+    sets = [{tuple(own[i:i + 5]) for i in range(max(1, len(own) - 4))} for own in lines]
+    later = {a for a in range(len(lines)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
     table = spark.createDataFrame([(i, " ".join(own)) for i, own in enumerate(lines)], DOCS)
     found = {r["doc_id"] for r in remove_repeated_lines(table).where("n_removed > 0").collect()}
-    assert found == {i for i, g in enumerate(group) if g != i} and found
+    assert found == later and found
 
 
 def test_overlap_spans_equal_brute_force(spark, docs, rows, empty):
