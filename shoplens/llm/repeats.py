@@ -1,15 +1,16 @@
 """Removal of long strings that repeat, wherever they start.
 
 A suffix array would sort every position of every text. Here positions are put
-into buckets and only buckets with more than one member are refined, each time
-by the bucket identifiers of later offsets, which earlier steps have computed:
-32 bytes name a bucket, two of those name 64 bytes, and then the full length. Identifiers are hashes, so they agree between tasks.
+into buckets, and only buckets that hold different texts are looked at again,
+once, by a hash of each full string. It is put together inside the text from
+hashes of 32-byte pieces, so no sort needs the outcome of another one. Hashes
+depend on content alone, so they agree between tasks.
 
 The first buckets hold anchors. The anchor of a string is its 32-byte piece
 with the least hash, so equal strings have equal anchors at equal places, and
 neighbouring strings mostly share theirs. Such a block of neighbours is one row.
 If its whole text occurs earlier, all its strings do. Only blocks that share an
-anchor with a different block are refined into single strings.
+anchor with a different block are split into single strings.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ _ADDED = ("kept", "n_bytes", "n_removed", "n_spans")
 
 
 def identifiers(pieces: np.ndarray, length: int) -> np.ndarray:
-    """Bucket identifiers of all strings of ``length`` bytes, by doubling those
+    """Hashes of all strings of ``length`` bytes, by doubling those
     of ``PIECE`` bytes."""
     size, names = PIECE, pieces
     while size < length:
