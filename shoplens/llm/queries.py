@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.language import fit_language_model, identify_languages
+from shoplens.llm.lexical_search import search_documents
 from shoplens.llm.lines import remove_repeated_lines
 from shoplens.llm.merges import encode_decode
 from shoplens.llm.likelihood import fit_unit_model, score_texts
@@ -122,3 +123,8 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     return cut.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                       F.col("slot").cast("long").alias("slot"),
                       F.lit(None).cast("int").alias("grown_shard"))
+
+
+def item_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return search_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
