@@ -20,6 +20,7 @@ from shoplens.llm.likelihood import fit_unit_model, score_texts
 from shoplens.llm.neighbors import nearest_neighbors
 from shoplens.llm.overlap import find_overlaps
 from shoplens.llm.repeats import remove_repeated_strings
+from shoplens.llm.secret_scan import scan_secrets
 from shoplens.llm.set_join import near_duplicates
 from shoplens.llm.sharding import byte_shards
 from shoplens.llm.token_counts import token_counts
@@ -128,3 +129,18 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def item_documents(spark: SparkSession, root: str) -> DataFrame:
     """The 50 documents that best match the words of each benchmark item."""
     return search_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in each document: counts of the known forms and all spans."""
+    found = scan_secrets(_table(spark, root, "documents").select("doc_id", "text"))
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def spans(rows: F.Column) -> F.Column:
+        return F.array_join(F.transform(rows, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    known = F.filter("secrets", lambda s: s["kind"] != "novel")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(spans(known), 256).alias("base_sha256"), spans(F.col("secrets")).alias("spans"))
