@@ -10,7 +10,8 @@ import os
 
 import pytest
 
-from shoplens.plans import baskets, exports, features, interest, segments, sentiment
+from shoplens.plans import (baskets, complaints, exports, features, interest, journeys, recommendations,
+                            segments, sentiment)
 from shoplens.streaming import clicks
 from tests.conftest import bag, duck_for
 
@@ -44,6 +45,12 @@ CASES = {
     "sentiment_bayes_vocab": (sentiment.sentiment_bayes_vocab, sentiment.SENTIMENT_BAYES_VOCAB_SQL),
     "sentiment_scoring_vocab": (sentiment.sentiment_scoring_vocab,
                                 sentiment.SENTIMENT_SCORING_VOCAB_SQL),
+    "also_bought_items": (recommendations.also_bought_items, recommendations.ALSO_BOUGHT_ITEMS_SQL),
+    "customer_recommendations": (recommendations.customer_recommendations,
+                                 recommendations.CUSTOMER_RECOMMENDATIONS_SQL),
+    "complaint_terms": (complaints.complaint_terms, complaints.COMPLAINT_TERMS_SQL),
+    "viewed_before_buying": (journeys.viewed_before_buying, journeys.VIEWED_BEFORE_BUYING_SQL),
+    "repurchase_curve": (journeys.repurchase_curve, journeys.REPURCHASE_CURVE_SQL),
     "labeled_examples": (interest.labeled_examples, interest.LABELED_EXAMPLES_SQL),
     "row_index": (interest.row_index, interest.ROW_INDEX_SQL),
     "ordered_split": (interest.ordered_split, interest.ORDERED_SPLIT_SQL),
