@@ -63,20 +63,11 @@ def naive_bayes_tables(spark: SparkSession, model, feature_names: Sequence[str])
     return spark.createDataFrame(rows, "class int, prior double, feature string, conditional double")
 
 
-def linear_coefficients(spark: SparkSession, model, feature_names: Sequence[str],
-                        with_class: bool = True) -> DataFrame:
-    """Class-1 weights of a binary model (class 0 is the all-zero reference);
-    for a multinomial model, each class's weights minus class 0's."""
-    matrix = model.coefficientMatrix.toArray()
-    if matrix.shape[0] > 1:
-        matrix = matrix - matrix[0]
-        classes = range(1, matrix.shape[0])
-    else:
-        classes = [1]
-        matrix = np.vstack([np.zeros(matrix.shape[1]), matrix[0]])
-    rows = [(c, name, float(matrix[c, j])) for c in classes for j, name in enumerate(feature_names)]
-    df = spark.createDataFrame(rows, "class int, feature string, weight double")
-    return df if with_class else df.drop("class")
+def linear_coefficients(spark: SparkSession, weights: Sequence[float], feature_names: Sequence[str]) -> DataFrame:
+    """``(class, feature, weight)`` of a two-class model: the weights of class 1
+    (class 0 is the all-zero reference)."""
+    rows = [(1, name, float(w)) for name, w in zip(feature_names, weights)]
+    return spark.createDataFrame(rows, "class int, feature string, weight double")
 
 
 def tree_nodes(spark: SparkSession, model, feature_names: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
+from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LinearSVCModel, LogisticRegression,
                                        MultilayerPerceptronClassifier, NaiveBayes,
                                        NaiveBayesModel)
 from pyspark.ml.clustering import LDA, GaussianMixture, KMeans, KMeansModel
@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from shoplens.operators.partitioning import fit_on_cached
+
 DEFAULT_SEED = 112
 PLACEHOLDER_WEIGHT = 1e-12
 
@@ -63,6 +65,22 @@ def linear_svm(reg: float = 0.01, intercept: bool = False, max_iter: int = 100)
                      maxIter=max_iter)
 
 
+def fit_hinge_svm(train: DataFrame, num_features: int, reg: float = 0.01) -> LinearSVCModel:
+    """The hinge-loss SVM without intercept, constant feature columns included.
+
+    Spark gives a column without variance the weight 0, though without an
+    intercept such a column matters. Two rows of zeros, one of each class, give
+    it some: their loss is the same for all weights, so only the penalty has to
+    be scaled to the two rows more.
+    """
+    spark = train.sparkSession
+    rows = train.select(F.col("label").cast("double").alias("label"), "features")
+    zeros = spark.createDataFrame([(float(c), SparseVector(num_features, {})) for c in (0, 1)],
+                                  StructType([StructField("label", DoubleType()), StructField("features", VectorUDT())]))
+    n = rows.count()
+    return fit_on_cached(linear_svm(reg * n / (n + 2)), rows.unionByName(zeros))
+
+
 def decision_tree(max_depth: int = 7, max_bins: int = 32, seed: int = DEFAULT_SEED) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=max_bins,
                                   seed=seed)

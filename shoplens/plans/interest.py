@@ -29,7 +29,7 @@ from shoplens.operators.ordering import keyed_split as keyed_split_of
 from shoplens.operators.ordering import ordered_split as ordered_split_of
 from shoplens.operators.ordering import row_index as row_index_of
 from shoplens.operators.partitioning import fit_on_cached
-from shoplens.operators.squared_hinge import SquaredHingeSVM
+from shoplens.operators.newton import NewtonLogistic, SquaredHingeSVM
 from shoplens.plans.features import AFFINITY_FEATURES, CATEGORY_AFFINITY_SQL, affinity_table
 from shoplens.sources.storage import materialize, save_model
 
@@ -70,6 +70,11 @@ def _bayes(train: DataFrame):
     return md.fit_naive_bayes(train, len(CLASSES), len(AFFINITY_FEATURES))
 
 
+def _hinge(train: DataFrame):
+    """The hinge-loss SVM with penalty 0.01 and no intercept."""
+    return md.fit_hinge_svm(train, len(AFFINITY_FEATURES), 0.01)
+
+
 def _report_accuracy(name: str, scored: DataFrame) -> float:
     row = ev.accuracy(scored).first()
     log.info("%s: test accuracy %.6f over %d rows", name, row["accuracy"] or 0.0, row["n"])
@@ -137,7 +142,7 @@ def interest_bayes(spark: SparkSession, root: str) -> DataFrame:
 
 def interest_logistic(spark: SparkSession, root: str) -> DataFrame:
     train, test = _keyed(affinity_examples(spark, root))
-    scored = _fit(md.logistic(tol=1e-10), train).transform(test)
+    scored = NewtonLogistic().fit(train).transform(test)
     n_train = train.agg(F.count(F.lit(1))).scalar()
     return ev.accuracy(scored).select(n_train.alias("n_train"), F.col("n").alias("n_test"),
                                       "accuracy")
@@ -153,7 +158,7 @@ def _auc_pair(scored: DataFrame) -> DataFrame:
 
 def interest_svm(spark: SparkSession, root: str) -> DataFrame:
     train, test = _keyed(affinity_examples(spark, root))
-    scored = _fit(md.linear_svm(0.01, intercept=False), train).transform(test)
+    scored = _hinge(train).transform(test)
     return _auc_pair(scored)
 
 
@@ -209,11 +214,11 @@ def svm_variant_comparison(spark: SparkSession, root: str) -> DataFrame:
     train = train.persist()
     try:
         n_train = train.count()
-        variants = [("hinge", md.linear_svm(0.01, intercept=False)),
-                    ("hinge_intercept", md.linear_svm(1.0 / max(n_train, 1), intercept=True)),
-                    ("squared_hinge", SquaredHingeSVM(reg=1.0))]
+        variants = [("hinge", _hinge),
+                    ("hinge_intercept", md.linear_svm(1.0 / max(n_train, 1), intercept=True).fit),
+                    ("squared_hinge", SquaredHingeSVM(reg=1.0).fit)]
         with ThreadPoolExecutor(max_workers=len(variants)) as pool:
-            models = list(pool.map(lambda v: v[1].fit(train), variants))
+            models = list(pool.map(lambda v: v[1](train), variants))
     finally:
         train.unpersist()
     parts = [ev.accuracy(model.transform(test)).select(
@@ -247,8 +252,8 @@ def interest_bayes_ordered(spark: SparkSession, root: str) -> DataFrame:
 
 def interest_logistic_ordered(spark: SparkSession, root: str) -> DataFrame:
     train, _ = _ordered(affinity_examples(spark, root))
-    model = _fit(md.logistic(max_iter=1000, tol=1e-12), train)
-    return mt.linear_coefficients(spark, model, AFFINITY_FEATURES, with_class=False)
+    weights = NewtonLogistic().fit(train).weights
+    return mt.linear_coefficients(spark, weights, AFFINITY_FEATURES).drop("class")
 
 
 def svm_squared_ordered(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -299,8 +304,7 @@ def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
 
 def linear_coefficients(spark: SparkSession, root: str) -> DataFrame:
     examples = affinity_examples(spark, root)
-    model = _fit(md.logistic(max_iter=1000, tol=1e-12), examples)
-    return mt.linear_coefficients(spark, model, AFFINITY_FEATURES)
+    return mt.linear_coefficients(spark, NewtonLogistic().fit(examples).weights, AFFINITY_FEATURES)
 
 
 def svm_squared_weights(spark: SparkSession, root: str) -> DataFrame:
@@ -311,7 +315,7 @@ def svm_squared_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def decision_scores(spark: SparkSession, root: str) -> DataFrame:
     examples = affinity_examples(spark, root)
-    scored = _fit(md.linear_svm(0.01, intercept=False), examples).transform(examples)
+    scored = _hinge(examples).transform(examples)
     score = mt.margin(scored)
     return scored.select(KEY, score.alias("score"), (score > 0).cast("int").alias("prediction"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import model_tables as mt
 from shoplens.operators import models as md
 from shoplens.operators.features import assemble_features, class_count_metadata
-from shoplens.operators.squared_hinge import SquaredHingeSVM
+from shoplens.operators.newton import NewtonLogistic, SquaredHingeSVM
 
 D = 19
 
@@ -66,13 +66,45 @@ def test_squared_hinge_score_is_linear(spark):
     assert np.allclose(scores, x @ model.weights, atol=1e-9)
 
 
-def test_logistic_gradient_vanishes(spark):
+def _with_constant(x: np.ndarray) -> np.ndarray:
+    x = x.copy()
+    x[:, 5], x[:, 6], x[:, 7] = 2.0, 0.0, x[:, 8]  # constant, empty and repeated columns
+    return x
+
+
+@pytest.mark.parametrize("intercept, reg", [(False, 0.0), (True, 1.0)])
+def test_logistic_gradient_vanishes(spark, intercept, reg):
     x, y = _noisy()
-    model = md.logistic(max_iter=1000, tol=1e-12).fit(_frame(spark, x, y))
-    w = model.coefficients.toArray()
-    p = 1 / (1 + np.exp(-(x @ w)))
-    grad = x.T @ (y - p) / len(y)
-    assert np.max(np.abs(grad)) < 1e-4
+    x = _with_constant(x)
+    model = NewtonLogistic(reg, intercept=intercept).fit(_frame(spark, x, y))
+    off = y - 1 / (1 + np.exp(-(x @ model.weights + model.intercept)))
+    assert np.max(np.abs(x.T @ off - reg * model.weights)) / len(y) < 1e-8
+    assert abs(off.mean()) < 1e-8 if intercept else model.intercept == 0
+
+
+def test_logistic_on_separable_rows_ends(spark):
+    x, y = _separable(n=100)
+    df = _frame(spark, x, y)
+    rows = NewtonLogistic().fit(df).transform(df).collect()
+    assert all(r["prediction"] == r["label"] for r in rows)
+
+
+def test_hinge_svm_weighs_constant_columns(spark):
+    x, y = _noisy(n=400)
+    x = _with_constant(x[:, :9])
+    y = (x[:, 0] + x[:, 1] > 5).astype(float)  # needs the constant column as a threshold
+
+    def objective(w: np.ndarray) -> float:
+        return np.maximum(0, 1 - (2 * y - 1) * (x @ w)).mean() + 0.005 * w @ w
+
+    w = md.fit_hinge_svm(_frame(spark, x, y), 9).coefficients.toArray()
+    best = w.copy()
+    for step in range(1, 20_001):  # subgradient descent from the fitted weights finds nothing better
+        missed = (2 * y - 1) * (x @ best) < 1
+        best = best - (0.01 * best - ((2 * y - 1) * missed) @ x / len(y)) / (0.01 * (step + 10_000))
+        if objective(best) < objective(w) * 0.99:
+            pytest.fail("the fitted weights are not the best")
+    assert w[5] < -0.1 and objective(w) < 0.5
 
 
 def test_linear_svm_separates_and_scores_by_margin(spark):
