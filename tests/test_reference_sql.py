@@ -10,8 +10,8 @@ import os
 
 import pytest
 
-from shoplens.plans import (baskets, complaints, exports, features, interest, journeys, recommendations,
-                            segments, sentiment)
+from shoplens.plans import (baskets, complaints, exports, features, forecasts, interest, journeys,
+                            recommendations, segments, sentiment)
 from shoplens.streaming import clicks
 from tests.conftest import bag, duck_for
 
@@ -51,6 +51,7 @@ CASES = {
     "complaint_terms": (complaints.complaint_terms, complaints.COMPLAINT_TERMS_SQL),
     "viewed_before_buying": (journeys.viewed_before_buying, journeys.VIEWED_BEFORE_BUYING_SQL),
     "repurchase_curve": (journeys.repurchase_curve, journeys.REPURCHASE_CURVE_SQL),
+    "demand_forecast": (forecasts.demand_forecast, forecasts.DEMAND_FORECAST_SQL),
     "labeled_examples": (interest.labeled_examples, interest.LABELED_EXAMPLES_SQL),
     "row_index": (interest.row_index, interest.ROW_INDEX_SQL),
     "ordered_split": (interest.ordered_split, interest.ORDERED_SPLIT_SQL),
