@@ -284,6 +284,11 @@ def _nb_all(spark: SparkSession, root: str):
     return examples, _bayes(examples)
 
 
+def interest_model(spark: SparkSession, root: str) -> NaiveBayesModel:
+    """Naive Bayes of interest over all customers."""
+    return _nb_all(spark, root)[1]
+
+
 def naive_bayes_tables(spark: SparkSession, root: str) -> DataFrame:
     _, model = _nb_all(spark, root)
     return mt.naive_bayes_tables(spark, model, AFFINITY_FEATURES)
@@ -408,7 +413,7 @@ ROC_AREA_SQL = f"""WITH {_RULE_CTE}
 SELECT {_auc_sql("score")} AS auc_score, {_auc_sql("prediction")} AS auc_label"""
 
 
-def _bayes_model_sql(train: str) -> str:
+def bayes_model_sql(train: str) -> str:
     """Naive Bayes log prior and log conditionals (smoothing 1) per class."""
     sums = ", ".join(f"coalesce(sum(t.{c}), 0) AS w{j}" for j, c in enumerate(_X))
     total = " + ".join(f"w{j}" for j in range(len(_X)))
@@ -422,7 +427,7 @@ model AS (SELECT c, ln((n_c + 1.0) / (n + 2.0)) AS lp, {logs} FROM nc, nt)
 """
 
 
-def _bayes_scores_sql(rows: str) -> str:
+def bayes_scores_sql(rows: str) -> str:
     dot = " + ".join(f"x.{c} * m.l{j}" for j, c in enumerate(_X))
     return f"""
 sc AS (SELECT x.wl_customer_id, x.interest,
@@ -433,24 +438,24 @@ sc AS (SELECT x.wl_customer_id, x.interest,
 
 
 NAIVE_BAYES_TABLES_SQL = (
-    f"WITH a AS ({CATEGORY_AFFINITY_SQL}), {_bayes_model_sql('SELECT * FROM a')} "
+    f"WITH a AS ({CATEGORY_AFFINITY_SQL}), {bayes_model_sql('SELECT * FROM a')} "
     + " UNION ALL ".join(
         f"SELECT c AS class, exp(lp) AS prior, '{name}' AS feature, exp(l{j}) AS conditional "
         "FROM model" for j, name in enumerate(_X)))
 
 CLASS_PROBABILITIES_SQL = f"""WITH a AS ({CATEGORY_AFFINITY_SQL}),
-{_bayes_model_sql('SELECT * FROM a')}, {_bayes_scores_sql('SELECT * FROM a')}
+{bayes_model_sql('SELECT * FROM a')}, {bayes_scores_sql('SELECT * FROM a')}
 SELECT wl_customer_id, 0 AS class, 1.0 / (1.0 + exp(s1 - s0)) AS probability FROM sc
 UNION ALL
 SELECT wl_customer_id, 1, 1.0 / (1.0 + exp(s0 - s1)) FROM sc"""
 
 MODEL_SAVE_RELOAD_SQL = f"""WITH a AS ({CATEGORY_AFFINITY_SQL}),
-{_bayes_model_sql('SELECT * FROM a')}, {_bayes_scores_sql('SELECT * FROM a')}
+{bayes_model_sql('SELECT * FROM a')}, {bayes_scores_sql('SELECT * FROM a')}
 SELECT wl_customer_id, CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS prediction FROM sc"""
 
 INTEREST_BAYES_SQL = f"""WITH {_KEYED_CTE},
-{_bayes_model_sql('SELECT * FROM k WHERE u < 0.7')},
-{_bayes_scores_sql('SELECT * FROM k WHERE u >= 0.7')},
+{bayes_model_sql('SELECT * FROM k WHERE u < 0.7')},
+{bayes_scores_sql('SELECT * FROM k WHERE u >= 0.7')},
 p AS (SELECT CAST(interest AS DOUBLE) AS label,
              CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS prediction FROM sc),
 g AS (SELECT l.v AS label, q.v AS prediction FROM (VALUES (0.0), (1.0)) l(v),
@@ -460,8 +465,8 @@ FROM g LEFT JOIN p ON p.label = g.label AND p.prediction = g.prediction
 GROUP BY g.label, g.prediction"""
 
 INTEREST_BAYES_ORDERED_SQL = f"""WITH {_ORDERED_CTE},
-{_bayes_model_sql('SELECT * FROM o WHERE idx < floor(n * 60 / 100)')},
-{_bayes_scores_sql('SELECT * FROM o WHERE idx >= floor(n * 60 / 100)')}
+{bayes_model_sql('SELECT * FROM o WHERE idx < floor(n * 60 / 100)')},
+{bayes_scores_sql('SELECT * FROM o WHERE idx >= floor(n * 60 / 100)')}
 SELECT wl_customer_id, 0 AS class, 1.0 / (1.0 + exp(s1 - s0)) AS probability FROM sc
 UNION ALL
 SELECT wl_customer_id, 1, 1.0 / (1.0 + exp(s0 - s1)) FROM sc"""

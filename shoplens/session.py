@@ -81,3 +81,13 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     if unique:
         path = f"{path}-{uuid.uuid4().hex[:8]}"
     return path
+
+
+def lasting_path(spark: SparkSession, *parts: str) -> str:
+    """A path under the shared folder that is the same in every process.
+
+    Spark gives each application a folder of its own below the one named in
+    ``spark.checkpoint.dir``; what later runs must find again lies beside those.
+    """
+    base = checkpoint_root(spark).rsplit("/", 1)[0]
+    return "/".join([base, "shoplens-jobs", *[p.strip("/") for p in parts]])

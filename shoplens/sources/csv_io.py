@@ -11,17 +11,19 @@
   a file whose first multi-line text holds one and turn every ``\r\n``
   inside quotes into ``\n``.
 * ``matrix_export``: a numeric matrix plus a metadata file
-  ``{"rows": R, "cols": C, "format": "csv"}`` as matrix tools expect. The
-  metadata is written by Spark as a one-line JSON file set beside the matrix.
+  ``{"rows": R, "cols": C, "format": "csv"}`` beside it, as matrix tools expect.
 
-Every writer writes a folder of part files in parallel; nothing passes
-through the driver.
+Every writer writes a folder of part files in parallel; only a matrix's two
+sizes pass through the driver.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from shoplens.sources.storage import write_text
 
 _TEXT_OPTIONS = {
     "quote": '"',
@@ -77,18 +79,13 @@ def text_csv_scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def matrix_export(df: DataFrame, path: str, name: str) -> DataFrame:
-    """Write a numeric matrix and its metadata file set ``{path}.mtd``.
+    """Write a numeric matrix and its metadata file ``{path}.mtd``.
 
     Returns one row ``(name, rows, cols)``; the row count is taken from the
     written files, so it describes exactly what was exported.
     """
     spark = df.sparkSession
     csv_export(df, path)
-    cols = len(df.columns)
-    written = spark.read.option("header", "false").csv(path)
-    shape = written.agg(F.count(F.lit(1)).alias("rows"))
-    meta = shape.select(F.col("rows"), F.lit(cols).alias("cols"), F.lit("csv").alias("format"))
-    meta.coalesce(1).write.mode("errorifexists").json(f"{path}.mtd")
-    stored = spark.read.json(f"{path}.mtd")
-    return stored.select(F.lit(name).alias("name"), F.col("rows").cast("bigint"),
-                         F.col("cols").cast("int"))
+    rows, cols = spark.read.option("header", "false").csv(path).count(), len(df.columns)
+    write_text(spark, f"{path}.mtd", json.dumps({"rows": rows, "cols": cols, "format": "csv"}) + "\n")
+    return spark.createDataFrame([(name, rows, cols)], "name string, rows bigint, cols int")

@@ -8,8 +8,9 @@ re-running the aggregation over the raw facts on every pass.
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,12 @@ def store_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     spark = df.sparkSession
     location = path or work_path(spark, "tables", name)
     df.write.mode("errorifexists").parquet(location)
+    return spark.table(register_table(spark, name, location))
+
+
+def register_table(spark: SparkSession, name: str, location: str) -> str:
+    """Let the catalog table ``name`` stand for the Parquet files at ``location``,
+    under the rules of ``store_table``; returns the name."""
     if spark.catalog.tableExists(name):
         existing = spark.catalog.getTable(name)
         if (existing.tableType or "").upper() != "EXTERNAL":
@@ -35,7 +42,7 @@ def store_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
                              "not replacing it")
         spark.sql(f"DROP TABLE `{name}`")
     spark.catalog.createTable(name, path=location, source="parquet")
-    return spark.table(name)
+    return name
 
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -75,6 +82,43 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def _file(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as it knows it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def file_exists(spark: SparkSession, path: str) -> bool:
+    files, location = _file(spark, path)
+    return files.exists(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text as one new file on any file system Spark can reach."""
+    files, location = _file(spark, path)
+    out = files.create(location, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def saved_once(spark: SparkSession, path: str, fit: Callable[[], MLWritable]) -> str:
+    """The path of a model saved below ``path``, fitted and saved if there is none.
+
+    Another process finds it again. A model whose writing was cut short has no
+    mark beside it; it stays as it is and a new one is saved under the next number.
+    """
+    for attempt in count():
+        location = f"{path}/model-{attempt}"
+        if file_exists(spark, f"{location}.saved"):
+            return location
+        if not file_exists(spark, location):
+            save_model(fit(), spark, "model", location)
+            write_text(spark, f"{location}.saved", "")
+            return location
+
+
 def save_model(model: MLWritable, spark: SparkSession, name: str,
                path: str | None = None) -> str:
     """Save a fitted model or pipeline to a new folder and return its path."""

@@ -22,14 +22,15 @@ and table resumes where the stream stopped.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.plans.features import build_category_clicks
-from shoplens.session import work_path
-from shoplens.sources.tables import WEB_CLICKSTREAMS, source_name, table_path
+from shoplens.sources.tables import WEB_CLICKSTREAMS, table_path
+from shoplens.streaming.progress import stream_folder
 
 KEY = "wl_customer_id"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,18 +49,21 @@ def click_events(spark: SparkSession, folder: str, schema,
     return reader.schema(schema).parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
-def current_click_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The click feature table as of the last completed micro-batch.
+def latest_rows(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each customer's row as of the last completed micro-batch.
 
     Per customer, the row of the highest batch wins (attempts of one batch
     hold the same rows, so any of them will do). ``max_by`` is a grouped
     aggregate, so each task reduces its versions before the shuffle.
     """
+    latest = versions.groupBy(KEY).agg(F.max_by(F.struct(*columns), F.struct("batch", "attempt")).alias("row"))
+    return latest.select(KEY, *[F.col(f"row.{c}").alias(c) for c in columns])
+
+
+def current_click_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The click feature table as of the last completed micro-batch."""
     versions = spark.read.parquet(table)
-    counts = [c for c in versions.columns if c.startswith("clicks_in_")]
-    latest = versions.groupBy(KEY).agg(
-        F.max_by(F.struct(*counts), F.struct("batch", "attempt")).alias("row"))
-    return latest.select(KEY, *[F.col(f"row.{c}").alias(c) for c in counts])
+    return latest_rows(versions, [c for c in versions.columns if c.startswith("clicks_in_")])
 
 
 def _upsert(table: str):
@@ -69,15 +73,15 @@ def _upsert(table: str):
     return write
 
 
-def start_click_counts(events: DataFrame, table: str, checkpoint: str,
-                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start the stream that keeps ``table`` current; returns the query."""
+def start_counting(events: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                   available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Count each event of a stream once; ``write`` gets the customers whose
+    counts changed in a micro-batch, with all their counts, and its number."""
     spark = events.sparkSession
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    distinct = events.dropDuplicates(["wl_click_id"])
-    counts = build_category_clicks(distinct)
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_upsert(table))
+    counts = build_category_clicks(events.dropDuplicates(["wl_click_id"]))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -86,13 +90,19 @@ def start_click_counts(events: DataFrame, table: str, checkpoint: str,
     return writer.start()
 
 
+def start_click_counts(events: DataFrame, table: str, checkpoint: str,
+                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start the stream that keeps ``table`` current; returns the query."""
+    return start_counting(events, _upsert(table), checkpoint, available_now, processing_time)
+
+
 def category_clicks_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the click stream over the click files under ``root`` to the end
-    and return the resulting click feature table. Further calls in the same
-    application go on where the last one ended and read new files only."""
+    and return the resulting click feature table. A later call, also in another
+    process, goes on where the last one ended and reads new files only."""
     schema = spark.read.parquet(table_path(root, WEB_CLICKSTREAMS)).schema
     events = click_events(spark, root, schema)
-    base = work_path(spark, "streams", "category_clicks", source_name(root), unique=False)
+    base = stream_folder(spark, "category_clicks", root, WEB_CLICKSTREAMS)
     table, checkpoint = f"{base}/table", f"{base}/checkpoint"
     query = start_click_counts(events, table, checkpoint)
     query.awaitTermination()

@@ -14,13 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.plans.sentiment import score_reviews, sentiment_model
-from shoplens.session import work_path
-from shoplens.sources.storage import save_model
-from shoplens.sources.tables import PRODUCT_REVIEWS, source_name, table_path
-
-# The saved model of each stream that this application has started.
-_models: dict[str, str] = {}
-
+from shoplens.sources.storage import saved_once
+from shoplens.sources.tables import PRODUCT_REVIEWS, table_path
+from shoplens.streaming.progress import stream_folder
 
 def review_events(spark: SparkSession, folder: str, schema, file_glob: str = f"{PRODUCT_REVIEWS}*",
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,13 +40,12 @@ def start_review_scoring(reviews: DataFrame, model_path: str, sink: str, checkpo
 
 def sentiment_scoring_stream(spark: SparkSession, root: str) -> DataFrame:
     """Train and save the sentiment model, then score the review files under
-    ``root`` as a stream; returns the appended table. Further calls in the same
-    application keep the model and score new files only."""
-    base = work_path(spark, "streams", "sentiment_scoring", source_name(root), unique=False)
-    if base not in _models:
-        _models[base] = save_model(sentiment_model(spark, root), spark, "sentiment_pipeline")
+    ``root`` as a stream; returns the appended table. A later call, also in
+    another process, keeps the model and scores new files only."""
+    base = stream_folder(spark, "sentiment_scoring", root, PRODUCT_REVIEWS)
+    model = saved_once(spark, f"{base}/models", lambda: sentiment_model(spark, root))
     schema = spark.read.parquet(table_path(root, PRODUCT_REVIEWS)).schema
     reviews = review_events(spark, root, schema)
     sink, checkpoint = f"{base}/scored", f"{base}/checkpoint"
-    start_review_scoring(reviews, _models[base], sink, checkpoint).awaitTermination()
+    start_review_scoring(reviews, model, sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink)

@@ -13,6 +13,7 @@ import pytest
 from shoplens.plans import (baskets, complaints, exports, features, forecasts, interest, journeys,
                             recommendations, segments, sentiment)
 from shoplens.streaming import clicks
+from shoplens.streaming import interest as interest_stream
 from tests.conftest import bag, duck_for
 
 CASES = {
@@ -52,6 +53,8 @@ CASES = {
     "viewed_before_buying": (journeys.viewed_before_buying, journeys.VIEWED_BEFORE_BUYING_SQL),
     "repurchase_curve": (journeys.repurchase_curve, journeys.REPURCHASE_CURVE_SQL),
     "demand_forecast": (forecasts.demand_forecast, forecasts.DEMAND_FORECAST_SQL),
+    "interest_scoring_stream": (interest_stream.interest_scoring_stream,
+                                interest_stream.INTEREST_SCORING_STREAM_SQL),
     "labeled_examples": (interest.labeled_examples, interest.LABELED_EXAMPLES_SQL),
     "row_index": (interest.row_index, interest.ROW_INDEX_SQL),
     "ordered_split": (interest.ordered_split, interest.ORDERED_SPLIT_SQL),

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import subprocess
+import sys
 
 import duckdb
 import pyarrow as pa
@@ -94,3 +97,57 @@ def test_streams_read_folder_tables_and_go_on(spark, small_root, tmp_path):
         scored = sentiment_scoring_stream(spark, root)
         assert scored.count() == scored.select("pr_review_id").distinct().count() > 0
     assert category_clicks(spark, root).count() == counted.count()
+
+
+_RUN = """
+import sys
+from shoplens.session import build_session
+from shoplens.streaming import clicks, interest, reviews
+spark = build_session("local[4]", shuffle_partitions=4, extra={"spark.checkpoint.dir": sys.argv[2]})
+for job in (clicks.category_clicks_stream, interest.interest_scoring_stream, reviews.sentiment_scoring_stream):
+    job(spark, sys.argv[1]).coalesce(1).write.parquet(f"{sys.argv[3]}/{job.__name__}")
+"""
+
+
+def test_streams_resume_in_another_process(spark, small_root, tmp_path):
+    """Each event counts once, and the models of the first process stay in use."""
+    from pyspark.ml.classification import NaiveBayesModel
+
+    from shoplens.plans.features import build_category_clicks
+    from shoplens.streaming.interest import score_customers
+
+    root, shared = tmp_path / "shop", tmp_path / "shared"
+    shared.mkdir()
+    outputs = []
+    for run in range(2):
+        for name in ("web_clickstreams", "product_reviews"):
+            (root / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+            rows = pq.read_table(os.path.join(small_root, f"{name}.parquet"))
+            cut = rows.num_rows * 2 // 3
+            part = rows.slice(cut) if run else rows.slice(0, cut)
+            if run and name == "web_clickstreams":
+                part = pa.concat_tables([part, rows.slice(0, 100)])  # delivered again
+            pq.write_table(part, root / f"{name}.parquet" / f"part-{run}.parquet")
+        outputs.append(tmp_path / f"out-{run}")
+        subprocess.run([sys.executable, "-c", _RUN, str(root), str(shared), str(outputs[-1])], check=True,
+                       cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))), capture_output=True)
+
+    events = spark.read.parquet(f"{root}/web_clickstreams.parquet").dropDuplicates(["wl_click_id"])
+    counts = build_category_clicks(events)
+    assert bag(spark.read.parquet(f"{outputs[1]}/category_clicks_stream").collect()) == bag(counts.collect())
+    models = glob.glob(f"{shared}/shoplens-jobs/streams/interest_scoring/*/*/models/model-*[0-9]")
+    assert len(models) == 1
+    want = score_customers(NaiveBayesModel.load(models[0]), counts)
+    assert bag(spark.read.parquet(f"{outputs[1]}/interest_scoring_stream").collect()) == bag(want.collect())
+    first, last = (spark.read.parquet(f"{out}/sentiment_scoring_stream").collect() for out in outputs)
+    assert set(first) < set(last) and len({r["pr_review_id"] for r in last}) == len(last)
+
+
+def test_replaced_files_start_a_stream_anew(spark, small_root, tmp_path):
+    from shoplens.streaming.clicks import category_clicks_stream
+
+    clicks = pq.read_table(os.path.join(small_root, "web_clickstreams.parquet"))
+    for part in (clicks.slice(0, 500), clicks.slice(500, 100)):
+        pq.write_table(part, tmp_path / "web_clickstreams.parquet")
+        customers = category_clicks_stream(spark, str(tmp_path)).count()
+        assert customers == len(part["wl_customer_id"].unique())
