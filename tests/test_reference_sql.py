@@ -10,8 +10,8 @@ import os
 
 import pytest
 
-from shoplens.plans import (baskets, complaints, exports, features, forecasts, interest, journeys,
-                            recommendations, segments, sentiment)
+from shoplens.plans import (baskets, calibration, complaints, exports, features, forecasts, interest,
+                            journeys, recommendations, segments, sentiment)
 from shoplens.streaming import clicks
 from shoplens.streaming import interest as interest_stream
 from tests.conftest import bag, duck_for
@@ -55,6 +55,7 @@ CASES = {
     "demand_forecast": (forecasts.demand_forecast, forecasts.DEMAND_FORECAST_SQL),
     "interest_scoring_stream": (interest_stream.interest_scoring_stream,
                                 interest_stream.INTEREST_SCORING_STREAM_SQL),
+    "calibrated_interest": (calibration.calibrated_interest, calibration.CALIBRATED_INTEREST_SQL),
     "labeled_examples": (interest.labeled_examples, interest.LABELED_EXAMPLES_SQL),
     "row_index": (interest.row_index, interest.ROW_INDEX_SQL),
     "ordered_split": (interest.ordered_split, interest.ORDERED_SPLIT_SQL),
