@@ -1,4 +1,4 @@
-"""Text expressions: the whitespace tokenizer and the term hash.
+"""Text expressions: the whitespace tokenizer.
 
 ``tokenize`` is written with built-in string functions, so it runs inside
 whole-stage code generation in batch and streaming plans alike, and it can
@@ -8,20 +8,12 @@ every single space, tab, line feed, vertical tab, form feed or carriage
 return; empty tokens between separators are kept and trailing empty tokens
 dropped ('' gives [''], a text of separators only gives []). A NULL text has
 no tokens.
-
-``term_bucket`` is the bucket ``pyspark.ml.feature.HashingTF`` gives a term:
-MurmurHash3 (x86, 32 bit, seed 42) of the UTF-8 bytes, taken modulo the
-width. Spark SQL's ``hash`` treats the last bytes differently, so it cannot
-be used; the pandas UDF below hashes a whole Arrow batch at once with NumPy.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The separators as a Java regex class (space, tab, LF, VT, FF, CR) and as a
 # character set for TRIM, both written for a Spark SQL string literal.
@@ -46,78 +38,3 @@ def tokenize_sql(text_col: str) -> str:
 def tokenize(text_col: str) -> Column:
     """Lower-case and split a text column at each whitespace character."""
     return F.expr(tokenize_sql(text_col))
-
-
-_C1 = np.uint32(0xCC9E2D51)
-_C2 = np.uint32(0x1B873593)
-HASH_SEED = 42
-
-
-def _rotl(x: np.ndarray, r: int) -> np.ndarray:
-    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
-
-
-def _mix_k(k: np.ndarray) -> np.ndarray:
-    k = k * _C1
-    k = _rotl(k, 15)
-    return k * _C2
-
-
-def _fmix(h: np.ndarray) -> np.ndarray:
-    h ^= h >> np.uint32(16)
-    h *= np.uint32(0x85EBCA6B)
-    h ^= h >> np.uint32(13)
-    h *= np.uint32(0xC2B2AE35)
-    h ^= h >> np.uint32(16)
-    return h
-
-
-def murmur3_32(terms: list[bytes], seed: int = HASH_SEED) -> np.ndarray:
-    """Signed 32-bit MurmurHash3 (x86) of each byte string, vectorised.
-
-    Terms are grouped by length so each group is one rectangular array.
-    """
-    out = np.zeros(len(terms), dtype=np.int32)
-    if not terms:
-        return out
-    lengths = np.fromiter((len(t) for t in terms), dtype=np.int64, count=len(terms))
-    with np.errstate(over="ignore"):
-        for length in np.unique(lengths):
-            idx = np.nonzero(lengths == length)[0]
-            n = int(length)
-            h = np.full(len(idx), seed, dtype=np.uint32)
-            if n:
-                buf = np.frombuffer(b"".join(terms[i] for i in idx), dtype=np.uint8)
-                buf = buf.reshape(len(idx), n)
-                nblocks = n // 4
-                if nblocks:
-                    blocks = np.ascontiguousarray(buf[:, : nblocks * 4]).view("<u4")
-                    for b in range(nblocks):
-                        h ^= _mix_k(blocks[:, b].astype(np.uint32))
-                        h = _rotl(h, 13)
-                        h = h * np.uint32(5) + np.uint32(0xE6546B64)
-                rem = n - nblocks * 4
-                if rem:
-                    tail = buf[:, nblocks * 4:].astype(np.uint32)
-                    k1 = np.zeros(len(idx), dtype=np.uint32)
-                    for i in range(rem):
-                        k1 ^= tail[:, i] << np.uint32(8 * i)
-                    h ^= _mix_k(k1)
-            h ^= np.uint32(n & 0xFFFFFFFF)
-            out[idx] = _fmix(h).view(np.int32)
-    return out
-
-
-def bucket_of(terms: pd.Series, width: int) -> pd.Series:
-    hashed = murmur3_32([t.encode("utf-8") for t in terms]).astype(np.int64)
-    return pd.Series(np.mod(hashed, width).astype(np.int32), index=terms.index)
-
-
-def term_bucket(term: str | Column, width: int = 1 << 18) -> Column:
-    """The HashingTF bucket of a term column, as an int column."""
-    @F.pandas_udf(T.IntegerType())
-    def _bucket(terms: pd.Series) -> pd.Series:
-        return bucket_of(terms, width)
-
-    term = F.col(term) if isinstance(term, str) else term
-    return _bucket(term)

@@ -3,7 +3,7 @@
 Term tables are long-form ``(doc, term, n)`` rows built by ``explode`` and
 one ``groupBy``; the shuffle is keyed by (doc, term), which spreads even a
 very common term over all tasks. Model inputs use ``pyspark.ml`` stages
-(``HashingTF``, ``CountVectorizer``, ``IDF``) that keep sparse vectors.
+(``HashingTF``, ``IDF``) that keep sparse vectors.
 """
 
 from __future__ import annotations
@@ -11,16 +11,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, SQLTransformer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import IDF, HashingTF, SQLTransformer, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from shoplens.functions.text import term_bucket, tokenize_sql
+from shoplens.functions.text import tokenize_sql
 from shoplens.sources.storage import materialize
 
 HASH_WIDTH = 1 << 18
-# CountVectorizer's largest vocabulary: in practice every distinct term.
-UNBOUNDED_VOCABULARY = (1 << 31) - 1
 
 
 def as_double(c: str) -> Column:
@@ -68,10 +68,39 @@ def term_counts(docs: DataFrame, doc_col: str, tokens_col: str = "tokens") -> Da
     return terms.groupBy(doc_col, "term").agg(F.count(F.lit(1)).alias("n"))
 
 
-def hashed_term_counts(counts: DataFrame, doc_col: str, width: int = HASH_WIDTH) -> DataFrame:
-    """Fold ``(doc, term, n)`` into ``(doc, bucket, n)``; colliding terms add up."""
-    bucketed = counts.select(doc_col, term_bucket("term", width).alias("bucket"), "n")
-    return bucketed.groupBy(doc_col, "bucket").agg(F.sum("n").cast("bigint").alias("n"))
+def hashed_term_counts(docs: DataFrame, doc_col: str, width: int = HASH_WIDTH, tokens_col: str = "tokens") -> DataFrame:
+    """``(doc, bucket, n)``: terms folded into hash buckets; colliding terms add up."""
+    vectors = HashingTF(inputCol=tokens_col, outputCol="__tf", numFeatures=width).transform(docs)
+    sparse = F.unwrap_udt("__tf")
+    counts = F.arrays_zip(sparse["indices"].alias("bucket"), sparse["values"].alias("n"))
+    return vectors.select(doc_col, F.explode(counts).alias("t")).select(
+        doc_col, "t.bucket", F.col("t.n").cast("bigint").alias("n"))
+
+
+def numbered_terms(counts: DataFrame) -> DataFrame:
+    """``(term, i)``: the distinct terms of ``counts`` numbered from 0 without gaps.
+
+    Each partition numbers its own terms; one row a partition tells where it starts.
+    """
+    stored = materialize(counts.select("term").distinct().withColumn("at", F.monotonically_increasing_id()), "terms")
+    stored = stored.select("term", F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND((1 << 33) - 1).alias("at"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored.groupBy("part").agg(F.count(F.lit(1)).alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return materialize(stored.join(F.broadcast(starts), "part").select("term", (F.col("at") + F.col("start")).alias("i")),
+                       "numbered-terms")
+
+
+def term_vectors(counts: DataFrame, terms: DataFrame, doc_col: str) -> DataFrame:
+    """``(doc, features)``: sparse vectors of term counts, with every term of ``terms``
+    as a position. The vocabulary is joined, so no single machine has to hold it."""
+    entry = F.struct(F.col("i").cast("int").alias("i"), F.col("n").cast("double").alias("n"))
+    entries = counts.join(terms, "term").groupBy(doc_col).agg(F.array_sort(F.collect_list(entry)).alias("e"))
+    # The stored form of a sparse vector, read back as one.
+    parts = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(terms.count()).cast("int").alias("size"),
+                     F.col("e.i").alias("indices"), F.col("e.n").alias("values"))
+    schema = StructType([entries.schema[doc_col], StructField("features", VectorUDT())])
+    return materialize(entries.select(doc_col, parts.alias("features")), "term-vectors", schema)
 
 
 def tf_idf(counts: DataFrame, docs: DataFrame, doc_col: str) -> DataFrame:
@@ -98,18 +127,11 @@ def token_stage(text_col: str, tokens_col: str = "tokens") -> SQLTransformer:
                                     "FROM __THIS__")
 
 
-def text_featurizer(text_col: str, mode: str = "hash", num_features: int = HASH_WIDTH,
-                    use_idf: bool = True, features_col: str = "features") -> Pipeline:
-    """Tokens -> term counts (hashed or by vocabulary) -> optional IDF."""
-    stages = [token_stage(text_col)]
+def text_featurizer(text_col: str, num_features: int = HASH_WIDTH, use_idf: bool = True,
+                    features_col: str = "features") -> Pipeline:
+    """Tokens -> hashed term counts -> optional IDF."""
     tf_col = "raw_tf" if use_idf else features_col
-    if mode == "hash":
-        stages.append(HashingTF(inputCol="tokens", outputCol=tf_col, numFeatures=num_features))
-    elif mode == "vocab":
-        stages.append(CountVectorizer(inputCol="tokens", outputCol=tf_col,
-                                      vocabSize=UNBOUNDED_VOCABULARY, minDF=1.0))
-    else:
-        raise ValueError(f"unknown term mode {mode!r}")
+    stages = [token_stage(text_col), HashingTF(inputCol="tokens", outputCol=tf_col, numFeatures=num_features)]
     if use_idf:
         stages.append(IDF(inputCol=tf_col, outputCol=features_col))
     return Pipeline(stages=stages)

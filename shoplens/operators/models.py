@@ -10,12 +10,14 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LinearSVCModel, LogisticRegression,
                                        MultilayerPerceptronClassifier, NaiveBayes,
                                        NaiveBayesModel)
 from pyspark.ml.clustering import LDA, GaussianMixture, KMeans, KMeansModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -115,6 +117,36 @@ def kmeans(k: int = 8, seed: int = DEFAULT_SEED, max_iter: int = 20, tol: float
     return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=features_col)
 
 
+def settle_centers(df: DataFrame, centers: list[np.ndarray], k: int, features_col: str = "features") -> list[np.ndarray]:
+    """Move cluster centres to the mean of their nearest rows until they stay.
+
+    Every round is one aggregation of ``df``, and only ``k`` rows reach the
+    driver. A cluster without rows, or one missing from ``centers``, starts again
+    at the row farthest from its centre. With fewer than ``k`` distinct rows the
+    last clusters repeat the first centre; without rows there are no centres.
+    """
+    centers = [np.asarray(c) for c in centers[:k]]
+    x = vector_to_array(F.col(features_col))
+    while True:
+        distances = F.array(*[F.aggregate(F.zip_with(x, F.array(*map(F.lit, map(float, c))), lambda a, b: (a - b) * (a - b)),
+                                          F.lit(0.0), lambda acc, v: acc + v) for c in centers] or [F.lit(0.0)])
+        nearest = df.select(features_col, distances.alias("d")).select(
+            features_col, F.array_min("d").alias("far"), (F.array_position("d", F.array_min("d")) - 1).alias("cluster"))
+        found = nearest.groupBy("cluster").agg(
+            Summarizer.mean(F.col(features_col)).alias("mean"), F.max("far").alias("far"),
+            F.max_by(features_col, "far").alias("farthest")).orderBy(F.desc("far"), "cluster").collect()
+        if not found:
+            return []
+        moved = {r["cluster"]: r["mean"].toArray() for r in found}
+        spare = [r["farthest"].toArray() for r in found if r["far"] > 0]
+        for empty in [j for j in range(k) if j not in moved]:
+            moved[empty] = spare.pop(0) if spare else moved[min(moved)]
+        settled = len(centers) == k and all(np.allclose(moved[j], centers[j], rtol=1e-9, atol=1e-12) for j in range(k))
+        centers = [moved[j] for j in range(k)]
+        if settled:
+            return centers
+
+
 def kmeans_restarts(df: DataFrame, k: int, runs: int = 10, seed: int = DEFAULT_SEED,
                     max_iter: int = 20, tol: float = 1e-4, features_col: str = "features",
                     parallelism: int | None = None) -> list[KMeansRun]:

@@ -41,13 +41,14 @@ def profile_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_kmeans(spark: SparkSession, root: str, k: int = 8, seed: int = KMEANS_SEED,
                    features: Sequence[str] = PROFILE_FEATURES[:10]) -> DataFrame:
-    """k-means on classes 1..10; the cluster centres."""
+    """k-means on classes 1..10; the cluster centres, moved until they stay."""
     data = profile_features(spark, root, features).persist()
     try:
-        model = md.kmeans(k, seed, max_iter=300, tol=1e-4).fit(data)
+        start = md.kmeans(k, seed, max_iter=300, tol=1e-4).fit(data).clusterCenters() if data.take(1) else []
+        centers = md.settle_centers(data, start, k)
     finally:
         data.unpersist()
-    return mt.cluster_centers(spark, model.clusterCenters(), features)
+    return mt.cluster_centers(spark, centers, features)
 
 
 def restarts(spark: SparkSession, root: str, k: int, runs: int = 10, seed: int = KMEANS_SEED,

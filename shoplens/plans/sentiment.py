@@ -26,7 +26,8 @@ from shoplens.functions.text import tokenize
 from shoplens.operators import evaluation as ev
 from shoplens.operators import models as md
 from shoplens.operators.features import (HASH_WIDTH, class_count_metadata, hashed_term_counts,
-                                         term_counts, text_featurizer, tf_idf)
+                                         numbered_terms, term_counts, term_vectors, text_featurizer,
+                                         tf_idf)
 from shoplens.operators.model_tables import margin
 from shoplens.operators.ordering import keyed_split
 from shoplens.operators.partitioning import fit_on_cached, spread
@@ -64,7 +65,7 @@ def review_term_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_hashed_terms(spark: SparkSession, root: str, width: int = HASH_WIDTH) -> DataFrame:
-    return hashed_term_counts(term_counts(_sample_tokens(spark, root), KEY), KEY, width)
+    return hashed_term_counts(_sample_tokens(spark, root), KEY, width)
 
 
 def review_tf_idf(spark: SparkSession, root: str) -> DataFrame:
@@ -244,12 +245,10 @@ def sentiment_scoring_vocab(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ topics
 
-def _topic_corpus(spark: SparkSession, root: str, mode: str):
+def _topic_corpus(spark: SparkSession, root: str) -> DataFrame:
     sample = build_review_sample(_reviews(spark, root))
     docs = sample.where(F.size(tokenize(TEXT)) > 0).select(KEY, TEXT)
-    featurizer = text_featurizer(TEXT, mode, use_idf=False).fit(docs)
-    corpus = featurizer.transform(docs).select(KEY, "features")
-    return featurizer, corpus
+    return text_featurizer(TEXT, use_idf=False).fit(docs).transform(docs).select(KEY, "features")
 
 
 def _fit_topics(corpus: DataFrame, k: int, seed: int):
@@ -266,7 +265,7 @@ def review_topic_mixtures(spark: SparkSession, root: str, k: int = 3,
                           seed: int = TOPIC_SEED) -> DataFrame:
     """Each sampled review's weight on each of the ``k`` topics (summing to 1
     per review), from the hashed-count topic model."""
-    _, corpus = _topic_corpus(spark, root, "hash")
+    corpus = _topic_corpus(spark, root)
     model = _fit_topics(corpus, k, seed)
     mixed = model.transform(corpus).select(
         KEY, F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight"))
@@ -290,7 +289,7 @@ def _topic_weights(model, max_terms: int) -> DataFrame:
 
 def review_topics(spark: SparkSession, root: str, k: int = 3, seed: int = TOPIC_SEED) -> DataFrame:
     """Each topic's normalised weight on every hash bucket in the corpus."""
-    _, corpus = _topic_corpus(spark, root, "hash")
+    corpus = _topic_corpus(spark, root)
     model = _fit_topics(corpus, k, seed)
     weights = _topic_weights(model, HASH_WIDTH)
     per_topic = Window.partitionBy("topic")
@@ -302,20 +301,20 @@ def review_topics_vocab(spark: SparkSession, root: str, k: int = 3, seed: int =
                         top: int = 10) -> DataFrame:
     """The ``top`` heaviest terms of each topic over the full term vocabulary.
 
-    Ties are broken by term. All terms are ranked, and of those only the candidates -- terms with fewer
-    than ``top`` strictly heavier terms -- are looked up in the vocabulary,
-    so the driver handles a few dozen names however large the vocabulary.
+    Ties are broken by term. The vocabulary is a table, and Spark finds the
+    heaviest terms of each topic partition by partition; more of them are
+    fetched only while the last one ties with the one in place ``top``.
     """
-    featurizer, corpus = _topic_corpus(spark, root, "vocab")
-    vocabulary = featurizer.stages[1].vocabulary
-    model = _fit_topics(corpus, k, seed)
-    weights = _topic_weights(model, max(1, len(vocabulary)))
-    heavier = Window.partitionBy("topic").orderBy(F.col("weight").desc())
-    candidates = weights.withColumn("__r", F.rank().over(heavier)).where(F.col("__r") <= top)
-    candidates = candidates.drop("__r")
-    wanted = sorted({r["i"] for r in candidates.select("i").distinct().collect()})
-    names = spark.createDataFrame([(i, vocabulary[i]) for i in wanted], "i int, term string")
-    named = candidates.join(F.broadcast(names), "i").drop("i")
+    counts = materialize(term_counts(_sample_tokens(spark, root), KEY), "review_term_counts")
+    terms = numbered_terms(counts)
+    model = _fit_topics(term_vectors(counts, terms, KEY), k, seed)
+    size, fetched = terms.count(), 2 * top
+    while True:
+        topics = model.describeTopics(fetched).select("termWeights").collect()
+        if fetched >= size or all(w[-1] < w[top - 1] for (w,) in topics):
+            break
+        fetched *= 2
+    named = _topic_weights(model, fetched).join(terms, "i")
     order = Window.partitionBy("topic").orderBy(F.col("weight").desc(), F.col("term").asc())
     ranked = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select("topic", F.col("rank").cast("int"), "term", "weight")

@@ -14,6 +14,7 @@ from itertools import count
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shoplens.session import work_path
 
@@ -68,8 +69,9 @@ def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(_DROP_SHUFFLES, _storing["before"])
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the work folder and read it back.
+def materialize(df: DataFrame, name: str, schema: StructType | None = None) -> DataFrame:
+    """Write ``df`` as Parquet under the work folder and read it back, as
+    ``schema`` if given.
 
     Later steps read the stored rows, so the shuffle files behind them go at
     once instead of filling the executors' disks until the driver collects
@@ -79,7 +81,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     location = work_path(spark, "stage", name)
     with _shuffles_dropped(spark):
         df.write.mode("errorifexists").parquet(location)
-    return spark.read.parquet(location)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(location)
 
 
 def _file(spark: SparkSession, path: str):

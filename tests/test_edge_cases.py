@@ -12,7 +12,8 @@ from shoplens.functions.labels import modulo_sample, rating_label, threshold_lab
 from shoplens.functions.text import tokenize
 from shoplens.operators import evaluation as ev
 from shoplens.operators.aggregates import collect_baskets
-from shoplens.operators.features import tf_idf, term_counts
+from shoplens.operators.features import (hashed_term_counts, numbered_terms, term_counts, term_vectors,
+                                         tf_idf)
 from shoplens.operators.mining import association_rules, fit_itemsets, frequent_itemsets
 from shoplens.operators.ordering import keyed_split, ordered_split, row_index
 from shoplens.plans.features import (LITERAL_CATEGORIES, build_category_clicks,
@@ -125,13 +126,23 @@ def test_tf_idf_weights(spark):
     assert rows[(1, "y")] == pytest.approx(math.log(2.0))
 
 
-def test_term_bucket_matches_hashing_tf(spark):
-    from shoplens.functions.text import term_bucket
-    terms = ["", "a", "ab", "abc", "abcd", "abcde", "héllo", "ﬁne,", "😀", "Ａｂ", "x" * 37]
-    htf = HashingTF(numFeatures=1 << 18)
-    got = [r[0] for r in spark.createDataFrame([(t,) for t in terms], "t string")
-           .select(term_bucket("t")).collect()]
-    assert got == [htf.indexOf(t) for t in terms]
+def test_hashed_counts_add_colliding_terms(spark):
+    docs = spark.createDataFrame([(1, ["a", "b", "a"]), (2, []), (3, ["😀", "", ""])], "d long, tokens array<string>")
+    bucket = HashingTF(numFeatures=1 << 18).indexOf
+    got = [tuple(r) for r in hashed_term_counts(docs, "d").collect()]
+    assert sorted(got) == sorted([(1, bucket("a"), 2), (1, bucket("b"), 1), (3, bucket("😀"), 1), (3, bucket(""), 2)])
+    assert sorted(tuple(r) for r in hashed_term_counts(docs, "d", width=1).collect()) == [(1, 0, 3), (3, 0, 3)]
+
+
+def test_term_vectors_number_every_term_once(spark):
+    docs = spark.createDataFrame([(1, ["b", "a", "b"]), (2, ["c"]), (3, [])], "d long, tokens array<string>")
+    counts = term_counts(docs.repartition(3), "d")
+    terms = numbered_terms(counts)
+    place = {r.term: r.i for r in terms.collect()}
+    assert sorted(place) == ["a", "b", "c"] and sorted(place.values()) == [0, 1, 2]
+    vectors = {r.d: r.features for r in term_vectors(counts, terms, "d").collect()}
+    assert set(vectors) == {1, 2} and vectors[1].size == 3
+    assert (vectors[1][place["a"]], vectors[1][place["b"]], vectors[2][place["c"]]) == (1.0, 2.0, 1.0)
 
 
 def test_itemsets_and_rules(spark):

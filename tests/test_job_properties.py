@@ -157,3 +157,71 @@ def test_segment_centres_are_means_of_their_nearest_profiles(spark, small_root):
     away = ((seen[:, None] - means[None]) ** 2).sum(-1)
     own = away[np.arange(len(seen)), np.searchsorted(names, cluster)]
     assert np.allclose(own, away.min(1), rtol=1e-3)
+
+
+def _train_rows(spark, root, split) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, labels and the training side of every customer."""
+    from shoplens.plans.features import AFFINITY_FEATURES, affinity_table
+    rows = affinity_table(spark, root).toPandas()
+    sides = {r["wl_customer_id"]: r["side"] for r in split(spark, root).collect()}
+    train = np.array([sides[None if np.isnan(c) else int(c)] == "train" for c in rows["wl_customer_id"].astype(float)])
+    return rows[list(AFFINITY_FEATURES)].to_numpy(float), rows["interest"].to_numpy(float), train
+
+
+def _mean_gradient(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> float:
+    return float(np.abs(x.T @ (y - 1 / (1 + np.exp(-np.clip(x @ w, -700, 700))))).max() / len(y))
+
+
+def test_coefficients_stand_at_the_optimum(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    x, y, first = _train_rows(spark, root, interest.ordered_split)
+    for job, rows in ((interest.interest_logistic_ordered, first), (interest.linear_coefficients, first | True)):
+        weights = {r["feature"]: r["weight"] for r in job(spark, root).collect()}
+        w = np.array([weights[f"clicks_in_{j}"] for j in range(1, 20)])
+        assert _mean_gradient(x[rows], y[rows], w) < 1e-6
+
+
+def test_interest_logistic_equals_numpy(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    x, y, train = _train_rows(spark, root, interest.keyed_split)
+    w = np.zeros(x.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x[train] @ w))
+        w += np.linalg.solve(x[train].T @ (x[train] * (p * (1 - p))[:, None]), x[train].T @ (y[train] - p))
+    row = interest.interest_logistic(spark, root).first()
+    assert (row["n_train"], row["n_test"]) == (train.sum(), (~train).sum())
+    assert row["accuracy"] == pytest.approx(np.mean((x[~train] @ w > 0) == y[~train]))
+
+
+def test_perceptrons_learn_interest(spark, data_root):
+    """Both networks beat guessing the commoner class by a clear margin."""
+    root = f"{data_root}/sf0.01"
+    x, y, _ = _train_rows(spark, root, interest.keyed_split)
+    commoner = max(y.mean(), 1 - y.mean())
+    row = interest.interest_perceptron(spark, root).first()
+    assert row["accuracy"] > commoner + 0.02 and row["accuracy"] + row["error"] == pytest.approx(1.0)
+    report = {r["class"]: r for r in interest.interest_perceptron_report(spark, root).collect()}
+    assert report["weighted avg"]["recall"] > commoner + 0.02  # this is the accuracy
+
+
+def test_topics_of_planted_vocabularies(spark, tmp_path):
+    """Reviews made up of one of three vocabularies each."""
+    import random
+
+    from pyspark.ml.feature import HashingTF
+    pick = random.Random(1)
+    themes = [[f"{theme}{i}" for i in range(8)] for theme in ("sole", "battery", "novel")]
+    rows = [(5 * k + 1, " ".join(pick.choices(themes[k % 3], k=300)), 5) for k in range(60)]
+    spark.createDataFrame([*rows, (451, " ", 1), (456, None, 1)], "pr_review_id long, pr_content string, pr_rating int"
+                          ).write.parquet(f"{tmp_path}/product_reviews.parquet")
+    bucket = HashingTF(numFeatures=1 << 18).indexOf
+    themed = {bucket(term): k for k, theme in enumerate(themes) for term in theme}
+    weights = sentiment.review_topics(spark, str(tmp_path)).toPandas()
+    assert len(weights) == 3 * len(themed) and set(weights["bucket"]) == set(themed)
+    assert np.allclose(weights.groupby("topic")["weight"].sum(), 1.0)
+    # Topics lean towards themes; in a model that learned nothing each theme holds a third.
+    shares = weights.groupby(["topic", weights["bucket"].map(themed)])["weight"].sum().unstack()
+    assert shares.to_numpy().max() > 0.45
+    named = sentiment.review_topics_vocab(spark, str(tmp_path), top=24).toPandas()
+    assert np.allclose(named.groupby("topic")["weight"].sum(), 1.0)
+    assert all(set(t["term"]) == {term for theme in themes for term in theme} for _, t in named.groupby("topic"))

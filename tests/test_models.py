@@ -226,3 +226,16 @@ def test_vocab_scoring_probability_agrees_with_prediction(spark, small_root):
     rows = sentiment_scoring_vocab(spark, small_root).collect()
     assert rows and len(rows) == len({r["pr_review_id"] for r in rows})
     assert all((r["probability_positive"] > 0.5) == (r["prediction"] == 1.0) for r in rows)
+
+
+def test_centers_settle_without_empty_clusters(spark):
+    """From a bad start: one centre far away from all rows, one missing."""
+    x = np.repeat(np.arange(12.0)[:, None] ** 2, 2, axis=1)
+    df = _frame(spark, x).repartition(3)
+    centers = np.array(md.settle_centers(df, [np.array([0.0, 0.0]), np.array([9e9, 9e9])], 3))
+    nearest = np.argmin(((x[:, None] - centers[None]) ** 2).sum(-1), axis=1)
+    assert set(nearest) == {0, 1, 2}
+    assert all(np.allclose(x[nearest == j].mean(axis=0), centers[j]) for j in range(3))
+    same = md.settle_centers(_frame(spark, np.ones((4, 2))), [np.ones(2)], 3)
+    assert np.array_equal(same, np.ones((3, 2)))
+    assert md.settle_centers(df.limit(0), [], 3) == []

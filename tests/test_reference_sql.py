@@ -6,10 +6,13 @@ repeated keys.
 
 from __future__ import annotations
 
+import functools
 import os
 
 import pytest
+from pyspark.ml.feature import HashingTF
 
+from shoplens.operators.features import HASH_WIDTH
 from shoplens.plans import (baskets, calibration, complaints, exports, features, forecasts, interest,
                             journeys, recommendations, segments, sentiment)
 from shoplens.streaming import clicks
@@ -101,18 +104,12 @@ def test_job_equals_reference_sql(spark, table_set, name):
 
 @pytest.mark.parametrize("name", ["sentiment_bayes_binary", "sentiment_scoring"])
 def test_hashed_naive_bayes_equals_reference_sql(spark, table_set, name):
-    # The statement calls term_bucket(term); register the library's hash.
-    import numpy as np
-    from shoplens.functions.text import murmur3_32
-    from shoplens.operators.features import HASH_WIDTH
-
+    # The statement calls term_bucket(term); register Spark's own hash of terms.
     root, con = table_set
     if "term_bucket" not in {r[0] for r in con.execute(
             "SELECT function_name FROM duckdb_functions()").fetchall()}:
-        con.create_function(
-            "term_bucket",
-            lambda t: int(np.mod(int(murmur3_32([t.encode("utf-8")])[0]), HASH_WIDTH)),
-            ["VARCHAR"], "BIGINT")
+        con.create_function("term_bucket", functools.cache(HashingTF(numFeatures=HASH_WIDTH).indexOf),
+                            ["VARCHAR"], "BIGINT")
     job = getattr(sentiment, name)
     sql = getattr(sentiment, f"{name.upper()}_SQL")
     got = bag(job(spark, root).collect())
