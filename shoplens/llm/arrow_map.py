@@ -10,12 +10,13 @@ from pyspark.sql.types import StructType
 
 
 def add_columns(df: DataFrame, schema: str, compute: Callable[..., Iterable[pa.Array]],
-                *inputs: str) -> DataFrame:
+                *inputs: str, done: Callable[[], None] | None = None) -> DataFrame:
     """``df`` with the columns of ``schema`` behind its own.
 
     ``compute`` gets the Arrow arrays of ``inputs`` for one batch of rows and
     returns an array for each new column. A column of ``df`` that has the name
-    of a new one is replaced.
+    of a new one is replaced. ``done`` runs at the end of each task. Workers outlive
+    their tasks, so this is where a task gives back the memory it no longer needs.
     """
     added = StructType.fromDDL(schema)
     taken = {name.lower() for name in added.names}
@@ -25,8 +26,13 @@ def add_columns(df: DataFrame, schema: str, compute: Callable[..., Iterable[pa.A
     names = [f.name for f in kept] + added.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            new = compute(*(batch.column(i) for i in positions))
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in keep), *new], names=names)
+        try:
+            for batch in batches:
+                new = compute(*(batch.column(i) for i in positions))
+                yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in keep), *new], names=names)
+        finally:
+            if done:
+                done()
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, StructType(kept + added.fields))

@@ -24,6 +24,8 @@ from shoplens.llm.text_arrays import slices
 
 COLUMNS = 1 << 16
 LONGEST = 3
+# Texts whose columns are marked at once, 64 KB each.
+MARKED_TEXTS = 256
 #: Labelled rows of each language that the model is fitted on, about.
 SAMPLE_ROWS = 600
 UNKNOWN = "und"
@@ -79,11 +81,13 @@ def _document_frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         for _, _, data, offsets in slices(batch.column(0)):
             columns, starts, _ = features(data, offsets)
-            text = np.repeat(np.arange(len(starts) - 1), np.diff(starts)) * COLUMNS
-            seen = np.zeros((len(starts) - 1) * COLUMNS, dtype=bool)
-            for column in columns:
-                seen[text + column[:len(text)]] = True
-            counts += seen.reshape(-1, COLUMNS).sum(axis=0)
+            for first in range(0, len(starts) - 1, MARKED_TEXTS):
+                own = starts[first:first + MARKED_TEXTS + 1]
+                text = np.repeat(np.arange(len(own) - 1), np.diff(own)) * COLUMNS
+                seen = np.zeros((len(own) - 1) * COLUMNS, dtype=bool)
+                for column in columns:
+                    seen[text + column[own[0]:own[-1]]] = True
+                counts += seen.reshape(-1, COLUMNS).sum(axis=0)
             texts += len(starts) - 1
     used = np.flatnonzero(counts)
     # Column -1 carries the number of texts.

@@ -23,8 +23,8 @@ from shoplens.llm.arrow_map import add_columns
 from shoplens.llm.splitting import BARE, WHITE, character_symbols, piece_starts, read_symbols
 from shoplens.llm.text_arrays import prefix_hashes, slices, span_hashes
 
-# Words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 2_000_000
+# Words a task remembers before it starts afresh; about 60 bytes each.
+REMEMBERED_WORDS = 500_000
 
 # Texts of these characters only need lower case. Others (and the dotted
 # capital I, which becomes two characters) take the library's own normaliser.
@@ -190,4 +190,5 @@ def encode_decode(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32())),
                 pa.array([own.decode(x) for x in ids], pa.string())]
 
-    return add_columns(docs, "token_ids array<int>, decoded string", compute, text)
+    return add_columns(docs, "token_ids array<int>, decoded string", compute, text,
+                       done=lambda: coder(path).forget())
