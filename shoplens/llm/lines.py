@@ -2,9 +2,9 @@
 
 The work is an exact set-similarity join of lines, made of DataFrame
 operations only. A line is the set of its word shingles. Two similar lines
-share one of their first few shingles in any fixed order. A first pass orders
+share several of their first shingles in any fixed order. A first pass orders
 them by the hash of their first word, so that it builds only those few, and
-leaves the lines that share one. These are joined with all their shingles in
+leaves the lines that share enough. These are joined with all their shingles in
 order of rarity, under filters on position and length, and every candidate is
 verified by its Jaccard similarity.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.set_join import similar_to_earlier
+from shoplens.llm.set_join import SHARED_PART, may_have_partner, similar_to_earlier
 from shoplens.sources.storage import materialize
 
 
@@ -22,8 +22,12 @@ from shoplens.sources.storage import materialize
 _SPACE = " \t\x0b\f\r"
 
 
+def _normal(line: Column) -> Column:
+    return F.btrim(F.lower(line), F.lit(_SPACE))
+
+
 def _word_hashes(line: Column) -> Column:
-    return F.transform(F.split(F.btrim(F.lower(line), F.lit(_SPACE)), f"[{_SPACE}]+"), lambda word: F.xxhash64(word))
+    return F.transform(F.split(_normal(line), f"[{_SPACE}]+"), lambda word: F.xxhash64(word))
 
 
 def _places(size: int) -> Column:
@@ -38,28 +42,40 @@ def _shingles_at(places: Column, size: int) -> Column:
     return F.array_distinct(F.transform(places, lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(-1, size - 1)))))
 
 
-def _early_shingles(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """(__key, first, at, node, early) of all lines with words.
+def _early_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(key, first, at, node, least, early) of all lines with words.
 
-    ``node`` stands for the line's words. ``early`` has its first shingles in
-    order of their first word's hash: one more than a similar line may lack.
+    ``node`` stands for the line. ``early`` has its first shingles in order of their
+    first word's hash, and ``least`` the number that it shares with any similar
+    line, as ``may_have_partner`` wants them.
     """
-    lines = (docs.select("__key", F.col(key).alias("first"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-             .select("__key", "first", "at", _word_hashes(F.col("line")).alias("words")))
+    lines = (texts.select("key", "first", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+             .select("key", "first", "at", F.xxhash64(_normal(F.col("line"))).alias("node"),
+                     _word_hashes(F.col("line")).alias("words")))
     n = _places(size)
-    lacking = (n - F.ceil(n * percent / 100)).cast("int")
-    last = F.get(F.sort_array(F.array_distinct(F.slice("words", F.lit(1), n))), lacking)
+    # Shingles may repeat in a line. It has at least as many as they have first words.
+    opened = lines.withColumn("openings", F.sort_array(F.array_distinct(F.slice("words", F.lit(1), n))))
+    needed = n - F.ceil(n * percent / 100) + F.greatest(F.lit(1), F.floor(n / SHARED_PART))
+    least = F.greatest(F.lit(1), F.floor(F.ceil(F.size("openings") * percent / 100) / SHARED_PART))
     every = F.sequence(F.lit(1), n)
     # With fewer different first words than that, all shingles are early.
     early = F.when(F.col("last").isNull(), every).otherwise(
         F.filter(every, lambda i: F.get("words", i - 1) <= F.col("last")))
-    found = lines.withColumn("last", last).select(
-        "__key", "first", "at", F.xxhash64("words").alias("node"),
-        F.when(n > 0, _shingles_at(early, size)).alias("early"))
+    found = (opened.withColumn("last", F.get("openings", (needed - 1).cast("int")))
+             .select("key", "first", "at", "node", least.alias("least"), F.when(n > 0, _shingles_at(early, size)).alias("early")))
     # Stored before blank lines go: a filter would split every line twice.
     return materialize(found, "lines").where(F.col("early").isNotNull())
 
 
+def _without(parts: str, removed: str) -> Column:
+    """The array ``parts`` less the places in the sorted array ``removed``: what
+    lies between each two of them, put together again."""
+    def between(i: Column) -> Column:
+        before = F.coalesce(F.get(removed, i - 1), F.lit(-1))
+        return F.slice(parts, before + 2, F.coalesce(F.get(removed, i), F.size(parts)) - before - 1)
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(removed)), between))
+
+
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
                           percent: int = 80) -> DataFrame:
     """``docs`` with ``text`` less its repeated lines, and ``n_lines`` and
@@ -77,39 +93,32 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     one document and are treated alike. Other columns are kept; input columns
     named like the new ones are replaced.
     """
-    docs = docs.drop("n_lines", "n_removed").withColumn("__key", F.xxhash64(key, text))
-    lines = _early_shingles(docs, key, text, size, percent)
-    listed = lines.select("node", F.explode("early").alias("s"))
-    shared = materialize(listed.groupBy("s").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-                         .where("a != b").select("s"), "shared")
-    some = materialize(listed.join(shared, "s", "left_semi").select("node").distinct(), "some")
-    # Small tables are stored before they meet the texts: Spark then knows their
-    # size and shuffles texts only where it has to.
-    places = materialize(
-        lines.select("node", "__key", "at").join(some, "node").groupBy("node")
-        .agg(F.min(F.struct("__key", "at")).alias("place")).groupBy("place.__key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("place.at", "node"))).alias("nodes")), "places")
-    # The lines that may have a partner, with all their shingles.
-    found = (docs.select("__key", text).join(places, "__key")
-             .select("nodes", F.posexplode(F.split(text, "\n")).alias("at", "line"))
-             .select(F.col("nodes")[F.col("at")].alias("node"), "line").where("node IS NOT NULL")
-             .select("node", _word_hashes(F.col("line")).alias("words")))
+    docs = docs.drop("n_lines", "n_removed")
+    texts = docs.select(F.xxhash64(key, text).alias("key"), F.col(key).alias("first"), F.col(text).alias("text"),
+                        F.struct(*docs.columns).alias("row"))
+    lines = _early_shingles(texts, size, percent)
+    rank = F.struct(F.col("first").isNotNull().alias("known"), "first", "key", "at")
+    distinct = materialize(lines.groupBy("node").agg(
+        F.min(rank).alias("rank"), F.count("*").alias("size"),
+        F.first("least").alias("least"), F.first("early").alias("early")), "distinct")
+    some = may_have_partner(distinct)
+    # The lines that may have a partner, once each, with all their shingles.
+    found = (texts.select(F.explode(F.split("text", "\n")).alias("line"))
+             .select(F.xxhash64(_normal(F.col("line"))).alias("node"), "line")
+             .join(some, "node").dropDuplicates(["node"]).select("node", _word_hashes(F.col("line")).alias("words")))
     everywhere = F.sequence(F.lit(1), _places(size))
     sets = materialize(found.select("node", _shingles_at(everywhere, size).alias("shingles")), "sets")
-    rank = F.struct(F.col("first").isNotNull().alias("known"), "first", "__key", "at")
-    firsts = materialize(lines.groupBy("node").agg(F.min(rank).alias("rank"), F.count("*").alias("size"))
-                         .join(some.withColumn("near", F.lit(True)), "node", "left").where("size > 1 OR near"), "firsts")
-    similar = similar_to_earlier(sets, firsts.where("near").select("node", "rank"), percent)
+    similar = similar_to_earlier(sets, distinct.join(some, "node").select("node", "rank"), percent)
     # The first line of a kind stays unless it resembles an earlier one.
-    stay = materialize(firsts.join(similar.withColumn("similar", F.lit(True)), "node", "left").where("size > 1 OR similar")
+    stay = materialize(distinct.join(similar.withColumn("similar", F.lit(True)), "node", "left").where("size > 1 OR similar")
                        .select("node", F.when(F.col("similar").isNull(), F.col("rank")).alias("stay")), "stay")
     later = lines.join(stay, "node").where(~rank.eqNullSafe(F.col("stay")))
-    removed = materialize(later.groupBy("__key").agg(F.collect_set("at").alias("__removed")), "removed")
-    rows = docs.join(removed, "__key", "left")
-    parts = F.split(text, "\n")
-    left = F.filter(parts, lambda line, i: ~F.array_contains("__removed", i))
+    # Small tables are stored before they meet the texts: Spark then knows their
+    # size and shuffles texts only where it has to.
+    removed = materialize(later.groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("removed")), "removed")
+    rows = texts.join(removed, "key", "left").withColumn("parts", F.split("text", "\n"))
+    left = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(_without("parts", "removed"), "\n"))
     return rows.select(
-        *(F.when(F.col("__removed").isNull(), F.col(text)).otherwise(F.array_join(left, "\n")).alias(c)
-          if c == text else F.col(c) for c in docs.columns if c != "__key"),
-        F.when(F.col(text).isNull(), 0).otherwise(F.size(parts)).cast("long").alias("n_lines"),
-        F.when(F.col("__removed").isNull(), 0).otherwise(F.size("__removed")).cast("long").alias("n_removed"))
+        *((left if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size("parts")).cast("long").alias("n_lines"),
+        F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long").alias("n_removed"))

@@ -1,21 +1,22 @@
 """Exact join of texts whose sets of word shingles are nearly equal.
 
 Two texts link when their shingles have a Jaccard similarity of the threshold
-or more. Most texts have no partner, and an index shows it without comparing
-any pair: a shingle that only one text holds cannot be shared, so a text with
-too many of those drops out. Hash ranges of the index are gathered from packed
-blocks; a block names a shingle that several of its texts share only once.
-
-For the rest, index lists hold each text under its rarest shingles only. Lists
-are read block by block: a text is compared with a whole list's most typical
-member first, and texts that are linked with it share its answer, so they need
-no comparison with each other. What remains are pairs of a list that belong to
-different groups and whose sizes and positions still allow a link. All of them
-are verified, so no link between groups is missed.
+or more. Most texts have no partner, and their first shingles in a fixed order
+show it: similar sets share several of these. Sets that share fewer drop out
+before any pair is compared.
+
+For the rest, index lists hold each set under its rarest shingles only. A set is
+compared with a whole list's most typical member first, and sets that are linked
+with it share its answer, so they need no comparison with each other. What
+remains are members of a list that belong to different groups. A list is cut into
+blocks of sets of about one size, and a set's size and its position in the order
+of rarity tell which blocks may hold a partner; it skips the others. All pairs
+left are verified, so no link between groups is missed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,9 +29,10 @@ from shoplens.llm.text_arrays import (SPACED_WORDS, lower_case, mix, prefix_hash
                                       slices, span_hashes, word_spans)
 from shoplens.sources.storage import materialize
 
-# Text whose shingles are packed together before they are sent to the index.
-PACKED_BYTES = 16 << 20
-_NO_TEXT = 0xFFFF
+#: Similar sets of n shingles share at least n / SHARED_PART of their early ones.
+SHARED_PART = 10
+# Sets of one block of a list differ in size by less than this factor.
+_BLOCK_WIDTH = 1.1
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -43,97 +45,42 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(found[a:b])
 
 
-def _summaries(size: int):
-    """Row key, number of shingles and a hash of the whole set."""
+def _summaries(size: int, percent: int):
+    """Row key, number of shingles, a hash of the whole set, and what
+    ``may_have_partner`` needs to know."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
-            sets = [(len(s), int(s.sum())) for s in shingle_sets(batch.column(1), size)]
-            counts = np.array([x[0] for x in sets], dtype=np.int64)
-            whole = mix(np.array([x[1] for x in sets], dtype=np.uint64) + counts.astype(np.uint64)).view(np.int64)
+            counts, sums = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.uint64)
+            early = [np.zeros(0, np.uint64)]
+            for row, found in enumerate(shingle_sets(batch.column(1), size)):
+                n = counts[row] = len(found)
+                sums[row] = found.sum()
+                early.append(found[:n * (100 - percent) // 100 + max(1, n // SHARED_PART)].copy())
+            whole = mix(sums + counts.astype(np.uint64)).view(np.int64)
+            least = np.maximum(1, -(-counts * percent // 100) // SHARED_PART)
+            lists = pa.ListArray.from_arrays(np.cumsum([len(e) for e in early], dtype=np.int32),
+                                             np.concatenate(early).view(np.int64))
             # A text without words equals no other: its own key stands for it.
             yield pa.RecordBatch.from_arrays(
-                [batch.column(2), batch.column(0), pa.array(counts), pa.array(np.where(counts > 0, whole, keys))],
-                names=["id", "key", "n", "node"])
+                [batch.column(2), batch.column(0), pa.array(counts), pa.array(np.where(counts > 0, whole, keys)),
+                 pa.array(least), lists], names=["id", "key", "n", "node", "least", "early"])
     return run
 
 
-def _packed(size: int, parts: int):
-    """Blocks of (fingerprint, text) by hash range, and counts of shingles
-    that texts of one block share."""
-    def pack(keys: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int, bytes, bytes]]:
-        found = np.concatenate(sets)
-        text = np.repeat(np.arange(len(sets), dtype=np.uint16), [len(s) for s in sets])
-        order = np.argsort(found)
-        found, text = found[order], text[order]
-        first = np.append(True, found[1:] != found[:-1])
-        alone = first & np.append(first[1:], True)
-        shared = np.bincount(text[~alone], minlength=len(sets))
-        held = np.flatnonzero(shared)
-        block = -1 - int(mix(keys[:1].view(np.uint64))[0] >> np.uint64(33))
-        yield block, keys[held].tobytes(), shared[held].astype(np.int64).tobytes()
-        found, text = found[first], np.where(alone, text, _NO_TEXT)[first]
-        part = (found % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        cuts = np.searchsorted(part[order], np.arange(parts + 1))
-        prints = (found >> np.uint64(32)).astype(np.uint32)
-        for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-            own = order[a:b]
-            if len(own):
-                texts, place = np.unique(text[own], return_inverse=True)
-                named = np.where(texts == _NO_TEXT, 0, keys[np.minimum(texts, len(keys) - 1)])
-                place = np.where(text[own] == _NO_TEXT, _NO_TEXT, place).astype(np.uint16)
-                yield number, named.tobytes(), prints[own].tobytes() + place.tobytes()
+def may_have_partner(sets: DataFrame) -> DataFrame:
+    """``node`` of the distinct ``sets`` of which others hold ``least`` or more
+    ``early`` shingles.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys: list[int] = []
-        sets: list[np.ndarray] = []
-        weight = 0
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            if sum(map(len, sets)):
-                rows = list(pack(np.array(keys, dtype=np.int64), sets))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary()),
-                     pa.array([r[2] for r in rows], pa.binary())], names=["part", "texts", "data"])
-
-        for batch in batches:
-            for key, own in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), size)):
-                keys.append(key)
-                sets.append(own)
-                weight += 8 * len(own)
-                if weight > PACKED_BYTES or len(keys) == _NO_TEXT - 1:
-                    yield from flush()
-                    keys, sets, weight = [], [], 0
-        yield from flush()
-    return run
-
-
-def _shared_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many shingles of each text other texts hold as well (by 32-bit
-    fingerprints within a range: now and then one too many, never too few)."""
-    prints, owners = [], []
-    for batch in batches:
-        for part, texts, data in zip(*(c.to_pylist() for c in batch.columns)):
-            keys = np.frombuffer(texts, dtype=np.int64)
-            if part < 0:
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.frombuffer(data, np.int64))],
-                                                 names=["key", "n"])
-                continue
-            n = len(data) // 6
-            place = np.frombuffer(data, np.uint16, offset=4 * n)
-            known = place != _NO_TEXT
-            owner = np.where(known, keys[np.where(known, place, 0)], 0)
-            prints.append(np.uint64(part) << np.uint64(32) | np.frombuffer(data, np.uint32, n).astype(np.uint64))
-            owners.append(np.stack([owner, known]))
-    if prints:
-        found, owner = np.concatenate(prints), np.concatenate(owners, axis=1)
-        order = np.argsort(found)
-        found = found[order]
-        same = np.append(False, found[1:] == found[:-1])
-        shared = order[same | np.append(same[1:], False)]
-        keys, counts = np.unique(owner[0, shared][owner[1, shared] == 1], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["key", "n"])
+    Let a set of n shingles lack at most d of those of a similar one. Then the first k
+    that both hold are among its first d + k, in any order common to all sets.
+    ``early`` has these for k = n / SHARED_PART, and ``least`` is the k of the
+    smallest possible partner.
+    """
+    listed = sets.select("node", "least", F.explode("early").alias("s"))
+    shared = materialize(listed.groupBy("s").agg(F.count("*").alias("df")).where("df > 1").select("s"), "shared")
+    return materialize(listed.join(shared, "s", "left_semi").groupBy("node", "least").agg(F.count("*").alias("held"))
+                       .where("held >= least").select("node"), "some")
 
 
 def _sets(size: int):
@@ -162,13 +109,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _candidates(docs: DataFrame, seen: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, shingles) of distinct sets that may have a partner."""
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = (docs.select("key", "text").mapInArrow(_packed(size, parts), "part int, texts binary, data binary")
-              .repartition(parts, "part").mapInArrow(_shared_counts, "key long, n long")
-              .groupBy("key").agg(F.sum("n").alias("shared")))
-    kept = (seen.where("n > 1").join(shared, "key").where(100 * F.col("shared") >= percent * F.col("n"))
-            .groupBy("node").agg(F.min("key").alias("key")))
+    distinct = materialize(seen.where("n > 0").groupBy("node").agg(
+        F.min("key").alias("key"), F.first("least").alias("least"), F.first("early").alias("early")), "distinct")
+    kept = materialize(distinct.select("node", "key").join(may_have_partner(distinct), "node"), "kept")
     texts = docs.select("key", "text").join(kept, "key").dropDuplicates(["node"]).select("node", "text")
     return materialize(texts.mapInArrow(_sets(size), "node long, shingles array<long>"), "sets")
 
@@ -210,6 +153,24 @@ def _possible(percent: int) -> Column:
     return _enough(reach, "n", "n1", percent) & _enough(most, "n", "n1", percent)
 
 
+def _block(n: Column) -> Column:
+    """The block of a list in which sets of ``n`` shingles stand."""
+    return F.floor(F.log(n) / math.log(_BLOCK_WIDTH))
+
+
+def _met(members: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Each of ``members`` (names end in 1) beside those of ``others`` in the same
+    list that stand in blocks where it may have a partner.
+
+    A partner has at least ``percent`` in a hundred of its shingles. All that both
+    hold stand at its position or later, so a late position rules out large sets.
+    """
+    fewest = F.ceil(F.col("n1") * percent / 100)
+    most = F.floor((F.col("n1") - F.col("at1")) * (100 + percent) / percent) - F.col("n1")
+    visits = members.withColumn("block", F.explode(F.sequence(_block(fewest), _block(most))))
+    return visits.join(others.withColumn("block", _block(F.col("n"))), ["s", "block"]).where(_possible(percent))
+
+
 def similar_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets of a group, though not every
     pair of it. ``sets`` has a long ``node`` and its distinct ``shingles``."""
@@ -230,7 +191,7 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
                        .where("groups > 1").select("s", "main"), "main")
     mixed = materialize(placed.join(main, "s"), "mixed")
     one = mixed.where("component != main").select("s", *(F.col(c).alias(f"{c}1") for c in ("node", "n", "at", "component", *_BITS)))
-    pairs = (one.join(mixed, "s").where((F.col("component") != F.col("component1")) & _possible(percent))
+    pairs = (_met(one, mixed, percent).where("component != component1")
              .select(F.least("node", "node1").alias("a"), F.greatest("node", "node1").alias("b")).distinct())
     return near.union(_verified(pairs, sets, percent))
 
@@ -261,8 +222,7 @@ def similar_to_earlier(sets: DataFrame, order: DataFrame, percent: int) -> DataF
     placed = materialize(lists.join(members, "node"), "placed")
     later = placed.join(left.select("node"), "node").select(
         "s", *(F.col(c).alias(f"{c}1") for c in ("node", "n", "at", "component", "rank", *_BITS)))
-    pairs = (later.join(placed, "s").where((F.col("component") == F.col("component1")) & (F.col("rank") < F.col("rank1"))
-                                           & _possible(percent))
+    pairs = (_met(later, placed, percent).where("component = component1 AND rank < rank1")
              .select(F.col("node1").alias("a"), F.col("node").alias("b")).distinct())
     return known.union(_verified(pairs, sets, percent).select(F.col("a").alias("node")).distinct())
 
@@ -270,7 +230,8 @@ def similar_to_earlier(sets: DataFrame, order: DataFrame, percent: int) -> DataF
 def _grouped(rows: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """(id, key, n, node) for each row of (key, text, id), and (node, component)."""
     kind = rows.schema["id"].dataType.simpleString()
-    seen = materialize(rows.mapInArrow(_summaries(size), f"id {kind}, key long, n long, node long"), "summaries")
+    seen = materialize(rows.mapInArrow(_summaries(size, percent), f"id {kind}, key long, n long, node long, "
+                                       "least long, early array<long>"), "summaries")
     return seen, connected_components(similar_links(_candidates(rows, seen, size, percent), percent))
 
 
@@ -309,6 +270,6 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     rank = F.struct(F.col("id").isNull().alias("unknown"), "id", "key")
     kept = materialize(
         seen.groupBy("node").agg(F.min(rank).alias("first")).join(groups, "node", "left")
-        .groupBy(F.coalesce("component", "node")).agg(F.min("first")["key"].alias("__key")).select("__key"), "kept")
-    return (docs.withColumn("__key", F.xxhash64(key, text)).join(kept, "__key")
-            .dropDuplicates(["__key"]).select(*docs.columns))
+        .groupBy(F.coalesce("component", "node")).agg(F.min("first")["key"].alias("key")).select("key"), "kept")
+    whole = docs.select(F.xxhash64(key, text).alias("key"), F.struct(*docs.columns).alias("row"))
+    return whole.join(kept, "key").dropDuplicates(["key"]).select("row.*")
