@@ -347,7 +347,8 @@ def score_texts(docs: DataFrame, model: UnitModel, text: str = "text") -> DataFr
     input columns named like the new ones are replaced. Words are split at
     ASCII white space, A-Z count as a-z.
     """
-    total, types, share = max(model.tokens, 1), model.types, model.known_share
+    total, share = max(model.tokens, 1), model.known_share
+    base_total = model.tokens + model.types + 1
     carried = docs.drop(text, "n_tokens", "n_known", "score", "base_score")
     rows = docs.select(F.monotonically_increasing_id(), F.col(text).cast("string"), F.struct(*carried.columns))
     shared = docs.sparkSession.sparkContext.broadcast(model.frequent)
@@ -381,7 +382,7 @@ def score_texts(docs: DataFrame, model: UnitModel, text: str = "text") -> DataFr
                 often = n > 0
                 score, base = np.zeros(len(n)), np.zeros(len(n))
                 score[often] = np.log10(share * n[often] / total + (1 - share) * 10.0 ** sub[often])
-                base[often] = np.log10((n[often] + 1) / (total + types + 1))
+                base[often] = np.log10((n[often] + 1) / base_total)
                 number = np.arange(len(own.lines))
                 line = np.repeat(number, np.diff(own.line_firsts))
                 row = ids[np.searchsorted(own.firsts, own.line_firsts[:-1], side="right") - 1]
@@ -404,7 +405,7 @@ def score_texts(docs: DataFrame, model: UnitModel, text: str = "text") -> DataFr
     counted = seen.join(model.counts, "unit", "left").select(
         "row", "line", "carried", "words",
         F.when(word, F.when(n > 0, known).otherwise(unknown)).otherwise(F.col("score")).alias("score"),
-        F.when(word, F.log10((n + 1) / (total + types + 1))).otherwise(F.col("base")).alias("base"),
+        F.when(word, F.log10((n + 1) / base_total)).otherwise(F.col("base")).alias("base"),
         F.when(word, (n > 0).cast("long")).otherwise(F.col("known")).alias("known"),
         F.when(~word, F.greatest(F.coalesce("count", F.lit(0)), n)).alias("line_n"))
     # One exchange serves both sums: all rows of a text meet in one task.
@@ -418,7 +419,7 @@ def score_texts(docs: DataFrame, model: UnitModel, text: str = "text") -> DataFr
     repeated = (F.col("line_n") > 0) & F.lit(model.line_share > 0)
     scored = by_line.withColumn("score", F.when(F.col("line") < 0, 0.0).when(repeated, both).otherwise(apart))
     ends = np.log10(share * model.texts / total) if model.texts else np.log10(1 / 256)
-    base_end = np.log10((model.texts + 1) / (model.tokens + types + 1))
+    base_end = np.log10((model.texts + 1) / base_total)
     texts = scored.groupBy("row").agg(
         F.first("carried", ignorenulls=True).alias("carried"),
         (F.coalesce(F.sum("words"), F.lit(0)) + 1).alias("n_tokens"),

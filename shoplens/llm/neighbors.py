@@ -203,7 +203,7 @@ def nearest_neighbors(vectors: DataFrame, queries: DataFrame, top: int = 20, key
     data = rows.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(0).alias("asks"), "id", "v")
     asked = usable(queries).select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
                                    F.lit(1).alias("asks"), "id", "v")
-    found = (data.union(asked).where(F.size("v") == length).repartition(shards, "shard")
+    found = (data.union(asked).where(F.size("v") == length).repartitionById(shards, "shard")
              .sortWithinPartitions("shard", "asks").mapInArrow(_search(top), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)

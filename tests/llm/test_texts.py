@@ -3,9 +3,12 @@ empty and long texts, repeated rows, ties, clashing column names."""
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pytest
@@ -191,11 +194,15 @@ def test_likelihood_is_a_probability_and_prefers_real_text(spark, docs, rows, em
     assert model.tokens == sum(len(lower_words(t)) + 1 for _, t in rows)
     scored = score_texts(docs, model).collect()
     assert len(scored) == len(rows) and all(r["score"] < 0 for r in scored)
+    tokens = [[*lower_words(t), None] for _, t in rows]  # None ends a text
+    counts = Counter(chain(*tokens))
+    base = [sum(math.log10((counts[t] + 1) / (model.tokens + len(counts) + 1)) for t in own) for own in tokens]
+    assert np.allclose(sorted(base), sorted(r["base_score"] for r in scored))
     new = spark.createDataFrame([(1, "the weather report"), (2, "eht rehtaew troper")], DOCS)
     real, turned = score_texts(new, model).orderBy("doc_id").collect()
     assert real["score"] > turned["score"] and real["n_known"] == 1
     blank = fit_unit_model(empty, vocabulary("piece_bpe_32k.model"))
-    assert score_texts(new, blank).where("score < 0").count() == 2
+    assert score_texts(new, blank).where("score < 0 AND base_score = 0").count() == 2
 
 
 def test_long_words_count_all_their_readings():
