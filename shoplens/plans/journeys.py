@@ -8,11 +8,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.joins import sized_broadcast
+from shoplens.operators.paths import frequent_paths
 from shoplens.plans.baskets import MIN_SUPPORT
 from shoplens.sources.storage import materialize
 from shoplens.sources.tables import RetailTables
@@ -89,12 +89,9 @@ def build_category_sequences(clicks: DataFrame) -> DataFrame:
 def build_click_paths(clicks: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """``(path, freq)`` for every sequence of categories that at least the share
     ``min_support`` of sessions follows, with or without other clicks between."""
-    single = F.transform("sequence", lambda category: F.array(category))
-    sequences = materialize(build_category_sequences(clicks).select(single.alias("sequence")), "sequences")
-    longest = sequences.agg(F.max(F.size("sequence"))).first()[0] or 1
-    miner = PrefixSpan(minSupport=min_support, maxPatternLength=longest)
-    return miner.findFrequentSequentialPatterns(sequences).select(
-        F.flatten("sequence").alias("path"), "freq")
+    tasks = 2 * clicks.sparkSession.sparkContext.defaultParallelism
+    sequences = build_category_sequences(clicks).select("sequence").repartition(tasks)
+    return frequent_paths(materialize(sequences, "sequences"), min_support)
 
 
 # -------------------------------------------------------------------- jobs

@@ -10,7 +10,10 @@ from datetime import datetime, timedelta
 from itertools import combinations, product
 
 import pytest
+from pyspark.ml.fpm import PrefixSpan
+from pyspark.sql import functions as F
 
+from shoplens.operators.paths import frequent_paths
 from shoplens.plans.complaints import build_complaint_terms
 from shoplens.plans.journeys import build_click_paths, build_repurchase_curve, build_viewed_lines
 from shoplens.plans.recommendations import (build_also_bought, build_purchases, build_recommendations,
@@ -139,6 +142,18 @@ def test_click_paths_equal_trying_all_paths(spark):
     assert build_click_paths(spark.createDataFrame([], CLICKS)).count() == 0
 
 
+def test_frequent_paths_of_many_sequences(spark):
+    pick = random.Random(5)
+    rows = [([pick.choice([3, 3, 5, 8, 13, 21, 34, 55]) for _ in range(pick.randint(1, 14))] + [k] * (k > 2400),)
+            for k in range(2500)]
+    sequences = spark.createDataFrame(rows, "sequence array<int>").repartition(2)
+    single = sequences.select(F.transform("sequence", lambda c: F.array(c)).alias("sequence"))
+    want = PrefixSpan(minSupport=0.04, maxPatternLength=20).findFrequentSequentialPatterns(single).select(
+        F.flatten("sequence"), "freq").collect()
+    got = frequent_paths(sequences, 0.04).collect()
+    assert len(got) > 400 and sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
 def test_complaint_terms_by_category(spark):
     texts = [(1, "Broken  broken strap"), (2, "broken"), (5, "fine strap"), (4, "fine"), (5, None), (3, "broken"),
              (None, "broken"), (1, " "), (5, "broken clasp"), (0, "broken")]
