@@ -43,16 +43,24 @@ def build_activity(clicks: DataFrame, sales: DataFrame, times: list[int]) -> Dat
     history = HISTORY_DAYS * DAY_MICROS
     open_times = F.array(*[F.lit(t) for t in times])
 
-    def recent(rows: DataFrame, customer: str, ts: str, *columns: str) -> DataFrame:
-        micros = F.unix_micros(ts)
+    def recent(rows: DataFrame, key: str, customer: str, ts: str, *columns: str) -> DataFrame:
+        """The recent events of known customers, with all rows of one ``key`` in one task.
+
+        Rows are dealt by key first. Otherwise each task would look for copies among all it
+        reads, and hold nearly every event of a large file while finding hardly any.
+        """
         kept = rows.where(F.col(customer).isNotNull() & (F.col(ts) > F.timestamp_micros(F.lit(min(times) - history)))
                           & (F.col(ts) <= F.timestamp_micros(F.lit(max(times)))))
-        at = F.filter(open_times, lambda t: (micros > t - history) & (micros <= t))
-        return kept.select(F.col(customer).alias("customer_id"), F.explode(at).alias("at"), *columns)
+        return kept.select(key, F.col(customer).alias("customer_id"), F.unix_micros(ts).alias("micros"),
+                           *columns).repartition(key)
+
+    def at_times(rows: DataFrame, *columns: str) -> DataFrame:
+        at = F.filter(open_times, lambda t: (F.col("micros") > t - history) & (F.col("micros") <= t))
+        return rows.select("customer_id", F.explode(at).alias("at"), *columns)
 
-    once = clicks.select("wl_click_id", "wl_customer_id", "wl_ts", "i_category_id")
-    viewed = recent(once, "wl_customer_id", "wl_ts", "wl_click_id", "i_category_id").dropDuplicates(["wl_click_id", "at"])
-    bought = recent(sales, "ss_customer_id", "ss_ts", "ss_transaction_id").distinct()
+    clicked = recent(clicks, "wl_click_id", "wl_customer_id", "wl_ts", "i_category_id").dropDuplicates(["wl_click_id"])
+    viewed = at_times(clicked, "i_category_id")
+    bought = at_times(recent(sales, "ss_transaction_id", "ss_customer_id", "ss_ts"), "ss_transaction_id").distinct()
     events = viewed.select("customer_id", "at", "i_category_id", F.lit(0).alias("bought")).union(
         bought.select("customer_id", "at", F.lit(None).cast("int"), F.lit(1)))
     counts = events.groupBy("customer_id", "at").agg(

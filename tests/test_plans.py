@@ -10,6 +10,7 @@ from shoplens.operators.features import tf_idf
 from shoplens.operators.ordering import row_index
 from shoplens.plans.features import (build_category_clicks, build_class_profile,
                                      build_listed_sales)
+from shoplens.plans.forecasts import build_activity
 from shoplens.sources.tables import RetailTables
 
 
@@ -78,3 +79,12 @@ def test_tf_idf_splits_a_term_that_most_documents_hold(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_activity_deals_events_by_key_before_it_looks_for_copies(spark, small_root, capsys):
+    t = RetailTables(spark, small_root)
+    plan = _plan(build_activity(t.web_clickstreams, t.store_sales, [1_780_000_000_000_000]), capsys)
+    first = {name: min(int(s[1:s.index(")")]) for s in _nodes(plan, name)) for name in ("Exchange", "HashAggregate")}
+    assert first["Exchange"] < first["HashAggregate"]
+    for key in ("wl_click_id", "ss_transaction_id"):
+        assert any(f"hashpartitioning({key}" in s for s in _nodes(plan, "Exchange"))
