@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from shoplens.operators import model_tables as mt
 from shoplens.operators import models as md
 from shoplens.operators.features import assemble_features, class_count_metadata
 from shoplens.operators.newton import NewtonLogistic, SquaredHingeSVM
+from shoplens.operators.topics import fit_topics
 
 D = 19
 
@@ -205,6 +207,21 @@ def test_topics_separate_disjoint_vocabularies(spark):
     assert heads == {"a", "b", "c"}
 
 
+def test_topics_over_blocks_equal_those_of_the_graph(spark):
+    rng = np.random.default_rng(3)
+    docs = [(d, Vectors.sparse(50, {int(i): float(rng.integers(1, 4)) for i in rng.choice(40, d % 9, False)}))
+            for d in range(120)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")  # several blocks a partition
+    try:
+        df = spark.createDataFrame(docs, ["d", "features"]).repartition(3, "d").persist()
+        found = {(r["topic"], r["i"]): r["weight"] for r in fit_topics(df, 50, 3, seed=7).weights().collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    graph = md.lda(3, seed=7).fit(df).describeTopics(50).collect()
+    expected = {(t["topic"], i): w for t in graph for i, w in zip(t["termIndices"], t["termWeights"])}
+    assert found == pytest.approx(expected, rel=1e-9)
+
+
 def test_class_probabilities_sum_to_one(spark):
     x, y = _noisy(n=100)
     df = _frame(spark, x, y)
