@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.operators import models as md
 from shoplens.plans import baskets, interest, segments, sentiment
 
 
@@ -225,3 +226,11 @@ def test_topics_of_planted_vocabularies(spark, tmp_path):
     named = sentiment.review_topics_vocab(spark, str(tmp_path), top=24).toPandas()
     assert np.allclose(named.groupby("topic")["weight"].sum(), 1.0)
     assert all(set(t["term"]) == {term for theme in themes for term in theme} for _, t in named.groupby("topic"))
+
+
+def test_review_topics_equal_those_of_the_graph(spark, small_root):
+    corpus = sentiment._topic_corpus(spark, small_root)
+    graph = md.lda(3, sentiment.TOPIC_SEED).fit(corpus).describeTopics(sentiment.HASH_WIDTH).collect()
+    expected = {(t["topic"], i): w for t in graph for i, w in zip(t["termIndices"], t["termWeights"])}
+    found = {(r["topic"], r["bucket"]): r["weight"] for r in sentiment.review_topics(spark, small_root).collect()}
+    assert found == pytest.approx(expected, rel=1e-9)
