@@ -234,3 +234,11 @@ def test_review_topics_equal_those_of_the_graph(spark, small_root):
     expected = {(t["topic"], i): w for t in graph for i, w in zip(t["termIndices"], t["termWeights"])}
     found = {(r["topic"], r["bucket"]): r["weight"] for r in sentiment.review_topics(spark, small_root).collect()}
     assert found == pytest.approx(expected, rel=1e-9)
+
+
+def test_review_mixtures_equal_those_of_the_graph_model(spark, small_root):
+    corpus = sentiment._topic_corpus(spark, small_root)
+    scored = md.lda(3, sentiment.TOPIC_SEED).fit(corpus).transform(corpus).collect()
+    expected = {(r["pr_review_id"], t): w for r in scored for t, w in enumerate(r["topicDistribution"])}
+    found = {(r["pr_review_id"], r["topic"]): r["weight"] for r in sentiment.review_topic_mixtures(spark, small_root).collect()}
+    assert found == pytest.approx(expected, abs=1e-4)
