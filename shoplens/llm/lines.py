@@ -101,7 +101,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     distinct = materialize(lines.groupBy("node").agg(
         F.min(rank).alias("rank"), F.count("*").alias("size"),
         F.first("least").alias("least"), F.first("early").alias("early")), "distinct")
-    some = may_have_partner(distinct)
+    some = may_have_partner(distinct, distinct.select("node", F.explode("early").alias("s")))
     # The lines that may have a partner, once each, with all their shingles.
     found = (texts.select(F.explode(F.split("text", "\n")).alias("line"))
              .select(F.xxhash64(_normal(F.col("line"))).alias("node"), "line")

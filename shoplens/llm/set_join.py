@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
@@ -45,42 +45,63 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(found[a:b])
 
 
+def _nodes(counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """A hash of each whole set, from the number and the sum of its shingles."""
+    return mix(sums + counts.astype(np.uint64)).view(np.int64)
+
+
 def _summaries(size: int, percent: int):
-    """Row key, number of shingles, a hash of the whole set, and what
-    ``may_have_partner`` needs to know."""
+    """Row key, number of shingles, a hash of the whole set, and the ``least``
+    that ``may_have_partner`` needs to know."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
             counts, sums = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.uint64)
-            early = [np.zeros(0, np.uint64)]
             for row, found in enumerate(shingle_sets(batch.column(1), size)):
+                counts[row], sums[row] = len(found), found.sum()
+            least = np.maximum(1, -(-counts * percent // 100) // SHARED_PART)
+            # A text without words equals no other: its own key stands for it.
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(2), batch.column(0), pa.array(counts),
+                 pa.array(np.where(counts > 0, _nodes(counts, sums), keys)), pa.array(least)],
+                names=["id", "key", "n", "node", "least"])
+    return run
+
+
+def _early_shingles(size: int, percent: int):
+    """(node, s) for the first shingles of each text, as ``may_have_partner`` wants
+    them. Copies that meet in a batch are listed once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, sums = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.uint64)
+            early = []
+            for row, found in enumerate(shingle_sets(batch.column(0), size)):
                 n = counts[row] = len(found)
                 sums[row] = found.sum()
                 early.append(found[:n * (100 - percent) // 100 + max(1, n // SHARED_PART)].copy())
-            whole = mix(sums + counts.astype(np.uint64)).view(np.int64)
-            least = np.maximum(1, -(-counts * percent // 100) // SHARED_PART)
-            lists = pa.ListArray.from_arrays(np.cumsum([len(e) for e in early], dtype=np.int32),
-                                             np.concatenate(early).view(np.int64))
-            # A text without words equals no other: its own key stands for it.
+            nodes, rows = np.unique(_nodes(counts, sums), return_index=True)
+            lists = [early[row] for row in rows]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(2), batch.column(0), pa.array(counts), pa.array(np.where(counts > 0, whole, keys)),
-                 pa.array(least), lists], names=["id", "key", "n", "node", "least", "early"])
+                [pa.array(np.repeat(nodes, [len(e) for e in lists])),
+                 pa.array(np.concatenate([np.zeros(0, np.uint64), *lists]).view(np.int64))], names=["node", "s"])
     return run
 
 
-def may_have_partner(sets: DataFrame) -> DataFrame:
+def may_have_partner(sets: DataFrame, early: DataFrame) -> DataFrame:
     """``node`` of the distinct ``sets`` of which others hold ``least`` or more
-    ``early`` shingles.
+    ``early`` shingles; these are rows (node, s), which may repeat.
 
     Let a set of n shingles lack at most d of those of a similar one. Then the first k
     that both hold are among its first d + k, in any order common to all sets.
     ``early`` has these for k = n / SHARED_PART, and ``least`` is the k of the
     smallest possible partner.
     """
-    listed = sets.select("node", "least", F.explode("early").alias("s"))
-    shared = materialize(listed.groupBy("s").agg(F.count("*").alias("df")).where("df > 1").select("s"), "shared")
-    return materialize(listed.join(shared, "s", "left_semi").groupBy("node", "least").agg(F.count("*").alias("held"))
-                       .where("held >= least").select("node"), "some")
+    # A window moves the rows once. Counts that are joined with them move them twice.
+    same = Window.partitionBy("s")
+    shared = (early.select("node", "s", (F.min("node").over(same) < F.max("node").over(same)).alias("shared"))
+              .where("shared").select("node", "s").distinct())
+    held = materialize(shared.groupBy("node").agg(F.count("*").alias("held")), "held")
+    return materialize(sets.select("node", "least").join(held, "node").where("held >= least").select("node"), "some")
 
 
 def _sets(size: int):
@@ -100,6 +121,8 @@ def _enough(shared: Column, n: Column | str, m: Column | str, percent: int) -> C
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of nodes whose sets are similar enough."""
+    # Stored first, so that Spark knows how few they are and need not shuffle the sets.
+    pairs = materialize(pairs, "pairs")
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("s"))
     two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("t"))
     shared = F.size(F.array_intersect("s", "t"))
@@ -110,8 +133,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _candidates(docs: DataFrame, seen: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, shingles) of distinct sets that may have a partner."""
     distinct = materialize(seen.where("n > 0").groupBy("node").agg(
-        F.min("key").alias("key"), F.first("least").alias("least"), F.first("early").alias("early")), "distinct")
-    kept = materialize(distinct.select("node", "key").join(may_have_partner(distinct), "node"), "kept")
+        F.min("key").alias("key"), F.first("least").alias("least")), "distinct")
+    # Read from the texts again: stored, these shingles would take half the room of the texts.
+    early = docs.select("text").mapInArrow(_early_shingles(size, percent), "node long, s long")
+    kept = materialize(distinct.select("node", "key").join(may_have_partner(distinct, early), "node"), "kept")
     texts = docs.select("key", "text").join(kept, "key").dropDuplicates(["node"]).select("node", "text")
     return materialize(texts.mapInArrow(_sets(size), "node long, shingles array<long>"), "sets")
 
@@ -130,17 +155,18 @@ def _rare_lists(sets: DataFrame, percent: int) -> DataFrame:
     """Each set under those of its rarest shingles ``s`` of which any similar set
     holds one, with what ``_possible`` needs to know."""
     single = sets.select("node", F.explode("shingles").alias("s"))
-    often = materialize(single.groupBy("s").agg(F.count("*").alias("df")).where("df > 1"), "frequencies")
-    n = F.size("shingles")
-    common = (single.join(often, "s").groupBy("node")
+    # The join needs no shingles, only what is told of them here.
+    told = sets.select("node", F.size("shingles").alias("n"), *(_parity(i).alias(b) for i, b in enumerate(_BITS)))
+    n = F.col("n")
+    common = (single.withColumn("df", F.count("*").over(Window.partitionBy("s"))).where("df > 1").groupBy("node")
               .agg(F.sort_array(F.collect_list(F.struct("df", "s"))).alias("common")))
     # Of n shingles in order of rarity, a partner shares one of the first
     # n - ceil(n * percent / 100) + 1. Those that no other set holds come first.
     first = n - F.ceil(n * percent / 100) + 1
     alone = n - F.size("common")
     return materialize(
-        sets.join(common, "node").where(first > alone).withColumns({b: _parity(i) for i, b in enumerate(_BITS)})
-        .select("node", n.alias("n"), alone.alias("alone"), *_BITS,
+        told.join(common, "node").where(first > alone)
+        .select("node", "n", alone.alias("alone"), *_BITS,
                 F.posexplode(F.slice("common", F.lit(1), (first - alone).cast("int"))).alias("at", "c"))
         .select("node", "n", "alone", *_BITS, (F.col("at") + F.col("alone")).alias("at"), F.col("c.s").alias("s")), "lists")
 
@@ -231,7 +257,7 @@ def _grouped(rows: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataF
     """(id, key, n, node) for each row of (key, text, id), and (node, component)."""
     kind = rows.schema["id"].dataType.simpleString()
     seen = materialize(rows.mapInArrow(_summaries(size, percent), f"id {kind}, key long, n long, node long, "
-                                       "least long, early array<long>"), "summaries")
+                                       "least long"), "summaries")
     return seen, connected_components(similar_links(_candidates(rows, seen, size, percent), percent))
 
 

@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -23,6 +24,7 @@ from shoplens.llm.repeats import remove_repeated_strings
 from shoplens.llm.set_join import drop_near_duplicates, near_duplicates
 from shoplens.llm.sharding import byte_shards
 from shoplens.llm.token_counts import token_counts
+from shoplens.session import checkpoint_root
 
 DOCS = StructType([StructField("doc_id", LongType()), StructField("text", StringType())])
 
@@ -83,6 +85,14 @@ def test_components_equal_brute_force(docs, rows, empty):
     assert {7, 8, 10} <= {r["doc_id"] for r in kept}
 
 
+def test_near_duplicates_store_little_of_different_texts(spark):
+    table = spark.createDataFrame([(i, " ".join(words(i, 500))) for i in range(300)], DOCS)
+    before = set(Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet"))
+    assert near_duplicates(table).where("component_id = doc_id").count() == 300
+    stored = sum(f.stat().st_size for f in set(Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet")) - before if f.is_file())
+    assert stored < sum(len(r["text"]) for r in table.collect()) / 4
+
+
 def test_repeated_strings_equal_brute_force(docs, rows, empty):
     seen, wanted = set(), {}
     for key, text in sorted(set(rows), key=lambda r: (r[0] is not None, r[0])):
