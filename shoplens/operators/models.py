@@ -7,14 +7,16 @@ Seeds are always set, since an unset seed differs between processes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LinearSVCModel, LogisticRegression,
                                        MultilayerPerceptronClassifier, NaiveBayes,
                                        NaiveBayesModel)
-from pyspark.ml.clustering import LDA, GaussianMixture, KMeans, KMeansModel
+from pyspark.ml.clustering import LDA, GaussianMixture, KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.ml.stat import Summarizer
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from shoplens.operators.partitioning import fit_on_cached
+from shoplens.operators.partitioning import fit_on_cached, spread
 
 DEFAULT_SEED = 112
 PLACEHOLDER_WEIGHT = 1e-12
@@ -105,11 +107,31 @@ def lda(k: int = 3, seed: int = DEFAULT_SEED, max_iter: int = 20) -> LDA:
                docConcentration=[50.0 / k + 1.0], topicConcentration=1.1)
 
 
+@dataclass
+class Clusters:
+    """Fitted cluster centres, used like a ``KMeansModel``."""
+    centers: np.ndarray
+    features_col: str = "features"
+
+    def clusterCenters(self) -> list[np.ndarray]:
+        return list(self.centers)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """``df`` with ``prediction``, the number of each row's nearest centre."""
+        centers = self.centers
+
+        @F.arrow_udf("int")
+        def nearest(x: pa.Array) -> pa.Array:
+            return pa.array(_nearest(_matrix(x, centers.shape[1]), [centers])[0].astype(np.int32))
+
+        return df.withColumn("prediction", nearest(vector_to_array(self.features_col)))
+
+
 @dataclass
 class KMeansRun:
     run: int
     seed: int
-    model: KMeansModel
+    model: Clusters
 
 
 def kmeans(k: int = 8, seed: int = DEFAULT_SEED, max_iter: int = 20, tol: float = 1e-4,
@@ -147,49 +169,105 @@ def settle_centers(df: DataFrame, centers: list[np.ndarray], k: int, features_co
             return centers
 
 
+def _matrix(x: pa.Array, width: int) -> np.ndarray:
+    return x.flatten().to_numpy().reshape(-1, width)
+
+
+def _nearest(x: np.ndarray, runs: list[np.ndarray]) -> np.ndarray:
+    """The nearest centre of each run for every row of ``x``, as (run, row); ties to the first."""
+    best = np.full((len(runs), len(x)), np.inf)
+    found = np.zeros(best.shape, np.int8 if max(map(len, runs)) < 128 else np.int32)
+    for j in range(max(map(len, runs))):
+        held = [r for r, centers in enumerate(runs) if j < len(centers)]
+        centers = np.stack([runs[r][j] for r in held])
+        away = (centers**2).sum(1)[:, None] - 2 * (centers @ x.T)
+        closer = away < best[held]
+        best[held] = np.where(closer, away, best[held])
+        found[held] = np.where(closer, j, found[held])
+    return found
+
+
+def _moved(blocks: DataFrame, runs: list[np.ndarray]) -> list[np.ndarray]:
+    """The centres of each run, moved to the mean of their nearest rows. One without rows stays.
+
+    Every partition sends one row of a few kilobytes with its sums and counts.
+    """
+    most, width = max(map(len, runs)), runs[0].shape[1]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(runs), most, width + 1))
+        for batch in batches:
+            for block in batch.column(0):
+                x = np.frombuffer(block.as_buffer()).reshape(-1, width)
+                nearest = _nearest(x, runs)
+                for j in range(most):
+                    own = (nearest == j).astype(float)
+                    sums[:, j, :width] += own @ x
+                    sums[:, j, width] += own.sum(1)
+        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], names=["sums"])
+
+    parts = blocks.mapInArrow(add_up, "sums binary").collect()
+    sums = sum(np.frombuffer(r["sums"]).reshape(len(runs), most, width + 1) for r in parts)
+    return [np.where(s[:, width:] > 0, s[:, :width] / np.maximum(s[:, width:], 1), centers)
+            for s, centers in ((s[:len(c)], c) for s, c in zip(sums, runs))]
+
+
 def kmeans_restarts(df: DataFrame, k: int, runs: int = 10, seed: int = DEFAULT_SEED,
                     max_iter: int = 20, tol: float = 1e-4, features_col: str = "features",
                     parallelism: int | None = None) -> list[KMeansRun]:
     """Fit ``runs`` k-means models from different seeds.
 
-    The input is persisted once and the fits run as concurrent Spark jobs
-    (by default all starts at once, at most 16), like a parameter search
-    with parallelism; each fit's rounds are short jobs, so running them side
-    by side keeps the executors busy.
+    Spark's ``KMeans`` chooses the starts, as concurrent jobs (by default all at
+    once, at most 16). The rows are then kept in blocks, and every round is one
+    pass over them that moves the centres of all runs still going. A run ends
+    when none of its centres moves by more than ``tol``, or after ``max_iter`` rounds.
     """
     parallelism = parallelism or min(runs, 16)
     data = df.select(features_col).persist()
-    try:
-        def fit(run: int) -> KMeansRun:
-            est = kmeans(k, seed + run, max_iter, tol, features_col)
-            return KMeansRun(run, seed + run, est.fit(data))
 
+    def start(run: int) -> np.ndarray:
+        return np.array(kmeans(k, seed + run, 0, tol, features_col).fit(data).clusterCenters())
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.column(0).flatten().to_numpy().tobytes()], pa.binary())], names=["x"])
+
+    try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return list(pool.map(fit, range(runs)))
+            centers = list(pool.map(start, range(runs)))
+        blocks = spread(data.select(vector_to_array(features_col).alias("x")).mapInArrow(pack, "x binary")).persist()
+        try:
+            going = list(range(runs))
+            for _ in range(max_iter):
+                if not going:
+                    break
+                moved = dict(zip(going, _moved(blocks, [centers[run] for run in going])))
+                going = [run for run in going if (((moved[run] - centers[run])**2).sum(1) > tol**2).any()]
+                for run, found in moved.items():
+                    centers[run] = found
+        finally:
+            blocks.unpersist()
     finally:
         data.unpersist()
+    return [KMeansRun(run, seed + run, Clusters(found, features_col)) for run, found in enumerate(centers)]
 
 
 def kmeans_costs(runs: list[KMeansRun], df: DataFrame, features_col: str = "features") -> DataFrame:
     """One row per run: within-cluster sum of squared distances to the nearest
     final centre. All runs are scored in a single pass over ``df``."""
-    x = vector_to_array(F.col(features_col))
-    scored = df.select(x.alias("__x"), F.col(features_col))
-    aggs = []
-    for r in runs:
-        centers = F.array(*[F.array(*[F.lit(float(v)) for v in c])
-                            for c in r.model.clusterCenters()])
-        pred = f"__p{r.run}"
-        scored = r.model.setPredictionCol(pred).transform(scored)
-        center = F.element_at(centers, F.col(pred) + 1)
-        sq = F.aggregate(F.zip_with(F.col("__x"), center, lambda a, b: (a - b) * (a - b)),
-                         F.lit(0.0), lambda acc, v: acc + v)
-        aggs.append(F.sum(sq).alias(f"c{r.run}"))
-        r.model.setPredictionCol("prediction")
-    row = scored.agg(*aggs).first()
-    spark = df.sparkSession
-    return spark.createDataFrame([(r.run, float(row[f"c{r.run}"])) for r in runs],
-                                 "run int, cost double")
+    centers = [r.model.centers for r in runs]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        costs = np.zeros(len(centers))
+        for batch in batches:
+            x = _matrix(batch.column(0), centers[0].shape[1])
+            costs += [((x - c[near])**2).sum() for c, near in zip(centers, _nearest(x, centers))]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(costs))), pa.array(costs)], names=["at", "cost"])
+
+    scored = df.select(vector_to_array(features_col).alias("x")).mapInArrow(score, "at long, cost double")
+    found = {r["at"]: r["cost"] for r in scored.groupBy("at").agg(F.sum("cost").alias("cost")).collect()}
+    return df.sparkSession.createDataFrame([(r.run, float(found[at])) for at, r in enumerate(runs)],
+                                           "run int, cost double")
 
 
 def best_run(costs: DataFrame) -> int:

@@ -182,6 +182,26 @@ def test_kmeans_restarts_recover_blobs_and_keep_least_cost(spark):
         assert len(set(truth[pred == c])) == 1
 
 
+def test_kmeans_restarts_share_their_passes_and_equal_single_fits(spark):
+    df = _frame(spark, np.random.default_rng(4).poisson(3.0, size=(600, 16)).astype(float)).persist()
+    single = [md.kmeans(5, 7 + run, max_iter=300).fit(df.select("features")) for run in range(4)]
+    rounds = [m.summary.numIter for m in single]
+
+    def fit(group: str, max_iter: int) -> tuple[list[md.KMeansRun], int]:
+        spark.sparkContext.setJobGroup(group, "")
+        runs = md.kmeans_restarts(df, 5, runs=4, seed=7, max_iter=max_iter, parallelism=1)
+        return runs, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    try:
+        starts, (runs, jobs) = fit("starts", 0)[1], fit("fits", 300)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    for run, model in zip(runs, single):
+        assert np.allclose(run.model.clusterCenters(), model.clusterCenters(), atol=1e-6)
+    # A round is one job for all runs.
+    assert jobs - starts <= max(rounds) + 2 < sum(rounds)
+
+
 def test_gaussian_mixture_components(spark):
     x, _ = _blobs(k=3, per=60)
     model = md.gaussian_mixture(k=3, seed=538009335).fit(_frame(spark, x))
