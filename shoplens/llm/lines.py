@@ -11,11 +11,13 @@ verified by its Jaccard similarity.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.set_join import SHARED_PART, may_have_partner, similar_to_earlier
-from shoplens.sources.storage import materialize
+from shoplens.sources.storage import materialize, stored_for_now
 
 
 # What a split at line ends leaves of white space.
@@ -43,11 +45,11 @@ def _shingles_at(places: Column, size: int) -> Column:
 
 
 def _early_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(key, first, at, node, least, early) of all lines with words.
+    """(key, first, at, node, least, early) of all lines.
 
     ``node`` stands for the line. ``early`` has its first shingles in order of their
     first word's hash, and ``least`` the number that it shares with any similar
-    line, as ``may_have_partner`` wants them.
+    line, as ``may_have_partner`` wants them. Without words ``early`` is null.
     """
     lines = (texts.select("key", "first", F.posexplode(F.split("text", "\n")).alias("at", "line"))
              .select("key", "first", "at", F.xxhash64(_normal(F.col("line"))).alias("node"),
@@ -61,10 +63,8 @@ def _early_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
     # With fewer different first words than that, all shingles are early.
     early = F.when(F.col("last").isNull(), every).otherwise(
         F.filter(every, lambda i: F.get("words", i - 1) <= F.col("last")))
-    found = (opened.withColumn("last", F.get("openings", (needed - 1).cast("int")))
-             .select("key", "first", "at", "node", least.alias("least"), F.when(n > 0, _shingles_at(early, size)).alias("early")))
-    # Stored before blank lines go: a filter would split every line twice.
-    return materialize(found, "lines").where(F.col("early").isNotNull())
+    return (opened.withColumn("last", F.get("openings", (needed - 1).cast("int")))
+            .select("key", "first", "at", "node", least.alias("least"), F.when(n > 0, _shingles_at(early, size)).alias("early")))
 
 
 def _without(parts: str, removed: str) -> Column:
@@ -96,12 +96,18 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     docs = docs.drop("n_lines", "n_removed")
     texts = docs.select(F.xxhash64(key, text).alias("key"), F.col(key).alias("first"), F.col(text).alias("text"),
                         F.struct(*docs.columns).alias("row"))
-    lines = _early_shingles(texts, size, percent)
     rank = F.struct(F.col("first").isNotNull().alias("known"), "first", "key", "at")
-    distinct = materialize(lines.groupBy("node").agg(
-        F.min(rank).alias("rank"), F.count("*").alias("size"),
-        F.first("least").alias("least"), F.first("early").alias("early")), "distinct")
-    some = may_have_partner(distinct, distinct.select("node", F.explode("early").alias("s")))
+    # Early shingles take more room than the rest, and only the search for partners reads them.
+    with ExitStack() as later_steps:
+        with stored_for_now(_early_shingles(texts, size, percent), "early-lines") as found:
+            # Stored before blank lines go: a filter would split every line twice.
+            worded = found.where(F.col("early").isNotNull())
+            lines = materialize(worded.select("key", "first", "at", "node"), "lines")
+            early = later_steps.enter_context(stored_for_now(worded.groupBy("node").agg(
+                F.min(rank).alias("rank"), F.count("*").alias("size"),
+                F.first("least").alias("least"), F.first("early").alias("early")), "early-distinct"))
+        distinct = materialize(early.select("node", "rank", "size"), "distinct")
+        some = may_have_partner(early, early.select("node", F.explode("early").alias("s")))
     # The lines that may have a partner, once each, with all their shingles.
     found = (texts.select(F.explode(F.split("text", "\n")).alias("line"))
              .select(F.xxhash64(_normal(F.col("line"))).alias("node"), "line")

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from itertools import chain
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pytest
@@ -119,6 +120,15 @@ def test_later_copies_of_lines_go(docs, rows, empty):
     assert remove_repeated_lines(empty).count() == 0
 
 
+def test_line_removal_keeps_no_shingles_of_all_lines(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("shoplens.sources.storage.work_path", lambda _, *parts: f"{tmp_path}/{uuid4()}-{parts[-1]}")
+    texts = [f"made up line number {i} with words of its own {i * i}" for i in range(40)]
+    found = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts + texts[:1])), DOCS))
+    assert [r["doc_id"] for r in found.where("n_removed > 0").collect()] == [40]
+    tables = [spark.read.parquet(str(path)) for path in tmp_path.iterdir() if any(path.glob("*.parquet"))]
+    assert tables and not any("early" in table.columns for table in tables)
+
+
 def test_later_copies_of_short_lines_go(spark):
     texts = ["Contents\n\none two three four", "contents\n\n \nOne  two three four\none two three", "two\ncontents"]
     found = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), DOCS)).orderBy("doc_id").collect()
