customer_recommendations: deal purchases by customer before following links

Symptom: customer_recommendations spills once sales grow, because each task groups ten candidates per purchase.
Evidence: With 1.9 million purchases one stage made 17.6 million groups out of its scan, held 373 MB in a task and shuffled 327 MB, then 147 MB more to rank them; larger sales fill the memory of that task and spill.
Fix: Move the purchases by customer first, in partitions sized by their number, so that following links, summing and ranking need no further shuffle. Owned items are marked through the small link table instead of a second pass over all purchases.
Effect: at 1 GB of input CPU 1725 -> 1231 s, shuffle 6.13 -> 2.46 GB, spill 2.78 -> 0.21 GB, read 0.77 -> 0.65 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 1040 -> 1040 MB; at 6 GB of input CPU 9915 -> 6072 s, shuffle 36.60 -> 11.94 GB, spill 25.32 -> 6.54 GB, read 4.60 -> 3.86 GB, longest task 194 -> 116 s, peak JVM execution memory of a task 3671 -> 2047 MB; with hot keys, at 1 GB of input CPU 1624 -> 1199 s, shuffle 5.38 -> 2.14 GB, spill 2.79 -> 0.62 GB, read 0.68 -> 0.58 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 973 -> 973 MB.

@@ -26,6 +26,9 @@ LINKS_TABLE = "also_bought_items"
 # Items of one customer that meet all others of that customer in one task.
 ITEMS_AT_ONCE = 500
 
+# Purchases whose links one task follows; each leads to up to ``TOP`` candidates.
+PURCHASES_AT_ONCE = 50_000
+
 
 def build_purchases(sales: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct ``(ss_customer_id, ss_item_id)`` of known customers and items."""
@@ -68,21 +71,23 @@ def build_also_bought(purchases: DataFrame, top: int = TOP, items_at_once: int =
         "item_id", "rank", "other_item_id", "customers", "strength")
 
 
-def build_recommendations(purchases: DataFrame, links: DataFrame, top: int = TOP) -> DataFrame:
+def build_recommendations(purchases: DataFrame, links: DataFrame, top: int = TOP,
+                          purchases_at_once: int = PURCHASES_AT_ONCE) -> DataFrame:
     """The ``top`` items each customer does not own, by the summed strength of
     the links that lead to them from owned items.
 
-    Owned items take part in the sum as marks, which removes them without a
-    second join. Strengths are summed as decimals, so the order of rows cannot
-    change a sum.
+    Purchases are dealt by customer before the links multiply them, so only they
+    move, and a task holds the candidates of few customers. Each linked item also
+    leads to itself with a mark: a marked candidate is owned. Strengths are summed
+    as decimals, so the order of rows cannot change a sum.
     """
-    links = sized_broadcast(links.select(F.col("item_id").alias("ss_item_id"), "other_item_id", "strength"))
-    reached = purchases.join(links, "ss_item_id").select(
-        "ss_customer_id", F.col("other_item_id").alias("item_id"), F.col("strength").cast("decimal(18,3)").alias("strength"),
-        F.lit(False).alias("owned"))
-    owned = purchases.select("ss_customer_id", F.col("ss_item_id").alias("item_id"),
-                             F.lit(None).cast("decimal(18,3)").alias("strength"), F.lit(True).alias("owned"))
-    scored = (reached.union(owned).groupBy("ss_customer_id", "item_id")
+    steps = links.select(F.col("item_id").alias("ss_item_id"), F.col("other_item_id").alias("item_id"),
+                         F.col("strength").cast("decimal(18,3)").alias("strength"), F.lit(False).alias("owned"))
+    marks = steps.select(F.col("item_id").alias("ss_item_id"), "item_id",
+                         F.lit(None).cast("decimal(18,3)").alias("strength"), F.lit(True).alias("owned")).distinct()
+    parts = 1 + purchases.count() // purchases_at_once
+    scored = (purchases.repartition(parts, "ss_customer_id").join(sized_broadcast(steps.union(marks)), "ss_item_id")
+              .groupBy("ss_customer_id", "item_id")
               .agg(F.sum("strength").alias("score"), F.max("owned").alias("owned")).where(~F.col("owned")))
     return top_ranked(scored, "ss_customer_id", "score", "item_id", top).select(
         "ss_customer_id", "rank", "item_id", F.col("score").cast("double").alias("score"))

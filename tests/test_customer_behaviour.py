@@ -77,6 +77,20 @@ def test_links_and_recommendations(shop):
     assert {tuple(r) for r in build_recommendations(purchases, links, top=4).collect()} == offers
 
 
+def test_recommendations_of_items_without_links_and_of_owned_ones(spark):
+    links = spark.createDataFrame([(1, 2, 1.5), (1, 3, 1.5), (2, 3, 0.25), (4, 1, 2.0)],
+                                  "item_id long, other_item_id long, strength double")
+    # Customer 7 owns item 3, which leads nowhere; customer 8 only item 9, which has no links; 9 owns all.
+    bought = [(6, 1), (7, 1), (7, 3), (8, 9), (9, 1), (9, 2), (9, 3), (10, 1), (10, 2), (10, 4)]
+    purchases = spark.createDataFrame(bought, "ss_customer_id long, ss_item_id long")
+    want = {(6, 1, 2, 1.5), (6, 2, 3, 1.5), (7, 1, 2, 1.5), (10, 1, 3, 1.75)}
+    for at_once in (1, 100):
+        got = build_recommendations(purchases, links, purchases_at_once=at_once).collect()
+        assert {tuple(r) for r in got} == want and len(got) == len(want)
+    assert build_recommendations(purchases, links.limit(0)).count() == 0
+    assert build_recommendations(purchases.limit(0), links).count() == 0
+
+
 @pytest.mark.parametrize("items_at_once", [1, 4, 500])
 def test_common_buyers_do_not_depend_on_how_items_are_dealt(shop, items_at_once):
     baskets, sales, items = shop

@@ -11,6 +11,7 @@ from shoplens.operators.ordering import row_index
 from shoplens.plans.features import (build_category_clicks, build_class_profile,
                                      build_listed_sales)
 from shoplens.plans.forecasts import build_activity
+from shoplens.plans.recommendations import build_recommendations
 from shoplens.sources.tables import RetailTables
 
 
@@ -88,3 +89,12 @@ def test_activity_deals_events_by_key_before_it_looks_for_copies(spark, small_ro
     assert first["Exchange"] < first["HashAggregate"]
     for key in ("wl_click_id", "ss_transaction_id"):
         assert any(f"hashpartitioning({key}" in s for s in _nodes(plan, "Exchange"))
+
+
+def test_recommendations_move_purchases_not_candidates(spark, capsys):
+    purchases = spark.range(40).selectExpr("id % 8 AS ss_customer_id", "id div 8 AS ss_item_id")
+    links = spark.range(5).selectExpr("id AS item_id", "id + 3 AS other_item_id", "1.5D AS strength")
+    plan = _plan(build_recommendations(purchases, links, purchases_at_once=10), capsys)
+    moved = [s for s in _nodes(plan, "Exchange") if "hashpartitioning(ss_customer_id" in s]
+    assert len(moved) == 1 and re.search(r"hashpartitioning\(ss_customer_id#\d+L, 5\)", moved[0])
+    assert "strength" not in moved[0]
